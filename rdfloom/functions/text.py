@@ -75,10 +75,21 @@ def missing_to_null(c: Column) -> Column:
     return F.when(c != "", c)
 
 
+# A quote, a backslash or a control character: text that JSON must escape.
+_NEEDS_ESCAPE = r'["\\\x00-\x1f]'
+
+
 def json_string(c: Column) -> Column:
-    """The JSON string literal (quoted and escaped) of a string column."""
+    """The JSON string literal (quoted and escaped) of a string column; ``null`` for NULL.
+
+    Text with nothing to escape is just quoted; only the rest goes through the
+    JSON writer.
+    """
     wrapped = F.to_json(F.array(c))
-    return wrapped.substr(F.lit(2), F.length(wrapped) - 2)
+    escaped = wrapped.substr(F.lit(2), F.length(wrapped) - 2)
+    return (F.when(c.isNull(), F.lit("null"))
+            .when(c.rlike(_NEEDS_ESCAPE), escaped)
+            .otherwise(F.concat(F.lit('"'), c, F.lit('"'))))
 
 
 def utf8_text(c: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rdfloom.functions.iri import RDF_TYPE
-from rdfloom.operators.jsonld import node_json
+from rdfloom.operators import jsonld
 from rdfloom.operators.mapping import TRIPLE_COLUMNS
 
 
@@ -31,22 +31,18 @@ def group_by_subject(triples: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_set(_statement())).alias("statements")))
 
 
-def _as_triples(s: Column, statements: Column) -> Column:
-    return F.transform(statements, lambda x: F.struct(
-        s.alias("s"), x["p"].alias("p"), x["o"].alias("o"), x["o_kind"].alias("o_kind"),
-        x["datatype"].alias("datatype"), x["lang"].alias("lang")))
-
-
 def subject_documents(triples: DataFrame) -> DataFrame:
     """``(key, value, statements)``: one stand-alone JSON-LD node per distinct subject.
 
-    Statements are sorted, so equal statement sets give equal bytes.
+    Each statement is rendered to its JSON fragment before the shuffle (plain
+    generated code), the set of fragments per subject is collected with a
+    partial aggregation, and the sorted fragments are joined in one pass, so
+    equal statement sets give equal bytes.
     """
-    grouped = group_by_subject(triples)
-    return grouped.select(
-        F.col("s").alias("key"),
-        node_json(F.col("s"), _as_triples(F.col("s"), F.col("statements"))).alias("value"),
-        F.size("statements").cast("bigint").alias("statements"))
+    frags = triples.select("s", jsonld.fragment(F.struct(*TRIPLE_COLUMNS)).alias("f"))
+    grouped = frags.groupBy("s").agg(F.array_sort(F.collect_set("f")).alias("f"))
+    return grouped.select(F.col("s").alias("key"), jsonld.entity_json(F.col("s"), F.col("f")).alias("value"),
+                          F.size("f").cast("bigint").alias("statements"))
 
 
 def typed_resource_lookup(triples: DataFrame, class_iri: str, property_iri: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from rdfloom.functions.iri import RDF_TYPE
 from rdfloom.functions.text import json_string
-from rdfloom.operators.mapping import TRIPLE_TYPE
+from rdfloom.operators.mapping import TRIPLE_TYPE, FieldGetter, Model, _bare, _filled, flat_subject
 
 _TRIPLES = T.ArrayType(TRIPLE_TYPE)
 
@@ -119,6 +119,61 @@ def node_json(subject: Column, triples: Column, terms: dict[str, str] | None = N
     return F.concat(F.lit("{"), F.array_join(entries, ","), F.lit("}"))
 
 
+def flat_document(model: Model, field: FieldGetter, terms: dict | None,
+                  iri_terms: dict[str, str] | None = None, context: str | None = None) -> Column:
+    """JSON-LD node object of one flat record, or NULL when it has no subject.
+
+    The rules fix the predicates, classes and datatypes of a flat model, so
+    the document is assembled from them at plan time: one ``concat_ws`` over
+    one conditional member per predicate, with no array lambdas per row.  It
+    holds exactly the record's :func:`flat_triples` (all with the record's
+    subject); several rules of one predicate give a de-duplicated array.
+    """
+    s = flat_subject(model, field, terms=terms)
+    iri_terms = iri_terms or {}
+    for r in model.rules:
+        if r.subject_template != model.subject_template:
+            raise ValueError(f"model {model.name} has several subjects; use node_json")
+    classes = list(dict.fromkeys(r.class_iri for r in model.rules if r.class_iri))
+    members: list[Column] = []
+    if context is not None:
+        members.append(F.lit('"@context":' + context))
+    members.append(F.concat(F.lit('"@id":'), json_string(s)))
+    if classes:
+        members.append(F.lit('"@type":' + json.dumps(classes[0] if len(classes) == 1 else classes,
+                                                      ensure_ascii=False)))
+    by_pred: dict[str, list] = {}
+    for r in model.rules:
+        if r.predicate_iri and r.object_kind in ("literal", "iri"):
+            by_pred.setdefault(r.predicate_iri, []).append(r)
+    for pred in sorted(by_pred):
+        key = json.dumps(iri_terms.get(pred, pred), ensure_ascii=False) + ":"
+        values = []
+        for r in by_pred[pred]:
+            if r.object_kind == "literal":
+                o = field(_bare(r.object_field))
+                if r.datatype:
+                    v = F.concat(F.lit('{"@value":'), json_string(o),
+                                 F.lit(',"@type":' + json.dumps(r.datatype) + "}"))
+                elif r.lang:
+                    v = F.concat(F.lit('{"@value":'), json_string(o),
+                                 F.lit(',"@language":' + json.dumps(r.lang) + "}"))
+                else:
+                    v = json_string(o)
+            else:
+                o = _filled(r.object_template, r.base_iri, field, terms)
+                v = F.concat(F.lit('{"@id":'), json_string(o), F.lit("}"))
+            values.append(F.when(o.isNotNull(), v))
+        if len(values) == 1:
+            members.append(F.concat(F.lit(key), values[0]))
+        else:
+            vals = F.array_distinct(F.array_compact(F.array(*values)))
+            members.append(F.when(F.size(vals) > 0, F.concat(F.lit(key), F.when(
+                F.size(vals) == 1, vals[0]).otherwise(
+                F.concat(F.lit("["), F.array_join(vals, ","), F.lit("]"))))))
+    return F.when(s.isNotNull(), F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}")))
+
+
 def subjects_of(triples: Column) -> Column:
     """Distinct subjects of an ``array<triple>``, in first-seen order."""
     return F.array_distinct(F.transform(triples, lambda t: t["s"]))
@@ -130,10 +185,45 @@ def split_by_subject(triples: Column) -> Column:
         k.alias("key"), F.array_sort(F.filter(triples, lambda t: t["s"] == k)).alias("triples")))
 
 
+def fragment(t: Column) -> Column:
+    """``struct<k, v>`` of one statement: its member key and the JSON text of its value.
+
+    ``rdf:type`` with an IRI object is keyed ``@type`` with the IRI as value;
+    every other statement is keyed by its predicate IRI.  The pair determines
+    the statement, so a set of pairs is a set of statements.
+    """
+    is_type = (t["p"] == RDF_TYPE) & (t["o_kind"] != "literal")
+    return F.struct(F.when(is_type, F.lit("@type")).otherwise(t["p"]).alias("k"),
+                    F.when(is_type, json_string(t["o"])).otherwise(value_json(t)).alias("v"))
+
+
+def entity_json(subject: Column, fragments: Column) -> Column:
+    """Stand-alone node object from fragments sorted by key (``array<struct<k, v>>``).
+
+    Every member's values form an array.  One pass over the sorted array opens
+    a member where the key changes, so no per-key filtering is needed.
+    """
+    parts = F.transform(fragments, lambda x, i: F.concat(
+        F.when(i == 0, F.concat(json_string(x["k"]), F.lit(":[")))
+        .when(F.get(fragments, i - 1)["k"] != x["k"],
+              F.concat(F.lit("],"), json_string(x["k"]), F.lit(":[")))
+        .otherwise(F.lit(",")),
+        x["v"]))
+    body = F.when(F.size(fragments) > 0,
+                  F.concat(F.lit(","), F.array_join(parts, ""), F.lit("]"))).otherwise(F.lit(""))
+    return F.concat(F.lit('{"@id":'), json_string(subject), body, F.lit("}"))
+
+
 def entity_values(triples: Column) -> Column:
-    """``array<struct<key, value>>``: one stand-alone JSON-LD node per subject."""
-    return F.transform(split_by_subject(triples), lambda e: F.struct(
-        e["key"].alias("key"), node_json(e["key"], e["triples"]).alias("value")))
+    """``array<struct<key, value>>``: one stand-alone JSON-LD node per subject, row-local.
+
+    Members and values are sorted, so equal statement sets give equal bytes.
+    """
+    frags = F.transform(triples, lambda t: F.struct(t["s"].alias("s"), fragment(t).alias("f")))
+    return F.transform(subjects_of(triples), lambda k: F.struct(
+        k.alias("key"),
+        entity_json(k, F.array_sort(F.transform(F.filter(frags, lambda x: x["s"] == k),
+                                                lambda x: x["f"]))).alias("value")))
 
 
 def embedded_json(root: Column, triples: Column, terms: dict[str, str] | None = None,

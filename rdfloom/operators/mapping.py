@@ -224,10 +224,12 @@ def _subject(template: str | None, base: str | None, field: FieldGetter,
     return resolve_template(template, base, field)
 
 
-def flat_subject(model: Model, field: FieldGetter, record_key: Column | None = None) -> Column:
+def flat_subject(model: Model, field: FieldGetter, record_key: Column | None = None,
+                 terms: dict | None = None) -> Column:
     """The subject of a flat record under ``model``."""
-    return _subject(model.subject_template, model.base_iri, field,
-                    lambda: _flat_blank(model, field, record_key))
+    if model.subject_template is None:
+        return _flat_blank(model, field, record_key)
+    return _filled(model.subject_template, model.base_iri, field, terms)
 
 
 def _flat_blank(model: Model, field: FieldGetter, record_key: Column | None) -> Column:
@@ -236,19 +238,55 @@ def _flat_blank(model: Model, field: FieldGetter, record_key: Column | None) ->
     return F.concat(F.lit("_:b"), F.substring(F.sha2(F.concat(F.lit(model.name + "\n"), content), 256), 1, 32))
 
 
+def with_flat_terms(df: DataFrame, model: Model, field: FieldGetter,
+                    keep: list[str] | tuple[str, ...] = ()) -> tuple[DataFrame, FieldGetter, dict]:
+    """Project the field texts and filled templates a flat model needs, once per row.
+
+    Returns the projected frame, a field getter and the filled templates over
+    its columns, for :func:`flat_triples` and :func:`flat_subject`.  A term
+    used by several statements is then computed once instead of once per
+    conditional branch.
+    """
+    names = model.fields()
+    fields = [field(n).alias(f"__f{i}") for i, n in enumerate(names)]
+    staged = df.select(*keep, *fields)
+    index = {n.upper(): i for i, n in enumerate(names)}
+
+    def get(name: str) -> Column:
+        i = index.get(name.upper())
+        return F.col(f"__f{i}") if i is not None else F.lit(None).cast("string")
+
+    templates: list[tuple[str, str | None]] = []
+    for r in model.rules:
+        for t in (r.subject_template, r.object_template if r.object_kind == "iri" else None):
+            if t and (t, r.base_iri) not in templates:
+                templates.append((t, r.base_iri))
+    filled = [resolve_template(t, b, get).alias(f"__t{j}") for j, (t, b) in enumerate(templates)]
+    staged = staged.select(*keep, *[f"__f{i}" for i in range(len(names))], *filled)
+    terms = {tb: F.col(f"__t{j}") for j, tb in enumerate(templates)}
+    return staged, get, terms
+
+
+def _filled(template: str, base: str | None, field: FieldGetter, terms: dict | None) -> Column:
+    if terms is not None and (template, base) in terms:
+        return terms[(template, base)]
+    return resolve_template(template, base, field)
+
+
 def flat_triples(model: Model, field: FieldGetter, kinds: set[str] | None = None,
-                 record_key: Column | None = None) -> Column:
+                 record_key: Column | None = None, terms: dict | None = None) -> Column:
     """``array<triple>`` of one flat record: its distinct statements.
 
-    ``kinds`` restricts the rules applied: ``class``, ``literal`` and ``iri``.
+    ``kinds`` restricts the rules applied: ``class``, ``literal`` and ``iri``;
+    ``terms`` are templates already filled by :func:`with_flat_terms`.
     """
     subjects: dict[str | None, Column] = {}
     items: list[Column] = []
     for r in model.rules:
         if r.subject_template not in subjects:
-            subjects[r.subject_template] = _subject(
-                r.subject_template, r.base_iri, field,
-                lambda: _flat_blank(model, field, record_key))
+            subjects[r.subject_template] = (
+                _filled(r.subject_template, r.base_iri, field, terms) if r.subject_template
+                else _flat_blank(model, field, record_key))
         s = subjects[r.subject_template]
         if r.class_iri and (kinds is None or "class" in kinds):
             items.append(_guarded(s.isNotNull(), _triple(s, RDF_TYPE, F.lit(r.class_iri), "iri")))
@@ -259,7 +297,7 @@ def flat_triples(model: Model, field: FieldGetter, kinds: set[str] | None = None
             items.append(_guarded(s.isNotNull() & o.isNotNull(),
                                   _triple(s, r.predicate_iri, o, "literal", r.datatype, r.lang)))
         elif r.object_kind == "iri" and r.object_template and (kinds is None or "iri" in kinds):
-            o = resolve_template(r.object_template, r.base_iri, field)
+            o = _filled(r.object_template, r.base_iri, field, terms)
             items.append(_guarded(s.isNotNull() & o.isNotNull(),
                                   _triple(s, r.predicate_iri, o, _term_kind(o))))
     return F.array_distinct(_compact(items))
@@ -452,6 +490,20 @@ def parse_document(model: Model, quoted_text: Column) -> Column:
     return F.from_json(quoted_text, document_schema(model))
 
 
-def triples_table(df: DataFrame, triples: Column, *keep: str) -> DataFrame:
+def rows_of(df: DataFrame, structs: Column | str, *keep: str, first: str | None = None) -> DataFrame:
+    """One row per element of an array of structs, with ``keep`` columns.
+
+    ``inline_outer`` plus a filter on the struct's ``first`` field (never NULL
+    in a real element) is used instead of ``inline``: for ``inline`` the
+    optimizer infers a ``size(array) > 0`` filter and pushes it below any
+    repartition, which computes the whole array twice, the first time before
+    the work is spread.
+    """
+    out = df.select(*keep, F.inline_outer(structs))
+    name = first or out.columns[len(keep)]
+    return out.where(F.col(name).isNotNull())
+
+
+def triples_table(df: DataFrame, triples: Column | str, *keep: str) -> DataFrame:
     """One row per statement of an ``array<triple>`` column, with ``keep`` columns."""
-    return df.select(*keep, F.inline(triples))
+    return rows_of(df, triples, *keep, first="s")

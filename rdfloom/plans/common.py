@@ -11,7 +11,7 @@ from rdfloom.functions.jsonframe import number_quoted_json
 from rdfloom.operators import jsonld
 from rdfloom.operators.mapping import (
     Mappings, Model, document_hash, flat_subject, flat_triples, map_fields, nested_triples,
-    parse_document, typed_fields,
+    parse_document, triples_table, typed_fields, with_flat_terms,
 )
 from rdfloom.sources import json_scan
 from rdfloom.sources.tables import FLAT_TABLE_MODELS, read_table
@@ -33,13 +33,43 @@ def contexts(spark: SparkSession, base: str) -> dict[str, dict[str, str]]:
     return jsonld.collect_contexts(jsonld.context_terms(rules_table(spark, base)))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a source over the cluster when it arrives in fewer partitions than cores.
+
+    Mapping is CPU work per record; a small table stored as one row group would
+    otherwise be mapped by one task.  Large tables already have many
+    partitions and pass through without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def document_records(df: DataFrame, model: Model, field, iri_terms: dict[str, str],
+                     keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(*keep, subject, value)``: one JSON-LD document per record with a subject."""
+    staged, get, terms = with_flat_terms(df, model, field, keep)
+    ctx = jsonld.context_json(iri_terms)
+    return staged.select(
+        *keep, flat_subject(model, get, terms=terms).alias("subject"),
+        jsonld.flat_document(model, get, terms, iri_terms, ctx).alias("value")
+    ).where(F.col("subject").isNotNull())
+
+
+def map_records(df: DataFrame, model: Model, field, kinds: set[str] | None = None,
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """Records with their ``subject`` and their statements as ``triples``."""
+    staged, get, terms = with_flat_terms(df, model, field, keep)
+    return staged.select(*keep, flat_subject(model, get, terms=terms).alias("subject"),
+                         flat_triples(model, get, kinds, terms=terms).alias("triples"))
+
+
 def mapped_table(spark: SparkSession, base: str, table: str, model: Model,
                  kinds: set[str] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """A source table with its ``subject`` and its statements as ``triples``."""
-    df = read_table(spark, base, table)
-    field = typed_fields(df)
-    return df.select(*keep, flat_subject(model, field).alias("subject"),
-                     flat_triples(model, field, kinds).alias("triples"))
+    df = spread(read_table(spark, base, table))
+    return map_records(df, model, typed_fields(df), kinds, keep)
 
 
 def flat_statements(spark: SparkSession, base: str, maps: Mappings | None = None,
@@ -48,7 +78,7 @@ def flat_statements(spark: SparkSession, base: str, maps: Mappings | None = None
     """Every statement the flat rules give for the source tables (per row distinct)."""
     maps = maps or mappings(spark, base)
     tables = tables or FLAT_TABLE_MODELS
-    parts = [mapped_table(spark, base, t, maps[m], kinds).select(F.inline("triples"))
+    parts = [triples_table(mapped_table(spark, base, t, maps[m], kinds), "triples")
              for t, m in tables.items()]
     return reduce(DataFrame.unionByName, parts)
 
@@ -56,7 +86,7 @@ def flat_statements(spark: SparkSession, base: str, maps: Mappings | None = None
 def evidence_objects(spark: SparkSession, base: str) -> DataFrame:
     """``(seq, position, document)`` for the objects of every evidence record that
     frames cleanly and holds no object over the 1,000,000-byte cap."""
-    raw = read_table(spark, base, "evidence_raw").select("seq", "body")
+    raw = spread(read_table(spark, base, "evidence_raw").select("seq", "body"))
     return json_scan.json_objects(raw, "body", ["seq"], max_bytes=json_scan.NESTED_MAX_BYTES,
                                   strict=False)
 
@@ -77,7 +107,7 @@ def nested_statements(spark: SparkSession, base: str, maps: Mappings | None = No
     """``(seq, position, triple columns)`` of every evidence object."""
     maps = maps or mappings(spark, base)
     objs = with_nested_triples(evidence_objects(spark, base), maps[NESTED_MODEL])
-    return objs.select("seq", "position", F.inline("triples"))
+    return triples_table(objs, "triples", "seq", "position")
 
 
 def row_map_fields(row: str = "row"):

@@ -17,12 +17,11 @@ from rdfloom.functions.iri import resolve_base, resolve_template
 from rdfloom.operators import graph, jsonld
 from rdfloom.operators import envelope as env
 from rdfloom.operators.mapping import (
-    TRIPLE_COLUMNS, blank_label, document_hash, flat_subject, flat_triples, map_fields,
-    typed_fields,
+    TRIPLE_COLUMNS, blank_label, document_hash, map_fields, rows_of, triples_table, typed_fields,
 )
 from rdfloom.plans.common import (
-    NESTED_MODEL, contexts, evidence_objects, flat_statements, mapped_table, mappings,
-    nested_statements, rules_table, with_nested_triples,
+    NESTED_MODEL, contexts, document_records, evidence_objects, flat_statements, mappings,
+    nested_statements, rules_table, spread, with_nested_triples,
 )
 from rdfloom.sources import json_scan
 from rdfloom.sources.tables import FLAT_TABLE_MODELS, read_table
@@ -102,7 +101,7 @@ def route_by_mapping(spark: SparkSession, base: str) -> DataFrame:
     from rdfloom.streaming.mapping import routed_triples, with_quoted_documents
     maps = mappings(spark, base)
     dec = with_quoted_documents(env.decode(read_table(spark, base, "topic_messages"), strict=True), maps)
-    return dec.select("topic_partition", "topic_offset", F.inline(routed_triples(maps, dec)))
+    return triples_table(dec, routed_triples(maps, dec), "topic_partition", "topic_offset")
 
 
 # ------------------------------------------------------------ set and grouping
@@ -159,13 +158,12 @@ def jsonld_context(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, base: str, table: str, model_name: str,
-               keep: tuple[str, ...] = ()) -> DataFrame:
-    maps = mappings(spark, base)
-    ctx = contexts(spark, base).get(model_name, {})
-    mapped = mapped_table(spark, base, table, maps[model_name], keep=keep)
-    return mapped.where(F.col("subject").isNotNull()).select(
-        *keep, F.lit(model_name).alias("model_name"), "subject",
-        jsonld.node_json(F.col("subject"), F.col("triples"), ctx, jsonld.context_json(ctx)).alias("value"))
+               keep: tuple[str, ...] = (), maps=None, ctxs=None) -> DataFrame:
+    maps = maps or mappings(spark, base)
+    ctx = (ctxs if ctxs is not None else contexts(spark, base)).get(model_name, {})
+    df = spread(read_table(spark, base, table))
+    docs = document_records(df, maps[model_name], typed_fields(df), ctx, keep)
+    return docs.select(*keep, F.lit(model_name).alias("model_name"), "subject", "value")
 
 
 def jsonld_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -176,12 +174,13 @@ def jsonld_documents(spark: SparkSession, base: str) -> DataFrame:
 def jsonld_to_triples(spark: SparkSession, base: str) -> DataFrame:
     """The statements read back from the drug JSON-LD documents."""
     docs = jsonld_documents(spark, base)
-    return docs.select("id", F.inline(jsonld.jsonld_triples(F.col("value"))))
+    return triples_table(docs, jsonld.jsonld_triples(F.col("value")), "id")
 
 
 def tables_to_jsonld(spark: SparkSession, base: str) -> DataFrame:
     """One JSON-LD document per source row of the six tables, written as JSON Lines."""
-    parts = [_documents(spark, base, t, m) for t, m in FLAT_TABLE_MODELS.items()]
+    maps, ctxs = mappings(spark, base), contexts(spark, base)
+    parts = [_documents(spark, base, t, m, maps=maps, ctxs=ctxs) for t, m in FLAT_TABLE_MODELS.items()]
     docs = reduce(DataFrame.unionByName, parts)
     folder = run_dir(spark, "tables-jsonld")
     docs.write.json(folder)
@@ -198,7 +197,7 @@ def entity_split(spark: SparkSession, base: str) -> DataFrame:
     """Each evidence object split into one JSON-LD entity per subject."""
     maps = mappings(spark, base)
     objs = with_nested_triples(evidence_objects(spark, base), maps[NESTED_MODEL])
-    return objs.select("seq", "position", F.inline(jsonld.entity_values(F.col("triples"))))
+    return rows_of(objs, jsonld.entity_values(F.col("triples")), "seq", "position", first="key")
 
 
 def evidence_entity_candidates(spark: SparkSession, base: str) -> DataFrame:
@@ -246,12 +245,8 @@ def typed_json_to_jsonld(spark: SparkSession, base: str) -> DataFrame:
         .write.parquet(folder + "/rejects")
     typed = json_scan.typed_drug_objects(lines, strict=False)
     rows = typed.select("line_no", "position", env.typed_record_to_map(typed).alias("row"))
-    field = map_fields(F.col("row"))
-    mapped = rows.select("line_no", "position", flat_subject(model, field).alias("subject"),
-                         flat_triples(model, field).alias("triples"))
-    docs = mapped.where(F.col("subject").isNotNull()).select(
-        "line_no", "position",
-        jsonld.node_json(F.col("subject"), F.col("triples"), ctx, jsonld.context_json(ctx)).alias("value"))
+    docs = document_records(rows, model, map_fields(F.col("row")), ctx,
+                            keep=("line_no", "position")).drop("subject")
     docs.write.json(folder + "/documents")
     return spark.read.schema("line_no bigint, position int, value string").json(folder + "/documents")
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rdfloom.context import run_dir
 from rdfloom.operators import envelope as env
 from rdfloom.operators import jsonld
-from rdfloom.operators.mapping import Mappings
+from rdfloom.operators.mapping import Mappings, rows_of
 from rdfloom.plans.common import NESTED_MODEL, contexts, mappings, with_nested_triples
 from rdfloom.sources import json_scan, topics
 from rdfloom.sources.tables import read_table
@@ -232,7 +232,7 @@ def evidence_entity_stream(spark: SparkSession, folder: str, maps: Mappings,
     objs = json_scan.json_objects(raw, "body", ["seq"], max_bytes=json_scan.NESTED_MAX_BYTES,
                                   strict=False)
     mapped = with_nested_triples(objs, maps[NESTED_MODEL])
-    return dedup_entities(mapped.select(F.inline(jsonld.entity_values(F.col("triples")))))
+    return dedup_entities(rows_of(mapped, jsonld.entity_values(F.col("triples")), first="key"))
 
 
 def start_evidence_entities(spark: SparkSession, folder: str, maps: Mappings, output: str,
