@@ -210,8 +210,8 @@ def map_fields(row: Column) -> FieldGetter:
 
     def get(name: str) -> Column:
         exact = F.try_element_at(row, F.lit(name))
-        folded = F.element_at(
-            F.map_values(F.map_filter(row, lambda k, v: F.upper(k) == name.upper())), 1)
+        folded = F.try_element_at(
+            F.map_values(F.map_filter(row, lambda k, v: F.upper(k) == name.upper())), F.lit(1))
         return missing_to_null(F.coalesce(exact, folded))
 
     return get
