@@ -24,7 +24,9 @@ from pyspark.sql import types as T
 
 from rdfloom.functions.iri import RDF_TYPE
 from rdfloom.functions.text import json_string
-from rdfloom.operators.mapping import TRIPLE_TYPE, FieldGetter, Model, _bare, _filled, flat_subject
+from rdfloom.operators.mapping import (
+    TRIPLE_TYPE, FieldGetter, Model, bare_field, filled_template, usable_rule, flat_subject,
+)
 
 _TRIPLES = T.ArrayType(TRIPLE_TYPE)
 
@@ -131,9 +133,6 @@ def flat_document(model: Model, field: FieldGetter, terms: dict | None,
     """
     s = flat_subject(model, field, terms=terms)
     iri_terms = iri_terms or {}
-    for r in model.rules:
-        if r.subject_template != model.subject_template:
-            raise ValueError(f"model {model.name} has several subjects; use node_json")
     classes = list(dict.fromkeys(r.class_iri for r in model.rules if r.class_iri))
     members: list[Column] = []
     if context is not None:
@@ -144,14 +143,14 @@ def flat_document(model: Model, field: FieldGetter, terms: dict | None,
                                                       ensure_ascii=False)))
     by_pred: dict[str, list] = {}
     for r in model.rules:
-        if r.predicate_iri and r.object_kind in ("literal", "iri"):
+        if usable_rule(r) and r.object_kind in ("literal", "iri"):
             by_pred.setdefault(r.predicate_iri, []).append(r)
     for pred in sorted(by_pred):
         key = json.dumps(iri_terms.get(pred, pred), ensure_ascii=False) + ":"
         values = []
         for r in by_pred[pred]:
             if r.object_kind == "literal":
-                o = field(_bare(r.object_field))
+                o = field(bare_field(r.object_field))
                 if r.datatype:
                     v = F.concat(F.lit('{"@value":'), json_string(o),
                                  F.lit(',"@type":' + json.dumps(r.datatype) + "}"))
@@ -161,7 +160,7 @@ def flat_document(model: Model, field: FieldGetter, terms: dict | None,
                 else:
                     v = json_string(o)
             else:
-                o = _filled(r.object_template, r.base_iri, field, terms)
+                o = filled_template(r.object_template, r.base_iri, field, terms)
                 v = F.concat(F.lit('{"@id":'), json_string(o), F.lit("}"))
             values.append(F.when(o.isNotNull(), v))
         if len(values) == 1:

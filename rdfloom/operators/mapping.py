@@ -72,6 +72,15 @@ class Rule:
     lang: str | None
 
 
+def usable_rule(r: "Rule") -> bool:
+    """Whether a rule has every part its kind needs; incomplete rules give no statement."""
+    if r.object_kind == "literal":
+        return bool(r.predicate_iri and r.object_field)
+    if r.object_kind in ("iri", "node"):
+        return bool(r.predicate_iri and r.object_template)
+    return False
+
+
 @dataclass(frozen=True)
 class Model:
     """All rules of one model name."""
@@ -93,21 +102,23 @@ class Model:
     def root_node(self) -> str | None:
         return "$" if self.nested else None
 
+    def node_subject(self, node: str | None) -> str | None:
+        """Subject template of a node: the first one its rules give (NULL: a blank node)."""
+        return next((r.subject_template for r in self.node_rules(node) if r.subject_template), None)
+
     @property
     def subject_template(self) -> str | None:
-        """Template of the record's own subject (that of the first root rule)."""
-        root = self.node_rules(self.root_node)
-        return root[0].subject_template if root else None
+        """Template of the record's own subject."""
+        return self.node_subject(self.root_node)
 
     def fields(self) -> list[str]:
         """Every field name the flat rules of this model read."""
-        names: list[str] = []
+        names: list[str] = list(template_fields(self.subject_template or ""))
         for r in self.rules:
-            for t in (r.subject_template, r.object_template if r.object_kind == "iri" else None):
-                if t:
-                    names.extend(template_fields(t))
-            if r.object_kind == "literal" and r.object_field:
-                names.append(_bare(r.object_field))
+            if r.object_kind == "iri" and usable_rule(r):
+                names.extend(template_fields(r.object_template))
+            if r.object_kind == "literal" and usable_rule(r):
+                names.append(bare_field(r.object_field))
         return list(dict.fromkeys(names))
 
 
@@ -151,7 +162,7 @@ class Mappings:
         return cls(models)
 
 
-def _bare(name: str) -> str:
+def bare_field(name: str) -> str:
     return name[:-3] if name.endswith("[*]") else name
 
 
@@ -217,19 +228,12 @@ def map_fields(row: Column) -> FieldGetter:
     return get
 
 
-def _subject(template: str | None, base: str | None, field: FieldGetter,
-             blank_label: Callable[[], Column]) -> Column:
-    if template is None:
-        return blank_label()
-    return resolve_template(template, base, field)
-
-
 def flat_subject(model: Model, field: FieldGetter, record_key: Column | None = None,
                  terms: dict | None = None) -> Column:
     """The subject of a flat record under ``model``."""
     if model.subject_template is None:
         return _flat_blank(model, field, record_key)
-    return _filled(model.subject_template, model.base_iri, field, terms)
+    return filled_template(model.subject_template, model.base_iri, field, terms)
 
 
 def _flat_blank(model: Model, field: FieldGetter, record_key: Column | None) -> Column:
@@ -257,17 +261,19 @@ def with_flat_terms(df: DataFrame, model: Model, field: FieldGetter,
         return F.col(f"__f{i}") if i is not None else F.lit(None).cast("string")
 
     templates: list[tuple[str, str | None]] = []
+    if model.subject_template:
+        templates.append((model.subject_template, model.base_iri))
     for r in model.rules:
-        for t in (r.subject_template, r.object_template if r.object_kind == "iri" else None):
-            if t and (t, r.base_iri) not in templates:
-                templates.append((t, r.base_iri))
+        t = r.object_template if r.object_kind == "iri" and usable_rule(r) else None
+        if t and (t, r.base_iri) not in templates:
+            templates.append((t, r.base_iri))
     filled = [resolve_template(t, b, get).alias(f"__t{j}") for j, (t, b) in enumerate(templates)]
     staged = staged.select(*keep, *[f"__f{i}" for i in range(len(names))], *filled)
     terms = {tb: F.col(f"__t{j}") for j, tb in enumerate(templates)}
     return staged, get, terms
 
 
-def _filled(template: str, base: str | None, field: FieldGetter, terms: dict | None) -> Column:
+def filled_template(template: str, base: str | None, field: FieldGetter, terms: dict | None) -> Column:
     if terms is not None and (template, base) in terms:
         return terms[(template, base)]
     return resolve_template(template, base, field)
@@ -280,24 +286,19 @@ def flat_triples(model: Model, field: FieldGetter, kinds: set[str] | None = None
     ``kinds`` restricts the rules applied: ``class``, ``literal`` and ``iri``;
     ``terms`` are templates already filled by :func:`with_flat_terms`.
     """
-    subjects: dict[str | None, Column] = {}
+    s = flat_subject(model, field, record_key, terms)
     items: list[Column] = []
     for r in model.rules:
-        if r.subject_template not in subjects:
-            subjects[r.subject_template] = (
-                _filled(r.subject_template, r.base_iri, field, terms) if r.subject_template
-                else _flat_blank(model, field, record_key))
-        s = subjects[r.subject_template]
         if r.class_iri and (kinds is None or "class" in kinds):
             items.append(_guarded(s.isNotNull(), _triple(s, RDF_TYPE, F.lit(r.class_iri), "iri")))
-        if not r.predicate_iri:
+        if not usable_rule(r):
             continue
         if r.object_kind == "literal" and r.object_field and (kinds is None or "literal" in kinds):
-            o = field(_bare(r.object_field))
+            o = field(bare_field(r.object_field))
             items.append(_guarded(s.isNotNull() & o.isNotNull(),
                                   _triple(s, r.predicate_iri, o, "literal", r.datatype, r.lang)))
         elif r.object_kind == "iri" and r.object_template and (kinds is None or "iri" in kinds):
-            o = _filled(r.object_template, r.base_iri, field, terms)
+            o = filled_template(r.object_template, r.base_iri, field, terms)
             items.append(_guarded(s.isNotNull() & o.isNotNull(),
                                   _triple(s, r.predicate_iri, o, _term_kind(o))))
     return F.array_distinct(_compact(items))
@@ -343,7 +344,7 @@ def _node_specs(model: Model) -> dict[str, _NodeSpec]:
         specs.setdefault(r.node, _NodeSpec(r.node, [], []))
     for r in model.rules:
         specs[r.node].rules.append(r)
-        if r.object_kind == "node" and r.object_template:
+        if r.object_kind == "node" and usable_rule(r):
             specs.setdefault(r.object_template, _NodeSpec(r.object_template, [], []))
             specs[r.node].children.append((r, r.object_template))
     return specs
@@ -360,12 +361,16 @@ def document_schema(model: Model) -> T.StructType:
     def struct_for(path: str) -> T.StructType:
         spec = specs[path]
         fields: dict[str, T.DataType] = {}
+        for name in template_fields(model.node_subject(path) or ""):
+            fields.setdefault(name, T.StringType())
         for r in spec.rules:
-            for t in (r.subject_template, r.object_template if r.object_kind == "iri" else None):
-                for name in template_fields(t) if t else []:
+            if not usable_rule(r):
+                continue
+            if r.object_kind == "iri":
+                for name in template_fields(r.object_template):
                     fields.setdefault(name, T.StringType())
-            if r.object_kind == "literal" and r.object_field:
-                name = _bare(r.object_field)
+            if r.object_kind == "literal":
+                name = bare_field(r.object_field)
                 if r.object_field.endswith("[*]"):
                     fields[name] = T.ArrayType(T.StringType())
                 else:
@@ -398,7 +403,7 @@ def nested_triples(model: Model, doc: Column, doc_hash: Column) -> Column:
         def field(name: str) -> Column:
             return missing_to_null(obj.getField(name))
 
-        template = spec.rules[0].subject_template if spec.rules else None
+        template = model.node_subject(path)
         base = spec.rules[0].base_iri if spec.rules else model.base_iri
         if template is None:
             s = blank_label(doc_hash, path, idx)
@@ -409,10 +414,10 @@ def nested_triples(model: Model, doc: Column, doc_hash: Column) -> Column:
         for r in spec.rules:
             if r.class_iri:
                 items.append(_guarded(s.isNotNull(), _triple(s, RDF_TYPE, F.lit(r.class_iri), "iri")))
-            if not r.predicate_iri:
+            if not usable_rule(r):
                 continue
-            if r.object_kind == "literal" and r.object_field:
-                name = _bare(r.object_field)
+            if r.object_kind == "literal":
+                name = bare_field(r.object_field)
                 if r.object_field.endswith("[*]"):
                     pred, dt, lang = r.predicate_iri, r.datatype, r.lang
                     vals = F.filter(F.coalesce(obj.getField(name), F.array().cast("array<string>")),

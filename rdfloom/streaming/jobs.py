@@ -203,15 +203,16 @@ def stream_rate_limit(spark: SparkSession, base: str,
     counts = run_dir(spark, "batch-counts")
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy().count().select(F.lit(batch_id).cast("bigint").alias("batch_id"),
-                                       F.col("count").alias("messages")) \
-            .where(F.col("messages") > 0).write.mode("append").parquet(counts)
+        # One folder per batch, overwritten on a retry, so a re-run batch is counted once.
+        batch.groupBy().count().select(F.col("count").alias("messages")) \
+            .where(F.col("messages") > 0).write.mode("overwrite").parquet(f"{counts}/batch_id={batch_id}")
 
     q = (topics.stream_topic(spark, topic).writeStream.queryName("rate_limited")
          .option("checkpointLocation", run_dir(spark, "rate-ckpt"))
          .trigger(availableNow=True).foreachBatch(record).start())
     run(q)
-    return spark.read.schema("batch_id bigint, messages bigint").parquet(counts)
+    return spark.read.schema("messages bigint, batch_id bigint").parquet(counts) \
+        .select("batch_id", "messages")
 
 
 # ------------------------------------------------------------ evidence stream
