@@ -56,6 +56,21 @@ def typed_resource_lookup(triples: DataFrame, class_iri: str, property_iri: str)
             .select("s", F.coalesce(F.replace(F.col("o"), F.lit('"'), F.lit("")), F.lit("")).alias("o")))
 
 
+def value_conflicts(triples: DataFrame, class_iri: str, property_iri: str) -> DataFrame:
+    """``(s, values, n)``: subjects typed ``class_iri`` with more than one distinct
+    literal of ``property_iri`` (case counts), values sorted.
+
+    Values are de-duplicated per subject with a partial aggregation before the
+    shuffle, so a subject stated millions of times moves only its distinct values.
+    """
+    typed = (triples.where((F.col("p") == RDF_TYPE) & (F.col("o") == class_iri))
+             .select("s").distinct())
+    values = (triples.where((F.col("p") == property_iri) & (F.col("o_kind") == "literal"))
+              .groupBy("s").agg(F.array_sort(F.collect_set("o")).alias("values")))
+    return (values.where(F.size("values") > 1).join(typed, "s", "left_semi")
+            .select("s", "values", F.size("values").cast("bigint").alias("n")))
+
+
 def dangling_links(triples: DataFrame) -> DataFrame:
     """``(target, refs)``: IRIs linked to (other than by ``rdf:type``) that are no subject."""
     distinct = distinct_triples(triples)

@@ -140,6 +140,14 @@ def dangling_links(spark: SparkSession, base: str) -> DataFrame:
     return graph.dangling_links(all_statements(spark, base))
 
 
+def drug_name_conflicts(spark: SparkSession, base: str,
+                        class_iri: str = "http://example.org/pk/vocab#Drug",
+                        property_iri: str = "http://example.org/pk/vocab#name") -> DataFrame:
+    """Drugs named differently by the DRUG table and the evidence documents (or by
+    several documents), with every distinct name: a report for curators."""
+    return graph.value_conflicts(all_statements(spark, base), class_iri, property_iri)
+
+
 def knowledge_graph_triples(spark: SparkSession, base: str) -> DataFrame:
     """The whole graph as a set of statements, also written as N-Triples files."""
     triples = graph.distinct_triples(all_statements(spark, base))

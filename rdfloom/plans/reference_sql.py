@@ -106,3 +106,58 @@ SELECT id,
             ELSE '{BASE}drug/' || url_encode(name) || '/' || url_encode(CAST(id AS VARCHAR)) END AS iri
 FROM drug
 """
+
+_XSD = "http://www.w3.org/2001/XMLSchema#"
+
+# Flat rules per table: (table, subject path, class, [(predicate, value SQL, kind, datatype, lang)]).
+# A value SQL of kind 'iri' is the object's path prefix plus the column it fills.
+_FLAT = [
+    ("drug", "drug", "Drug", [
+        ("name", "name", "literal", None, "en"),
+        ("formula", "formula", "literal", None, None),
+        ("molecularWeight", "CAST(molweight AS VARCHAR)", "literal", _XSD + "double", None),
+        ("smiles", "smiles", "literal", None, None),
+        ("structureHash", "hash", "literal", None, None),
+        ("metabolism", "metabolism", "literal", None, "en"),
+        ("structure", ("structure/", "structureid"), "iri", None, None)]),
+    ("route", "route", "Route", [
+        ("label", "name", "literal", None, "en"), ("code", "code", "literal", None, None)]),
+    ("species", "species", "Species", [
+        ("label", "name", "literal", None, "en"), ("code", "latin", "literal", None, None)]),
+    ("pk_parameter", "parameter", "Parameter", [
+        ("label", "name", "literal", None, "en")]),
+    ("source", "source", "Source", [
+        ("title", "title", "literal", None, "en"), ("agency", "agency", "literal", None, None)]),
+    ("pk_data", "pk", "PKMeasurement", [
+        ("value", "value", "literal", _XSD + "decimal", None),
+        ("unit", "unit", "literal", None, None),
+        ("drug", ("drug/", "drug_id"), "iri", None, None),
+        ("source", ("source/", "source_id"), "iri", None, None),
+        ("species", ("species/", "specie_id"), "iri", None, None),
+        ("route", ("route/", "route_id"), "iri", None, None),
+        ("parameter", ("parameter/", "parameter_id"), "iri", None, None)]),
+]
+
+
+def _sql_text(v):
+    return "CAST(NULL AS VARCHAR)" if v is None else "'" + v + "'"
+
+
+def _flat_branches():
+    for table, path, cls, props in _FLAT:
+        subject = f"'{BASE}{path}/' || url_encode(CAST(id AS VARCHAR))"
+        yield (f"SELECT {subject} AS s, '{RDF_TYPE}' AS p, '{VOCAB}{cls}' AS o, 'iri' AS o_kind, "
+               f"CAST(NULL AS VARCHAR) AS datatype, CAST(NULL AS VARCHAR) AS lang FROM {table} WHERE id IS NOT NULL")
+        for pred, value, kind, dt, lang in props:
+            if kind == "iri":
+                prefix, col = value
+                text = f"CAST({col} AS VARCHAR)"
+                obj = f"'{BASE}{prefix}' || url_encode({text})"
+            else:
+                text = obj = value
+            yield (f"SELECT {subject} AS s, '{VOCAB}{pred}' AS p, {obj} AS o, '{kind}' AS o_kind, "
+                   f"{_sql_text(dt)} AS datatype, {_sql_text(lang)} AS lang FROM {table} "
+                   f"WHERE id IS NOT NULL AND {text} IS NOT NULL AND {text} <> ''")
+
+
+FLAT_STATEMENT_SET = "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(_flat_branches()) + "\n)"

@@ -95,3 +95,17 @@ def test_subject_view_counts_distinct_statements(spark, sf001):
     view = rdf.subject_merged_view(spark, sf001)
     total = view.agg(F.sum("statements")).first()[0]
     assert total == rdf.knowledge_graph_triples(spark, sf001).count()
+
+
+def test_name_conflicts_against_brute_force(spark, sf001):
+    from rdfloom.functions.iri import RDF_TYPE as TYPE
+    name = "http://example.org/pk/vocab#name"
+    rows = rdf.all_statements(spark, sf001).where(F.col("p").isin(TYPE, name)).collect()
+    drugs = {r.s for r in rows if r.p == TYPE and r.o == "http://example.org/pk/vocab#Drug"}
+    names = {}
+    for r in rows:
+        if r.p == "http://example.org/pk/vocab#name" and r.o_kind == "literal" and r.s in drugs:
+            names.setdefault(r.s, set()).add(r.o)
+    want = {s: sorted(v) for s, v in names.items() if len(v) > 1}
+    got = {r.s: r.values for r in rdf.drug_name_conflicts(spark, sf001).collect()}
+    assert got == want and len(want) > 0

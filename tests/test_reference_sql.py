@@ -21,6 +21,7 @@ CASES = {
     "typed_resource_lookup": (rdf.typed_resource_lookup, sql.DRUG_NAMES),
     "jsonld_context": (rdf.jsonld_context, sql.CONTEXT_TERMS),
     "iri_template": (rdf.iri_template, sql.DRUG_NAME_IRIS),
+    "distinct_triples": (rdf.distinct_triples, sql.FLAT_STATEMENT_SET),
 }
 
 
