@@ -72,12 +72,23 @@ def value_conflicts(triples: DataFrame, class_iri: str, property_iri: str) -> Da
 
 
 def dangling_links(triples: DataFrame) -> DataFrame:
-    """``(target, refs)``: IRIs linked to (other than by ``rdf:type``) that are no subject."""
-    distinct = distinct_triples(triples)
-    links = distinct.where((F.col("o_kind") == "iri") & (F.col("p") != RDF_TYPE))
-    refs = links.groupBy(F.col("o").alias("target")).agg(F.count("*").alias("refs"))
-    subjects = distinct.select(F.col("s").alias("target")).distinct()
-    return refs.join(subjects, "target", "left_anti")
+    """``(target, refs)``: IRIs linked to (other than by ``rdf:type``) that are no subject.
+
+    One pass over the statements: each gives a row marking its subject as
+    described and, if it is an IRI link, a row for the link's target.  Rows are
+    de-duplicated on all their columns (a link is fixed by s, p and o, so long
+    literals never cross the network), which spreads a hot target over many
+    tasks; the count per target then aggregates partially before its shuffle.
+    """
+    is_link = (F.col("o_kind") == "iri") & (F.col("p") != RDF_TYPE)
+    marks = triples.select(F.explode(F.array_compact(F.array(
+        F.struct(F.col("s").alias("target"), F.lit(None).cast("string").alias("from_s"),
+                 F.lit(None).cast("string").alias("from_p")),
+        F.when(is_link, F.struct(F.col("o").alias("target"), F.col("s").alias("from_s"),
+                                 F.col("p").alias("from_p")))))).alias("m")).select("m.*")
+    per_target = marks.distinct().groupBy("target").agg(
+        F.count("from_s").alias("refs"), F.count_if(F.col("from_s").isNull()).alias("described"))
+    return per_target.where((F.col("described") == 0) & (F.col("refs") > 0)).select("target", "refs")
 
 
 def _nt_escape(c: Column) -> Column:

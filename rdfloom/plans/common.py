@@ -23,14 +23,30 @@ def rules_table(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "mapping_rule")
 
 
+# Rules are configuration: read once per session and folder, like a job's settings.
+# A changed rules table takes effect in a new session.
+_RULES: dict[tuple[int, str], Mappings] = {}
+_CONTEXTS: dict[tuple[int, str], dict[str, dict[str, str]]] = {}
+
+
+def _key(spark: SparkSession, base: str) -> tuple[int, str]:
+    return id(spark._jsparkSession), base.rstrip("/")
+
+
 def mappings(spark: SparkSession, base: str) -> Mappings:
-    """The models of the rules table (read once, bounded)."""
-    return Mappings.from_table(rules_table(spark, base))
+    """The models of the rules table (read once per session, bounded)."""
+    key = _key(spark, base)
+    if key not in _RULES:
+        _RULES[key] = Mappings.from_table(rules_table(spark, base))
+    return _RULES[key]
 
 
 def contexts(spark: SparkSession, base: str) -> dict[str, dict[str, str]]:
-    """``{model: {iri: term}}`` for the inline JSON-LD contexts."""
-    return jsonld.collect_contexts(jsonld.context_terms(rules_table(spark, base)))
+    """``{model: {iri: term}}`` for the inline JSON-LD contexts (read once per session)."""
+    key = _key(spark, base)
+    if key not in _CONTEXTS:
+        _CONTEXTS[key] = jsonld.collect_contexts(jsonld.context_terms(rules_table(spark, base)))
+    return _CONTEXTS[key]
 
 
 def spread(df: DataFrame) -> DataFrame:

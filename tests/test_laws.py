@@ -109,3 +109,14 @@ def test_name_conflicts_against_brute_force(spark, sf001):
     want = {s: sorted(v) for s, v in names.items() if len(v) > 1}
     got = {r.s: r.values for r in rdf.drug_name_conflicts(spark, sf001).collect()}
     assert got == want and len(want) > 0
+
+
+def test_dangling_links_against_brute_force(spark, data_root):
+    import os
+    base = os.path.join(data_root, "sf0.001")
+    rows = rdf.all_statements(spark, base).select("s", "p", "o", "o_kind").distinct().collect()
+    subjects = {r.s for r in rows}
+    refs = Counter(r.o for r in rows if r.o_kind == "iri" and r.p != RDF_TYPE)
+    want = {t: n for t, n in refs.items() if t not in subjects}
+    got = {r.target: r.refs for r in rdf.dangling_links(spark, base).collect()}
+    assert got == want and len(want) > 0
