@@ -112,15 +112,19 @@ def decode(messages: DataFrame, value: str = "value", strict: bool = True,
     keep = keep if keep is not None else [c for c in ("topic_partition", "topic_offset")
                                           if c in messages.columns]
     text = F.col(value).cast("string")
-    v = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    # parse_json stops after the first value, so text after the object is checked here.
+    parse = F.when(F.is_valid_utf8(text) & text.rlike(r"\}[ \t\n\r]*$"), F.try_parse_json(text))
+    # Each body is parsed once, behind a generator: filters on decoded fields are
+    # not pushed below it, so the optimizer cannot copy the parse into every predicate.
+    parsed = messages.select(*keep, F.explode_outer(F.array(parse)).alias("_v"))
+    v = F.col("_v")
     row_kind = _kind(v, "row")
     row_values = F.try_variant_get(v, "$.row", "map<string,variant>")
     row_ok = (row_kind.isNull() | (row_kind == "VOID")
               | (row_kind.startswith("OBJECT")
                  & F.forall(F.map_values(row_values),
                             lambda x: F.schema_of_variant(x).isin("STRING", "VOID"))))
-    # parse_json stops after the first value, so text after the object is checked here.
-    ok = (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & text.rlike(r"\}[ \t\n\r]*$")
+    ok = (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
           & (_kind(v, "model_name") == "STRING")
           & _optional_string(v, "model_file") & _optional_string(v, "source_type")
           & _optional_string(v, "document") & row_ok)
@@ -132,7 +136,7 @@ def decode(messages: DataFrame, value: str = "value", strict: bool = True,
         "document": F.try_variant_get(v, "$.document", "string"),
         "row": F.try_variant_get(v, "$.row", "map<string,string>"),
     }
-    staged = messages.select(*keep, ok.alias("decoded"),
+    staged = parsed.select(*keep, ok.alias("decoded"),
                              *[c.alias(f"_{k}") for k, c in fields.items()])
     if strict:
         where = F.to_json(F.struct(*keep)) if keep else F.lit("a message")

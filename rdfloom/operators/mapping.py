@@ -509,6 +509,17 @@ def rows_of(df: DataFrame, structs: Column | str, *keep: str, first: str | None
     return out.where(F.col(name).isNotNull())
 
 
+def non_null(df: DataFrame, column: str, *keep: str) -> DataFrame:
+    """Rows of ``df`` whose computed ``column`` is not NULL.
+
+    The NULL check runs after a generator: a plain filter would be pushed below
+    the projection that computes the column, and the optimizer would copy the
+    whole expression into the predicate and evaluate it twice.
+    """
+    out = df.select(*keep, F.explode_outer(F.array(F.col(column))).alias(column))
+    return out.where(F.col(column).isNotNull())
+
+
 def triples_table(df: DataFrame, triples: Column | str, *keep: str) -> DataFrame:
     """One row per statement of an ``array<triple>`` column, with ``keep`` columns."""
     return rows_of(df, triples, *keep, first="s")

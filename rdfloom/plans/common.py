@@ -11,7 +11,7 @@ from rdfloom.functions.jsonframe import number_quoted_json
 from rdfloom.operators import jsonld
 from rdfloom.operators.mapping import (
     Mappings, Model, document_hash, flat_subject, flat_triples, map_fields, nested_triples,
-    parse_document, triples_table, typed_fields, with_flat_terms,
+    non_null, parse_document, triples_table, typed_fields, with_flat_terms,
 )
 from rdfloom.sources import json_scan
 from rdfloom.sources.tables import FLAT_TABLE_MODELS, read_table
@@ -67,10 +67,9 @@ def document_records(df: DataFrame, model: Model, field, iri_terms: dict[str, st
     """``(*keep, subject, value)``: one JSON-LD document per record with a subject."""
     staged, get, terms = with_flat_terms(df, model, field, keep)
     ctx = jsonld.context_json(iri_terms)
-    return staged.select(
-        *keep, flat_subject(model, get, terms=terms).alias("subject"),
-        jsonld.flat_document(model, get, terms, iri_terms, ctx).alias("value")
-    ).where(F.col("subject").isNotNull())
+    docs = staged.select(*keep, flat_subject(model, get, terms=terms).alias("subject"),
+                         jsonld.flat_document(model, get, terms, iri_terms, ctx).alias("value"))
+    return non_null(docs, "value", *keep, "subject")
 
 
 def map_records(df: DataFrame, model: Model, field, kinds: set[str] | None = None,

@@ -98,10 +98,12 @@ def nested_iteration(spark: SparkSession, base: str) -> DataFrame:
 
 def route_by_mapping(spark: SparkSession, base: str) -> DataFrame:
     """Statements of every topic message, mapped by the model its envelope names."""
-    from rdfloom.streaming.mapping import routed_triples, with_quoted_documents
+    from rdfloom.streaming.mapping import routed_triples, stage_flat_fields, with_quoted_documents
     maps = mappings(spark, base)
     dec = with_quoted_documents(env.decode(read_table(spark, base, "topic_messages"), strict=True), maps)
-    return triples_table(dec, routed_triples(maps, dec), "topic_partition", "topic_offset")
+    staged = stage_flat_fields(dec, maps, maps.flat_names())
+    return triples_table(staged[0], routed_triples(maps, staged[0], staged=staged),
+                         "topic_partition", "topic_offset")
 
 
 # ------------------------------------------------------------ set and grouping

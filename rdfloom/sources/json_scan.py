@@ -83,10 +83,9 @@ def _kind(v: Column, member: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, f"$.{member}", "variant"))
 
 
-def drug_object_reason(obj: Column, max_bytes: int = TYPED_MAX_BYTES) -> Column:
-    """Why a DRUG object is invalid, or NULL: ``malformed``, ``too_large``,
-    ``missing_id`` or ``bad_type``, the first that applies."""
-    v = F.try_parse_json(obj)
+def drug_object_reason(obj: Column, v: Column, max_bytes: int = TYPED_MAX_BYTES) -> Column:
+    """Why a DRUG object (text ``obj``, parsed ``v``) is invalid, or NULL:
+    ``malformed``, ``too_large``, ``missing_id`` or ``bad_type``, the first that applies."""
     id_kind = _kind(v, "ID")
     id_value = F.try_variant_get(v, "$.ID", "bigint")
     id_ok = id_kind.rlike(_INTEGER) & id_value.between(-(2 ** 31), 2 ** 31 - 1)
@@ -106,15 +105,16 @@ def typed_line_reasons(df: DataFrame, text: str = "text") -> DataFrame:
     """Add ``reason``: that of the line's first failing object, ``malformed`` if it
     cannot be framed, NULL for a good line."""
     framed = frame(df, text)
-    per_object = F.transform("frame.objects", lambda o: drug_object_reason(o))
+    # Parse each object once; the checks then read the parsed value.
+    parsed = F.transform("frame.objects", lambda o: F.struct(o.alias("o"), F.try_parse_json(o).alias("v")))
+    per_object = F.transform(parsed, lambda x: drug_object_reason(x["o"], x["v"]))
     first = F.try_element_at(F.filter(per_object, lambda r: r.isNotNull()), F.lit(1))
     return framed.withColumn(
         "reason", F.when(F.col("frame.error").isNotNull(), F.lit("malformed")).otherwise(first))
 
 
-def drug_record(obj: Column) -> Column:
-    """The typed DRUG struct of a validated object (keys matched exactly)."""
-    v = F.parse_json(obj)
+def drug_record(v: Column) -> Column:
+    """The typed DRUG struct of a validated, parsed object (keys matched exactly)."""
     fields = []
     for f in DRUG_SCHEMA.fields:
         fields.append(F.try_variant_get(v, f"$.{f.name}", f.dataType.simpleString()).alias(f.name))
@@ -139,5 +139,6 @@ def typed_drug_objects(df: DataFrame, key: str = "line_no", text: str = "text",
     else:
         objects = F.when(reason.isNull(), F.col("frame.objects"))
     exploded = checked.select(key, F.posexplode(objects).alias("position", "document"))
-    return exploded.select(key, F.col("position").cast("int").alias("position"),
-                           drug_record(F.col("document")).alias("r")).select(key, "position", "r.*")
+    parsed = exploded.select(key, F.col("position").cast("int").alias("position"),
+                             F.parse_json("document").alias("v"))
+    return parsed.select(key, "position", drug_record(F.col("v")).alias("r")).select(key, "position", "r.*")

@@ -1,4 +1,4 @@
-"""Laws between jobs, checked on the sf0.01 tables."""
+"""Laws between jobs, checked on the smallest tables (sf0.001) unless noted."""
 
 import uuid
 from collections import Counter
@@ -24,55 +24,61 @@ def _read_back(df, value="value"):
 
 
 @pytest.fixture(scope="module")
-def flat(spark, sf001):
-    return _triples(rdf.map_flat_to_rdf(spark, sf001))
+def small(data_root):
+    import os
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def flat(spark, small):
+    return _triples(rdf.map_flat_to_rdf(spark, small))
 
 
-def test_tables_jsonld_reads_back_as_flat_statements(spark, sf001, flat):
-    assert _triples(_read_back(rdf.tables_to_jsonld(spark, sf001))) == flat
+def test_tables_jsonld_reads_back_as_flat_statements(spark, small, flat):
+    assert _triples(_read_back(rdf.tables_to_jsonld(spark, small))) == flat
 
 
-def test_drug_jsonld_round_trip(spark, sf001):
-    back = Counter(tuple(r)[1:] for r in rdf.jsonld_to_triples(spark, sf001).collect())
-    drug = _triples(common.flat_statements(spark, sf001, tables={"drug": "DRUG"}))
+def test_drug_jsonld_round_trip(spark, small):
+    back = Counter(tuple(r)[1:] for r in rdf.jsonld_to_triples(spark, small).collect())
+    drug = _triples(common.flat_statements(spark, small, tables={"drug": "DRUG"}))
     assert back == drug
 
 
-def test_class_assertions_are_the_type_rows(spark, sf001, flat):
+def test_class_assertions_are_the_type_rows(spark, small, flat):
     types = Counter({t: n for t, n in flat.items() if t[1] == RDF_TYPE})
-    assert _triples(rdf.class_assertion(spark, sf001)) == types
+    assert _triples(rdf.class_assertion(spark, small)) == types
 
 
-def test_union_sources_equals_published_envelopes(spark, sf001):
+def test_union_sources_equals_published_envelopes(spark, small):
     def key(r):
         return (r.model_name, r.model_file, r.source_type, r.document, tuple(sorted(r.row.items())))
-    union = Counter(key(r) for r in records.union_sources(spark, sf001).collect())
+    union = Counter(key(r) for r in records.union_sources(spark, small).collect())
     from rdfloom.plans import ingest
-    published = Counter(key(r) for r in ingest.ingest_tables(spark, sf001).collect())
+    published = Counter(key(r) for r in ingest.ingest_tables(spark, small).collect())
     assert union == published
-    sizes = sum(spark.read.parquet(f"{sf001}/{t}.parquet").count()
+    sizes = sum(spark.read.parquet(f"{small}/{t}.parquet").count()
                 for t in ("drug", "source", "pk_data", "species", "route", "pk_parameter"))
     assert sum(union.values()) == sizes
 
 
-def test_flat_stream_over_ingested_topic_equals_batch(spark, sf001, flat, tmp_path):
-    envs = records.union_sources(spark, sf001)
+def test_flat_stream_over_ingested_topic_equals_batch(spark, small, flat, tmp_path):
+    envs = records.union_sources(spark, small)
     topic = str(tmp_path / f"topic-{uuid.uuid4().hex[:6]}")
     topics.publish(topics.as_messages(envs, env.encode(envs)), topic)
-    maps, ctx = common.mappings(spark, sf001), common.contexts(spark, sf001)
+    maps, ctx = common.mappings(spark, small), common.contexts(spark, small)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     jobs.run(jobs.start_flat_mapping(spark, topic, maps, ctx, out, ckpt))
     assert _triples(_read_back(jobs.read_values(spark, out))) == flat
 
 
-def test_evidence_entities_first_object_wins(spark, sf001):
-    nested = rdf.map_nested_to_rdf(spark, sf001).collect()
+def test_evidence_entities_first_object_wins(spark, small):
+    nested = rdf.map_nested_to_rdf(spark, small).collect()
     first = {}
     for r in sorted(nested, key=lambda r: (r.seq, r.position)):
         first.setdefault(r.s, (r.seq, r.position))
     expected = Counter((r.s, r.p, r.o, r.o_kind, r.datatype, r.lang) for r in nested
                        if first[r.s] == (r.seq, r.position))
-    ents = rdf.evidence_entities(spark, sf001)
+    ents = rdf.evidence_entities(spark, small)
     keys = [r.key for r in ents.collect()]
     assert len(keys) == len(set(keys)) == len(first)
     got = ents.select("key", F.inline(jsonld_triples(F.col("value"))))
@@ -80,9 +86,9 @@ def test_evidence_entities_first_object_wins(spark, sf001):
     assert _triples(got) == expected
 
 
-def test_blank_labels_are_the_measurement_subjects(spark, sf001):
-    labels = {r.label for r in rdf.blank_node(spark, sf001).collect()}
-    bnodes = {r.s for r in rdf.map_nested_to_rdf(spark, sf001).where(F.col("s").startswith("_:")).collect()}
+def test_blank_labels_are_the_measurement_subjects(spark, small):
+    labels = {r.label for r in rdf.blank_node(spark, small).collect()}
+    bnodes = {r.s for r in rdf.map_nested_to_rdf(spark, small).where(F.col("s").startswith("_:")).collect()}
     assert labels == bnodes
 
 
@@ -91,23 +97,23 @@ def test_typed_json_rejects_reasons(spark, sf001):
     assert got == {7: "bad_type", 52: "missing_id", 113: "malformed"}
 
 
-def test_subject_view_counts_distinct_statements(spark, sf001):
-    view = rdf.subject_merged_view(spark, sf001)
+def test_subject_view_counts_distinct_statements(spark, small):
+    view = rdf.subject_merged_view(spark, small)
     total = view.agg(F.sum("statements")).first()[0]
-    assert total == rdf.knowledge_graph_triples(spark, sf001).count()
+    assert total == rdf.knowledge_graph_triples(spark, small).count()
 
 
-def test_name_conflicts_against_brute_force(spark, sf001):
+def test_name_conflicts_against_brute_force(spark, small):
     from rdfloom.functions.iri import RDF_TYPE as TYPE
     name = "http://example.org/pk/vocab#name"
-    rows = rdf.all_statements(spark, sf001).where(F.col("p").isin(TYPE, name)).collect()
+    rows = rdf.all_statements(spark, small).where(F.col("p").isin(TYPE, name)).collect()
     drugs = {r.s for r in rows if r.p == TYPE and r.o == "http://example.org/pk/vocab#Drug"}
     names = {}
     for r in rows:
         if r.p == "http://example.org/pk/vocab#name" and r.o_kind == "literal" and r.s in drugs:
             names.setdefault(r.s, set()).add(r.o)
     want = {s: sorted(v) for s, v in names.items() if len(v) > 1}
-    got = {r.s: r.values for r in rdf.drug_name_conflicts(spark, sf001).collect()}
+    got = {r.s: r.values for r in rdf.drug_name_conflicts(spark, small).collect()}
     assert got == want and len(want) > 0
 
 
