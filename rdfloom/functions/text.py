@@ -45,7 +45,7 @@ def double_text(c: Column) -> Column:
     frac_part = F.regexp_replace(frac_part, "0+$", "")
     frac_part = F.when(frac_part == "", F.lit("0")).otherwise(frac_part)
     plain = F.concat(sign, int_part, F.lit("."), frac_part)
-    return F.when(s.rlike(_SCI), plain).otherwise(s)
+    return F.when(s.contains("E"), plain).otherwise(s)
 
 
 def utc_timestamp_text(c: Column) -> Column:

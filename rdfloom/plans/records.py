@@ -14,7 +14,7 @@ from rdfloom.context import run_dir
 from rdfloom.operators import envelope as env
 from rdfloom.operators.guard import size_offenders
 from rdfloom.operators.transform import numeric_value
-from rdfloom.plans.common import NESTED_MODEL, mappings
+from rdfloom.plans.common import NESTED_MODEL, mappings, spread
 from rdfloom.sources import json_scan
 from rdfloom.sources.tables import FLAT_TABLE_MODELS, read_table
 
@@ -37,7 +37,7 @@ def typed_record_to_map(spark: SparkSession, base: str) -> DataFrame:
 
 def envelope_flat(spark: SparkSession, base: str) -> DataFrame:
     """``pk_data`` rows tagged for the PKDATA mapping."""
-    return env.envelope_flat(read_table(spark, base, "pk_data"), "PKDATA",
+    return env.envelope_flat(spread(read_table(spark, base, "pk_data")), "PKDATA",
                              _model_file(spark, base, "PKDATA"))
 
 
@@ -105,7 +105,7 @@ def topic_message_rejects(spark: SparkSession, base: str) -> DataFrame:
 def union_sources(spark: SparkSession, base: str) -> DataFrame:
     """Envelopes of all six source tables as one table (UNION ALL)."""
     maps = mappings(spark, base)
-    frames = [env.envelope_flat(read_table(spark, base, t), m, maps[m].model_file)
+    frames = [env.envelope_flat(spread(read_table(spark, base, t)), m, maps[m].model_file)
               for t, m in FLAT_TABLE_MODELS.items()]
     return env.union_all(frames)
 
