@@ -211,12 +211,19 @@ def entity_split(spark: SparkSession, base: str) -> DataFrame:
 
 
 def evidence_entity_candidates(spark: SparkSession, base: str) -> DataFrame:
-    """``(seq, position, key, value)`` of every evidence object; rejected records are
-    written with their seq to a quarantine folder."""
-    raw = read_table(spark, base, "evidence_raw").select("seq", "body")
-    folder = run_dir(spark, "evidence-quarantine")
-    json_scan.body_rejects(raw, "body", "seq", keep=["body"]).write.parquet(folder)
-    return entity_split(spark, base)
+    """``(seq, position, key, value)`` of every evidence object.
+
+    Bodies are framed once into one table of objects and rejected records,
+    written to the shared folder: the rejects are the quarantine output (with
+    their seq), and the objects feed the mapping from the written table.
+    """
+    raw = spread(read_table(spark, base, "evidence_raw").select("seq", "body"))
+    folder = run_dir(spark, "evidence-framed")
+    json_scan.objects_and_rejects(raw, "body", "seq").write.parquet(folder)
+    framed = spark.read.parquet(folder)
+    objs = framed.where(F.col("reason").isNull()).select("seq", "position", "document")
+    mapped = with_nested_triples(objs, mappings(spark, base)[NESTED_MODEL])
+    return rows_of(mapped, jsonld.entity_values(F.col("triples")), "seq", "position", first="key")
 
 
 def first_entities(entities: DataFrame) -> DataFrame:

@@ -142,3 +142,26 @@ def typed_drug_objects(df: DataFrame, key: str = "line_no", text: str = "text",
     parsed = exploded.select(key, F.col("position").cast("int").alias("position"),
                              F.parse_json("document").alias("v"))
     return parsed.select(key, "position", drug_record(F.col("v")).alias("r")).select(key, "position", "r.*")
+
+
+def objects_and_rejects(df: DataFrame, text: str, key: str, max_bytes: int = NESTED_MAX_BYTES) -> DataFrame:
+    """Frame each text once into both outputs of a load: one row per object of a
+    good text (``reason`` NULL, ``position``, ``document``) and one row per
+    rejected text (``reason``, its ``bytes`` and the text as ``body``).
+
+    Writing this frame once lets a job read the objects and the quarantine
+    rows from the same Python pass.
+    """
+    framed = frame(df, text)
+    big = F.exists("frame.objects", lambda o: F.octet_length(o) > max_bytes)
+    reason = (F.when(F.col("frame.error").isNotNull(), F.lit("malformed"))
+              .when(big, F.lit("too_large")))
+    null_item = F.struct(F.lit(None).cast("int").alias("position"), F.lit(None).cast("string").alias("document"))
+    items = F.when(reason.isNull(), F.transform(
+        "frame.objects", lambda o, i: F.struct(i.alias("position"), o.alias("document")))
+    ).otherwise(F.array(null_item))
+    staged = framed.select(key, reason.alias("reason"),
+                           F.when(reason.isNotNull(), F.octet_length(text).cast("bigint")).alias("bytes"),
+                           F.when(reason.isNotNull(), F.col(text)).alias("body"),
+                           items.alias("items"))
+    return staged.select(key, "reason", "bytes", "body", F.inline("items"))

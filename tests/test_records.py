@@ -93,3 +93,15 @@ def test_typed_lookup_strips_quotes(spark):
     ], "s string, p string, o string, o_kind string")
     got = {r.s: r.o for r in graph.typed_resource_lookup(t, "http://v/Drug", "http://v/name").collect()}
     assert got == {"http://d/1": "say hi", "http://d/2": ""}
+
+
+def test_objects_and_rejects_in_one_frame(spark):
+    # Made-up evidence bodies: good layouts, a truncated one and one over a small cap.
+    bodies = [(1, '{"a":1}\n{"a":2}'), (2, '[{"b":1},{"b":2}]'), (3, '{"a":'), (4, '{"big":"' + "x" * 50 + '"}'),
+              (5, '   ')]
+    df = spark.createDataFrame(bodies, "seq bigint, body string")
+    rows = json_scan.objects_and_rejects(df, "body", "seq", max_bytes=40).collect()
+    objects = sorted((r.seq, r.position, r.document) for r in rows if r.reason is None)
+    rejects = sorted((r.seq, r.reason, r.bytes) for r in rows if r.reason is not None)
+    assert objects == [(1, 0, '{"a":1}'), (1, 1, '{"a":2}'), (2, 0, '{"b":1}'), (2, 1, '{"b":2}')]
+    assert rejects == [(3, "malformed", 5), (4, "too_large", 60)]
