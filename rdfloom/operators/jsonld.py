@@ -196,21 +196,32 @@ def fragment(t: Column) -> Column:
                     F.when(is_type, json_string(t["o"])).otherwise(value_json(t)).alias("v"))
 
 
-def entity_json(subject: Column, fragments: Column) -> Column:
+def entity_json(subject: Column, fragments: Column, terms: dict[str, str] | None = None,
+                context: str | None = None) -> Column:
     """Stand-alone node object from fragments sorted by key (``array<struct<k, v>>``).
 
     Every member's values form an array.  One pass over the sorted array opens
-    a member where the key changes, so no per-key filtering is needed.
+    a member where the key changes, so no per-key filtering is needed.  With
+    ``terms`` (IRI to term) members are keyed by their terms, and ``context``
+    is written as the inline ``@context``.
     """
+    keys = {"@type": '"@type"'}
+    keys.update({iri: json.dumps(term, ensure_ascii=False) for iri, term in (terms or {}).items()})
+    key_map = F.create_map(*[F.lit(x) for kv in sorted(keys.items()) for x in kv])
+
+    def key(k: Column) -> Column:
+        return F.coalesce(F.try_element_at(key_map, k), json_string(k))
+
     parts = F.transform(fragments, lambda x, i: F.concat(
-        F.when(i == 0, F.concat(json_string(x["k"]), F.lit(":[")))
+        F.when(i == 0, F.concat(key(x["k"]), F.lit(":[")))
         .when(F.get(fragments, i - 1)["k"] != x["k"],
-              F.concat(F.lit("],"), json_string(x["k"]), F.lit(":[")))
+              F.concat(F.lit("],"), key(x["k"]), F.lit(":[")))
         .otherwise(F.lit(",")),
         x["v"]))
     body = F.when(F.size(fragments) > 0,
                   F.concat(F.lit(","), F.array_join(parts, ""), F.lit("]"))).otherwise(F.lit(""))
-    return F.concat(F.lit('{"@id":'), json_string(subject), body, F.lit("}"))
+    head = F.lit('{"@context":' + context + ',"@id":') if context is not None else F.lit('{"@id":')
+    return F.concat(head, json_string(subject), body, F.lit("}"))
 
 
 def entity_values(triples: Column) -> Column:
@@ -229,20 +240,26 @@ def embedded_json(root: Column, triples: Column, terms: dict[str, str] | None =
                   context: str | None = None) -> Column:
     """One node object for ``root`` with the nodes it links to embedded.
 
-    Each subject's own node is built once; then, in the order subjects first
-    appear, its ``{"@id": ...}`` references in the growing document are
-    replaced by the node itself.  A statement's subject always appears after
-    the link that reaches it, so nested links (a measurement's parameter) are
-    embedded too.  A node linked from several places is embedded at each.
+    Each subject's own node is built once from its sorted statement fragments;
+    then, in the order subjects first appear, its ``{"@id": ...}`` references in
+    the growing document are replaced by the node itself.  A statement's
+    subject always appears after the link that reaches it, so nested links (a
+    measurement's parameter) are embedded too.  A node linked from several
+    places is embedded at each.
     """
+    frags = F.transform(triples, lambda t: F.struct(t["s"].alias("s"), fragment(t).alias("f")))
+
+    def node(k: Column, ctx: str | None) -> Column:
+        own = F.array_sort(F.transform(F.filter(frags, lambda x: x["s"] == k), lambda x: x["f"]))
+        return entity_json(k, own, terms, ctx)
+
     others = F.filter(subjects_of(triples), lambda k: k != root)
-    start = node_json(root, F.filter(triples, lambda t: t["s"] == root), terms, context)
 
     def splice(doc: Column, k: Column) -> Column:
         ref = F.concat(F.lit('{"@id":'), json_string(k), F.lit("}"))
-        return F.replace(doc, ref, node_json(k, F.filter(triples, lambda t: t["s"] == k), terms))
+        return F.replace(doc, ref, node(k, None))
 
-    return F.aggregate(others, start, splice)
+    return F.aggregate(others, node(root, context), splice)
 
 
 # ------------------------------------------------------------------- reading

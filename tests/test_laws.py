@@ -126,3 +126,11 @@ def test_dangling_links_against_brute_force(spark, data_root):
     want = {t: n for t, n in refs.items() if t not in subjects}
     got = {r.target: r.refs for r in rdf.dangling_links(spark, base).collect()}
     assert got == want and len(want) > 0
+
+
+def test_embedded_documents_read_back_as_nested_statements(spark, small):
+    docs = rdf.nested_jsonld_documents(spark, small)
+    back = docs.select("seq", "position", F.inline(jsonld_triples(F.col("value"), max_depth=3)))
+    got = {tuple(r) for r in back.collect()}
+    want = {tuple(r) for r in rdf.map_nested_to_rdf(spark, small).collect()}
+    assert got == want
