@@ -160,6 +160,27 @@ def union_mapped_outputs(spark: SparkSession, base: str) -> DataFrame:
         .select(F.col("value").cast("string").alias("value"))
 
 
+def clean_topic_mapping(spark: SparkSession, base: str) -> DataFrame:
+    """Both mapping streams over the topic's messages that would not stop them.
+
+    Messages that do not decode, or name a model without rules, are left out
+    (``topic_message_rejects`` lists them); the rest are published to a topic
+    folder, mapped by the flat and the nested stream, and read back as one
+    output topic of JSON-LD values.
+    """
+    maps, ctx = mappings(spark, base), contexts(spark, base)
+    cols = [f.name for f in topics.TOPIC_SCHEMA.fields]
+    dec = env.decode(read_table(spark, base, "topic_messages"), strict=False, keep=cols)
+    clean = dec.where(F.col("decoded") & F.col("model_name").isin(maps.names())).select(*cols)
+    topic = run_dir(spark, "clean-topic")
+    topics.publish(clean, topic)
+    out = run_dir(spark, "clean-mapped-topic")
+    run(start_flat_mapping(spark, topic, maps, ctx, out + "/flat", run_dir(spark, "flat-ckpt")))
+    run(start_nested_mapping(spark, topic, maps, out + "/nested", run_dir(spark, "nested-ckpt")))
+    return spark.read.schema("key binary, value binary").parquet(out + "/flat", out + "/nested") \
+        .select(F.col("value").cast("string").alias("value"))
+
+
 # --------------------------------------------------------------- topic copies
 
 def start_topic_copy(spark: SparkSession, source: str, output: str, checkpoint: str,
