@@ -15,34 +15,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rdfloom.llm.components import components
-from rdfloom.llm.shingles import band_keys, set_digests, shingle_sets, signatures
+from rdfloom.llm.shingles import BINS, band_keys, set_digests, shingle_sets, signatures
 from rdfloom.llm.staging import small_side, staged
+from rdfloom.llm.words import mix
 
 #: Shingle width in words, and the least similarity of linked documents in hundredths.
 WORDS, PERCENT = 5, 80
 #: Bins per band: 25 bands of 5 miss one in 20,000 pairs of similarity 0.8, one in 2,000,000 of 0.85.
 ROWS_PER_BAND = 5
 
-_SIGNED = "struct<n_shingles:bigint,node:binary,bands:array<bigint>>"
+#: Bins that a candidate pair shares at least, as standard deviations below the expected number.
+SKETCH_SLACK = 5
+
+_SIGNED = "struct<n_shingles:bigint,node:binary,bands:array<bigint>,sketch:binary>"
 
 
 def _signer(width: int):
     def sign(texts: pa.Array) -> pa.Array:
-        sizes, nodes, keys = [], [], []
+        sizes, nodes, keys, sketches = [], [], [], []
         for _, hashes, bounds in shingle_sets(texts, width):
             sizes.append(np.diff(bounds))
             nodes += set_digests(hashes, bounds)
-            keys.append(band_keys(signatures(hashes, bounds), ROWS_PER_BAND).astype(np.int64))
+            values = signatures(hashes, bounds)
+            keys.append(band_keys(values, ROWS_PER_BAND).astype(np.int64))
+            sketches += [row.tobytes() for row in mix(values).astype(np.uint8)]
         keys = np.concatenate(keys) if keys else np.zeros((0, 1), np.int64)
         offsets = np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]
         return pa.StructArray.from_arrays(
             [pa.array(np.concatenate(sizes) if sizes else [], pa.int64()), pa.array(nodes, pa.binary()),
-             pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel()))],
-            names=["n_shingles", "node", "bands"])
+             pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel())), pa.array(sketches, pa.binary())],
+            names=["n_shingles", "node", "bands", "sketch"])
 
     return F.arrow_udf(sign, _SIGNED)
 
 
+def _likely(percent: int):
+    """Whether two sketches, one byte per bin, agree often enough for a similarity of ``percent``."""
+    share = percent / 100
+    least = BINS * share - SKETCH_SLACK * (BINS * share * (1 - share)) ** 0.5
+
+    def likely(a: pa.Array, b: pa.Array) -> pa.Array:
+        left, right = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, BINS) for x in (a, b))
+        return pa.array((left == right).sum(axis=1) >= least)
+
+    return F.arrow_udf(likely, "boolean")
+
+
 def _set_maker(width: int):
     def sets(texts: pa.Array) -> pa.Array:
         nodes, parts = [], [pa.array([], pa.list_(pa.int64()))]
@@ -68,13 +86,14 @@ def groups(documents: DataFrame, *, text: str = "text", key: str = "doc_id", wor
               .select("_key", _signer(words)("_text").alias("_s")).select("_key", "_s.*"))
     signed = staged(signed, "signatures")
     nodes = (signed.where("node is not null").groupBy("node")
-             .agg(F.first("n_shingles").alias("n"), F.first("bands").alias("bands")))
-    members = nodes.select("node", "n", F.explode("bands").alias("bucket"))
+             .agg(F.first("n_shingles").alias("n"), F.first("bands").alias("bands"),
+                  F.first("sketch").alias("sketch")))
+    members = nodes.select("node", "n", "sketch", F.explode("bands").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
     members = staged(members.join(crowded, "bucket"), "buckets")
     central = members.groupBy("node").agg(F.sum("_size").alias("central"))
     members = staged(members.join(central, "node")
-                     .select("bucket", "node", "n", "central", F.col("node").alias("comp")), "members")
+                     .select("bucket", "node", "n", "sketch", "central", F.col("node").alias("comp")), "members")
 
     # One text of every node that shares a bucket gives the node's full set.
     wanted = (signed.join(members.select("node").distinct(), "node")
@@ -92,15 +111,18 @@ def groups(documents: DataFrame, *, text: str = "text", key: str = "doc_id", wor
         members = staged(members.join(mixed, "bucket"), "open-buckets")
         if members.isEmpty():
             break
-        part = F.pmod(F.xxhash64("node", "bucket"), F.lit(centres_per_bucket))
-        centres = (members.groupBy("bucket", part.alias("_part"))
-                   .agg(F.max(F.struct("central", "node", "n", "comp")).alias("c"))
-                   .select("bucket", "c.node", "c.n", "c.comp"))
-        centres = staged(centres, "centres")
+        # A chosen node is compared in all of its buckets at once, so no pair comes up twice.
+        part = F.pmod(F.xxhash64("node"), F.lit(centres_per_bucket))
+        chosen = (members.groupBy("bucket", part.alias("_part")).agg(F.max(F.struct("central", "node")).alias("c"))
+                  .select("c.node").distinct())
+        centres = staged(members.join(chosen, "node"), "centres")
         near = (F.col("m.comp") != F.col("c.comp")) \
             & (100 * F.least("m.n", "c.n") >= percent * F.greatest("m.n", "c.n"))
-        pairs = (members.alias("m").join(centres.alias("c"), "bucket").where(near)
-                 .select(F.least("m.node", "c.node").alias("a"), F.greatest("m.node", "c.node").alias("b")).distinct())
+        ends = F.array_sort(F.array(F.struct("m.node", "m.sketch"), F.struct("c.node", "c.sketch")))
+        pairs = (members.alias("m").join(centres.alias("c"), "bucket").where(near).select(ends.alias("_ends")).distinct()
+                 .select(F.col("_ends")[0].alias("_x"), F.col("_ends")[1].alias("_y"))
+                 .where(_likely(percent)("_x.sketch", "_y.sketch"))
+                 .select(F.col("_x.node").alias("a"), F.col("_y.node").alias("b")))
         left, right = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"_{x}")) for x in "ab")
         common = F.size(F.array_intersect("_a", "_b"))
         linked = (pairs.join(left, "a").join(right, "b")
@@ -109,13 +131,13 @@ def groups(documents: DataFrame, *, text: str = "text", key: str = "doc_id", wor
         links = linked if links is None else links.union(linked)
         if not linked.isEmpty():
             labels = components(links)
-        members = members.join(centres.select("bucket", "node"), ["bucket", "node"], "left_anti")
+        members = members.join(centres.select("node").distinct(), "node", "left_anti")
         if labels is not None:
             members = (members.join(labels.withColumnRenamed("component", "_comp"), "node", "left")
                        .withColumn("comp", F.coalesce("_comp", "comp")).drop("_comp"))
         centres_per_bucket *= 4
 
-    rows = signed.drop("bands")
+    rows = signed.drop("bands", "sketch")
     if labels is None:
         rows = rows.withColumn("_comp", F.col("node"))
     else:
