@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rdfloom.llm import mixing, near_duplicates, packing, quality
+from rdfloom.llm import mixing, near_duplicates, packing, quality, repeated_passages
 from rdfloom.llm.staging import staged
 from rdfloom.sources.tables import read_table
 
@@ -27,6 +27,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     return near_duplicates.deduplicate(docs)
 
 
+def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages of 35 words or more that occur more than once; documents stay, with ``n_chars`` anew."""
+    rest = repeated_passages.remove(docs)
+    length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return rest.withColumn("n_chars", length.cast("long")).select(*docs.columns)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat whole documents so that the sources' words meet their target weights."""
     mixed = mixing.mix(docs).where("copies > 0")
@@ -42,6 +49,7 @@ def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 STAGES = [
     ("keep_good_documents", keep_good_documents),
     ("keep_one_of_near_duplicates", keep_one_of_near_duplicates),
+    ("remove_repeated_passages", remove_repeated_passages),
     ("mix_sources", mix_sources),
     ("pack_windows", pack_windows),
 ]

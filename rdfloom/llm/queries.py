@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rdfloom.llm import metric_tree, mixing, near_duplicates, packing, prefix_forest, quality
+from rdfloom.llm import (
+    license_scan, license_texts, main_text, metric_tree, mixing, near_duplicates, packing, prefix_forest, quality,
+    repeated_passages,
+)
 from rdfloom.sources.tables import read_table
 
 
@@ -48,3 +51,22 @@ def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
 def top_embedding_products(spark: SparkSession, base: str) -> DataFrame:
     """Find exactly the five highest quantised products of every fiftieth embedding."""
     return metric_tree.top_products(read_table(spark, base, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def document_licenses(spark: SparkSession, base: str) -> DataFrame:
+    """List the licence notices of every document, with coverage and word places."""
+    found = license_scan.licenses(F.col("text"), license_texts.NOTICES)
+    return read_table(spark, base, "documents").select("doc_id", found.alias("licenses"))
+
+
+def unrepeated_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Remove every passage of 35 words or more that occurs more than once; digests of what is left."""
+    rest = repeated_passages.remove(read_table(spark, base, "documents"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    texts = main_text.extract(read_table(spark, base, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
