@@ -1,16 +1,10 @@
-"""Framing raw JSON text into top-level objects, and number-preserving parsing.
-
-Spark's JSON reader keeps only the first of several back-to-back objects and
-re-formats numbers (``24.50`` comes back as ``24.5``).  These two small
-helpers run inside Arrow-batched pandas UDFs, one text at a time, on the
-executors that already hold the rows:
-
-* :func:`split_objects` cuts a text into the exact source text of each
-  top-level object, whatever the layout (one per line, pretty-printed, back
-  to back, or elements of a top-level array);
-* :func:`quote_numbers` rewrites a JSON document with every number turned
-  into a string of its exact text, so Spark can then parse it with
-  ``from_json`` and string leaves without losing a digit.
+"""Framing raw JSON text into top-level objects.
+
+Spark's JSON reader keeps only the first of several back-to-back objects.
+:func:`split_objects` cuts a text into the exact source text of each top-level
+object, whatever the layout (one per line, pretty-printed, back to back, or
+elements of a top-level array).  It runs inside an Arrow-batched pandas UDF, one
+text at a time, on the executors that already hold the rows.
 """
 
 from __future__ import annotations
@@ -41,6 +35,11 @@ def _skip_ws(text: str, i: int) -> int:
     return _WS.match(text, i).end()
 
 
+def _no_constant(name: str) -> None:
+    """``NaN`` and the infinities are no JSON."""
+    raise ValueError(name)
+
+
 def _object_at(decoder: json.JSONDecoder, text: str, i: int) -> int:
     """End index of the JSON object starting at ``i``; raises ValueError otherwise."""
     if text[i] != "{":
@@ -59,7 +58,7 @@ def split_objects(text: str | None) -> tuple[str | None, list[str]]:
     """
     if text is None:
         return None, []
-    decoder = json.JSONDecoder()
+    decoder = json.JSONDecoder(parse_constant=_no_constant)
     out: list[str] = []
     n = len(text)
     i = _skip_ws(text, 0)
@@ -95,20 +94,6 @@ def split_objects(text: str | None) -> tuple[str | None, list[str]]:
     return None, out
 
 
-def quote_numbers(text: str | None) -> str | None:
-    """Re-serialize a JSON document with each number as a string of its exact text.
-
-    Returns NULL for text that is not valid JSON.
-    """
-    if text is None:
-        return None
-    try:
-        doc = json.loads(text, parse_int=str, parse_float=str, parse_constant=str)
-    except ValueError:
-        return None
-    return json.dumps(doc, ensure_ascii=False, separators=(",", ":"))
-
-
 @F.pandas_udf(FRAME_TYPE)
 def frame_json(texts: pd.Series) -> pd.DataFrame:
     """Column form of :func:`split_objects`: ``struct<error, objects>``."""
@@ -118,9 +103,3 @@ def frame_json(texts: pd.Series) -> pd.DataFrame:
         errors.append(e)
         objects.append(objs)
     return pd.DataFrame({"error": errors, "objects": objects})
-
-
-@F.pandas_udf(T.StringType())
-def number_quoted_json(texts: pd.Series) -> pd.Series:
-    """Column form of :func:`quote_numbers`."""
-    return pd.Series([quote_numbers(t) for t in texts], dtype=object)

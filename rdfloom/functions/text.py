@@ -50,8 +50,8 @@ def double_text(c: Column) -> Column:
 
 def utc_timestamp_text(c: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss[.fff]`` of a timestamp, in UTC, whatever the session zone."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz"))
-    return wall.cast("string")
+    since_1970 = F.make_dt_interval(secs=F.unix_micros(c).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)"))
+    return (F.lit("1970-01-01").cast("timestamp_ntz") + since_1970).cast("string")
 
 
 def value_text(c: Column, dtype: T.DataType) -> Column:
@@ -95,3 +95,26 @@ def json_string(c: Column) -> Column:
 def utf8_text(c: Column) -> Column:
     """Decode a binary column as UTF-8, turning invalid bytes into U+FFFD."""
     return F.make_valid_utf8(c.cast("string"))
+
+
+# A JSON string, kept as it is, or a number outside strings.
+_STRING_OR_NUMBER = r'''"((?:[^"\\]++|\\.)*+)"|(-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)'''
+
+
+def number_quoted(document: Column) -> Column:
+    """JSON text with every number as a string of its exact text, so that parsing loses no digit."""
+    return F.regexp_replace(document, _STRING_OR_NUMBER, '"$1$2"')
+
+
+_END = "end of the only value"
+
+
+def only_json_value(text: Column) -> Column:
+    """The one JSON value that a text holds, as a variant; NULL if it holds anything else.
+
+    Spark's parser stops after the first value, so the text is read as the first of two array
+    elements; text after its value then breaks the array or adds to it.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == _END) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rdfloom.functions.text import double_text, value_text
+from rdfloom.functions.text import double_text, only_json_value, value_text
 
 ENVELOPE_TYPE = T.StructType([
     T.StructField("model_name", T.StringType()),
@@ -112,8 +112,7 @@ def decode(messages: DataFrame, value: str = "value", strict: bool = True,
     keep = keep if keep is not None else [c for c in ("topic_partition", "topic_offset")
                                           if c in messages.columns]
     text = F.col(value).cast("string")
-    # parse_json stops after the first value, so text after the object is checked here.
-    parse = F.when(F.is_valid_utf8(text) & text.rlike(r"\}[ \t\n\r]*$"), F.try_parse_json(text))
+    parse = F.when(F.is_valid_utf8(text), only_json_value(text))
     # Each body is parsed once, behind a generator: filters on decoded fields are
     # not pushed below it, so the optimizer cannot copy the parse into every predicate.
     parsed = messages.select(*keep, F.explode_outer(F.array(parse)).alias("_v"))

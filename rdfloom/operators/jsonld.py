@@ -17,15 +17,17 @@ down to a declared depth; deeper nesting is an error, never cut silently.
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rdfloom.functions.arrays import distinct_structs, grouped_by, let
 from rdfloom.functions.iri import RDF_TYPE
 from rdfloom.functions.text import json_string
 from rdfloom.operators.mapping import (
-    TRIPLE_TYPE, FieldGetter, Model, bare_field, filled_template, usable_rule, flat_subject,
+    TRIPLE_TYPE, FieldGetter, Mappings, Model, bare_field, filled_template, usable_rule, flat_subject,
 )
 
 _TRIPLES = T.ArrayType(TRIPLE_TYPE)
@@ -52,17 +54,14 @@ def context_terms(rules: DataFrame) -> DataFrame:
                     .otherwise(F.col("iri")).alias("term")))
 
 
-MAX_CONTEXT_TERMS = 100_000
-
-
-def collect_contexts(terms: DataFrame) -> dict[str, dict[str, str]]:
-    """``{model: {iri: term}}`` from :func:`context_terms` (bounded, read on the driver)."""
-    rows = terms.limit(MAX_CONTEXT_TERMS + 1).collect()
-    if len(rows) > MAX_CONTEXT_TERMS:
-        raise ValueError("too many context terms")
+def contexts_of(maps: Mappings) -> dict[str, dict[str, str]]:
+    """``{model: {iri: term}}``: the same terms as :func:`context_terms`, from loaded rules."""
     out: dict[str, dict[str, str]] = {}
-    for r in rows:
-        out.setdefault(r["model_name"], {})[r["iri"]] = r["term"]
+    for name in maps.names():
+        iris = {i for r in maps[name].rules for i in (r.class_iri, r.predicate_iri) if i and i != RDF_TYPE}
+        short = {i: i[max(i.rfind("#"), i.rfind("/")) + 1:] for i in iris}
+        used = Counter(short.values())
+        out[name] = {i: t if t and used[t] == 1 else i for i, t in short.items()}
     return out
 
 
@@ -88,39 +87,6 @@ def value_json(t: Column) -> Column:
             .otherwise(o))
 
 
-def _values_json(ts: Column, one) -> Column:
-    return F.when(F.size(ts) == 1, one(ts[0])).otherwise(
-        F.concat(F.lit("["), F.array_join(F.transform(ts, one), ","), F.lit("]")))
-
-
-def node_json(subject: Column, triples: Column, terms: dict[str, str] | None = None,
-              context: str | None = None) -> Column:
-    """One node object for ``subject`` from its statements (``array<triple>``).
-
-    Properties come in IRI order and values in array order, so sorting the
-    statements first makes equal statement sets give equal bytes.
-    """
-    term_map = (F.create_map(*[F.lit(x) for kv in sorted(terms.items()) for x in kv])
-                if terms else None)
-
-    def key_of(p: Column) -> Column:
-        return F.coalesce(F.try_element_at(term_map, p), p) if term_map is not None else p
-
-    types = F.filter(triples, lambda t: t["p"] == RDF_TYPE)
-    props = F.array_sort(F.array_distinct(F.transform(
-        F.filter(triples, lambda t: t["p"] != RDF_TYPE), lambda t: t["p"])))
-    prop_entries = F.transform(props, lambda p: F.concat(
-        json_string(key_of(p)), F.lit(":"),
-        _values_json(F.filter(triples, lambda t: t["p"] == p), value_json)))
-    head = [F.concat(F.lit('"@id":'), json_string(subject)),
-            F.when(F.size(types) > 0, F.concat(F.lit('"@type":'),
-                                               _values_json(types, lambda t: json_string(t["o"]))))]
-    if context is not None:
-        head.insert(0, F.lit('"@context":' + context))
-    entries = F.concat(F.array_compact(F.array(*head)), prop_entries)
-    return F.concat(F.lit("{"), F.array_join(entries, ","), F.lit("}"))
-
-
 def flat_document(model: Model, field: FieldGetter, terms: dict | None,
                   iri_terms: dict[str, str] | None = None, context: str | None = None) -> Column:
     """JSON-LD node object of one flat record, or NULL when it has no subject.
@@ -178,12 +144,6 @@ def subjects_of(triples: Column) -> Column:
     return F.array_distinct(F.transform(triples, lambda t: t["s"]))
 
 
-def split_by_subject(triples: Column) -> Column:
-    """``array<struct<key, triples>>``: the statements of each subject, row-local."""
-    return F.transform(subjects_of(triples), lambda k: F.struct(
-        k.alias("key"), F.array_sort(F.filter(triples, lambda t: t["s"] == k)).alias("triples")))
-
-
 def fragment(t: Column) -> Column:
     """``struct<k, v>`` of one statement: its member key and the JSON text of its value.
 
@@ -196,6 +156,15 @@ def fragment(t: Column) -> Column:
                     F.when(is_type, json_string(t["o"])).otherwise(value_json(t)).alias("v"))
 
 
+def subject_fragments(triples: Column) -> Column:
+    """``array<struct<s, k, v>>``: every statement's subject and :func:`fragment`."""
+    def one(t: Column) -> Column:
+        f = fragment(t)
+        return F.struct(t["s"].alias("s"), f["k"].alias("k"), f["v"].alias("v"))
+
+    return F.transform(triples, one)
+
+
 def entity_json(subject: Column, fragments: Column, terms: dict[str, str] | None = None,
                 context: str | None = None) -> Column:
     """Stand-alone node object from fragments sorted by key (``array<struct<k, v>>``).
@@ -229,11 +198,8 @@ def entity_values(triples: Column) -> Column:
 
     Members and values are sorted, so equal statement sets give equal bytes.
     """
-    frags = F.transform(triples, lambda t: F.struct(t["s"].alias("s"), fragment(t).alias("f")))
-    return F.transform(subjects_of(triples), lambda k: F.struct(
-        k.alias("key"),
-        entity_json(k, F.array_sort(F.transform(F.filter(frags, lambda x: x["s"] == k),
-                                                lambda x: x["f"]))).alias("value")))
+    return F.transform(grouped_by(subject_fragments(triples), "s"), lambda g: F.struct(
+        g["key"].alias("key"), entity_json(g["key"], g["items"]).alias("value")))
 
 
 def embedded_json(root: Column, triples: Column, terms: dict[str, str] | None = None,
@@ -247,19 +213,22 @@ def embedded_json(root: Column, triples: Column, terms: dict[str, str] | None =
     measurement's parameter) are embedded too.  A node linked from several
     places is embedded at each.
     """
-    frags = F.transform(triples, lambda t: F.struct(t["s"].alias("s"), fragment(t).alias("f")))
+    def embed(record: Column) -> Column:
+        nodes, order = record["nodes"], record["order"]
 
-    def node(k: Column, ctx: str | None) -> Column:
-        own = F.array_sort(F.transform(F.filter(frags, lambda x: x["s"] == k), lambda x: x["f"]))
-        return entity_json(k, own, terms, ctx)
+        def node(k: Column, ctx: str | None) -> Column:
+            own = F.try_element_at(F.filter(nodes, lambda g: g["key"] == k), F.lit(1))
+            return let(F.coalesce(own["items"], F.array().cast("array<struct<s:string,k:string,v:string>>")),
+                       lambda items: entity_json(k, items, terms, ctx))
 
-    others = F.filter(subjects_of(triples), lambda k: k != root)
+        def splice(doc: Column, k: Column) -> Column:
+            ref = F.concat(F.lit('{"@id":'), json_string(k), F.lit("}"))
+            return F.replace(doc, ref, node(k, None))
 
-    def splice(doc: Column, k: Column) -> Column:
-        ref = F.concat(F.lit('{"@id":'), json_string(k), F.lit("}"))
-        return F.replace(doc, ref, node(k, None))
+        return F.aggregate(F.filter(order, lambda k: k != root), node(root, context), splice)
 
-    return F.aggregate(others, node(root, context), splice)
+    return let(F.struct(grouped_by(subject_fragments(triples), "s").alias("nodes"),
+                        subjects_of(triples).alias("order")), embed)
 
 
 # ------------------------------------------------------------------- reading
@@ -302,15 +271,20 @@ def read_node(v: Column, ctx: Column, max_depth: int = 2, level: int = 1) -> Col
         value = _member(x, "@value")
         node_keys = F.filter(F.map_keys(F.try_variant_get(x, "$", "map<string,variant>")),
                              lambda k: ~k.startswith("@"))
-        embedded = is_obj & (F.size(node_keys) > 0)
+        embedded = is_obj & value.isNull() & (F.size(node_keys) > 0)
         link = F.array(_triple(s, p, oid, _object_kind(oid)))
-        leaf = (F.when(is_obj & oid.isNotNull(), link)
-                .when(is_obj & value.isNotNull(), F.array(_triple(
+        kinds = F.when(_member(x, "@type", "variant").isNotNull(), F.transform(
+            _as_list(_member(x, "@type", "variant")),
+            lambda t: _triple(oid, F.lit(RDF_TYPE), expand(F.try_variant_get(t, "$", "string")), F.lit("iri"))))
+        unknown = F.raise_error(F.lit("JSON-LD value without @id or @value")).cast(_TRIPLES)
+        leaf = (F.when(is_obj & value.isNotNull(), F.array(_triple(
                     s, p, value, F.lit("literal"), expand(_member(x, "@type")), _member(x, "@language"))))
-                .when(~is_obj, F.array(_triple(s, p, F.try_variant_get(x, "$", "string"),
-                                               F.lit("literal")))))
+                .when(is_obj & oid.isNotNull(), F.concat(link, F.coalesce(kinds, F.array().cast(_TRIPLES))))
+                .when(is_obj, unknown)
+                .otherwise(F.array(_triple(s, p, F.try_variant_get(x, "$", "string"), F.lit("literal")))))
         if level < max_depth:
-            inner = F.concat(link, read_node(x, ctx, max_depth, level + 1))
+            inner = F.when(oid.isNull(), unknown).otherwise(
+                F.concat(link, read_node(x, ctx, max_depth, level + 1)))
             return F.when(embedded, inner).otherwise(leaf)
         return F.when(embedded, F.raise_error(F.lit(
             f"JSON-LD nesting deeper than {max_depth} levels")).cast(_TRIPLES)).otherwise(leaf)
@@ -325,4 +299,4 @@ def jsonld_triples(text: Column, max_depth: int = 2) -> Column:
     v = F.parse_json(text)
     ctx = F.coalesce(F.try_variant_get(v, '$["@context"]', "map<string,string>"),
                      F.create_map().cast("map<string,string>"))
-    return F.array_distinct(read_node(v, ctx, max_depth))
+    return distinct_structs(read_node(v, ctx, max_depth))

@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rdfloom.functions.arrays import distinct_structs, let
 from rdfloom.functions.iri import RDF_TYPE, resolve_template, template_fields
 from rdfloom.functions.text import missing_to_null, value_text
 
@@ -46,9 +47,6 @@ TRIPLE_TYPE = T.StructType([
 ])
 TRIPLE_COLUMNS = [f.name for f in TRIPLE_TYPE.fields]
 
-# The rules table is collected to the driver to build expressions; it must stay small.
-MAX_RULES = 10_000
-
 _RULE_COLUMNS = ["rule_id", "model_name", "model_file", "source_type", "base_iri", "node",
                  "subject_template", "class_iri", "predicate_iri", "object_field",
                  "object_template", "object_kind", "datatype", "lang"]
@@ -146,11 +144,9 @@ class Mappings:
         return [n for n in self.names() if self.models[n].nested]
 
     @classmethod
-    def from_table(cls, rules: DataFrame, max_rules: int = MAX_RULES) -> "Mappings":
-        """Read a rules table (at most ``max_rules`` rows) into models."""
-        rows = rules.select(*_RULE_COLUMNS).limit(max_rules + 1).collect()
-        if len(rows) > max_rules:
-            raise ValueError(f"rules table holds more than {max_rules} rules")
+    def from_table(cls, rules: DataFrame) -> "Mappings":
+        """Read a rules table, which is configuration and not data, into models."""
+        rows = rules.select(*_RULE_COLUMNS).collect()
         by_model: dict[str, list[Rule]] = {}
         for row in sorted(rows, key=lambda r: r["rule_id"]):
             by_model.setdefault(row["model_name"], []).append(Rule(**row.asDict()))
@@ -239,7 +235,7 @@ def flat_subject(model: Model, field: FieldGetter, record_key: Column | None = N
 def _flat_blank(model: Model, field: FieldGetter, record_key: Column | None) -> Column:
     content = record_key if record_key is not None else F.to_json(
         F.array(*[F.coalesce(field(n), F.lit("")) for n in model.fields()] or [F.lit("")]))
-    return F.concat(F.lit("_:b"), F.substring(F.sha2(F.concat(F.lit(model.name + "\n"), content), 256), 1, 32))
+    return F.concat(F.lit("_:b"), F.sha2(F.concat(F.lit(model.name + "\n"), content), 256))
 
 
 def with_flat_terms(df: DataFrame, model: Model, field: FieldGetter,
@@ -353,7 +349,7 @@ def _node_specs(model: Model) -> dict[str, _NodeSpec]:
 def document_schema(model: Model) -> T.StructType:
     """Schema that ``from_json`` needs to reach every field the nested rules read.
 
-    Leaves are strings: the document is parsed after :func:`quote_numbers`, so
+    Leaves are strings: the document is parsed after :func:`~rdfloom.functions.text.number_quoted`, so
     numbers arrive as their exact text.
     """
     specs = _node_specs(model)
@@ -397,7 +393,7 @@ def nested_triples(model: Model, doc: Column, doc_hash: Column) -> Column:
     """
     specs = _node_specs(model)
 
-    def compile_node(path: str, obj: Column, idx: Column) -> tuple[Column, Column]:
+    def compile_node(path: str, obj: Column, idx: Column, doc_hash: Column) -> tuple[Column, Column]:
         spec = specs[path]
 
         def field(name: str) -> Column:
@@ -440,18 +436,18 @@ def nested_triples(model: Model, doc: Column, doc_hash: Column) -> Column:
                     elems = F.coalesce(obj.getField(name),
                                        F.array().cast(T.ArrayType(document_schema_for(model, child))))
 
-                    arrays.append(F.flatten(F.transform(elems, _element_fn(compile_node, s, child, pred, idx))))
+                    arrays.append(F.flatten(F.transform(elems, _element_fn(compile_node, s, child, pred, idx, doc_hash))))
                 else:
                     x = obj.getField(name)
-                    cs, ct = compile_node(child, x, idx)
+                    cs, ct = compile_node(child, x, idx, doc_hash)
                     link = _compact([_guarded(s.isNotNull() & cs.isNotNull(),
                                               _triple(s, pred, cs, _term_kind(cs)))])
                     arrays.append(F.when(x.isNotNull(), F.concat(link, ct)))
         arrays = [F.coalesce(a, F.array().cast(T.ArrayType(TRIPLE_TYPE))) for a in arrays]
         return s, _concat_arrays([_compact(items)] + arrays)
 
-    _, triples = compile_node("$", doc, F.lit(""))
-    return F.array_distinct(triples)
+    return let(F.struct(doc.alias("doc"), doc_hash.alias("hash")), lambda record: distinct_structs(
+        compile_node("$", record["doc"], F.lit(""), record["hash"])[1]))
 
 
 def blank_label(doc_hash: Column, path: str, idx: Column) -> Column:
@@ -464,11 +460,11 @@ def blank_label(doc_hash: Column, path: str, idx: Column) -> Column:
     return F.concat(F.lit("_:b"), doc_hash, F.lit("_" + _node_tag(path)), idx)
 
 
-def _element_fn(compile_node, s: Column, child: str, pred: str, idx: Column):
+def _element_fn(compile_node, s: Column, child: str, pred: str, idx: Column, doc_hash: Column):
     """Lambda for ``transform`` over a node array: link plus the element's statements."""
 
     def per_element(x: Column, i: Column) -> Column:
-        cs, ct = compile_node(child, x, F.concat(idx, F.lit("_"), i.cast("string")))
+        cs, ct = compile_node(child, x, F.concat(idx, F.lit("_"), i.cast("string")), doc_hash)
         link = _compact([_guarded(s.isNotNull() & cs.isNotNull(), _triple(s, pred, cs, _term_kind(cs)))])
         return F.when(x.isNotNull(), F.concat(link, ct)).otherwise(F.array().cast(T.ArrayType(TRIPLE_TYPE)))
 
@@ -486,8 +482,8 @@ def document_schema_for(model: Model, path: str) -> T.StructType:
 
 
 def document_hash(text: Column) -> Column:
-    """32 hex digits of SHA-256 over a document's exact text."""
-    return F.substring(F.sha2(text, 256), 1, 32)
+    """SHA-256 of a document's exact text, in hex digits."""
+    return F.sha2(text, 256)
 
 
 def parse_document(model: Model, quoted_text: Column) -> Column:

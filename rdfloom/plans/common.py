@@ -7,10 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rdfloom.functions.jsonframe import number_quoted_json
+from rdfloom.functions.text import number_quoted
+from rdfloom.context import run_dir
+from rdfloom.operators import envelope as env
 from rdfloom.operators import jsonld
 from rdfloom.operators.mapping import (
-    Mappings, Model, document_hash, flat_subject, flat_triples, map_fields, nested_triples,
+    Mappings, Model, document_hash, flat_subject, flat_triples, nested_triples,
     non_null, parse_document, triples_table, typed_fields, with_flat_terms,
 )
 from rdfloom.sources import json_scan
@@ -23,30 +25,14 @@ def rules_table(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "mapping_rule")
 
 
-# Rules are configuration: read once per session and folder, like a job's settings.
-# A changed rules table takes effect in a new session.
-_RULES: dict[tuple[int, str], Mappings] = {}
-_CONTEXTS: dict[tuple[int, str], dict[str, dict[str, str]]] = {}
-
-
-def _key(spark: SparkSession, base: str) -> tuple[int, str]:
-    return id(spark._jsparkSession), base.rstrip("/")
-
-
 def mappings(spark: SparkSession, base: str) -> Mappings:
-    """The models of the rules table (read once per session, bounded)."""
-    key = _key(spark, base)
-    if key not in _RULES:
-        _RULES[key] = Mappings.from_table(rules_table(spark, base))
-    return _RULES[key]
+    """The models of the rules table as it is now."""
+    return Mappings.from_table(rules_table(spark, base))
 
 
 def contexts(spark: SparkSession, base: str) -> dict[str, dict[str, str]]:
-    """``{model: {iri: term}}`` for the inline JSON-LD contexts (read once per session)."""
-    key = _key(spark, base)
-    if key not in _CONTEXTS:
-        _CONTEXTS[key] = jsonld.collect_contexts(jsonld.context_terms(rules_table(spark, base)))
-    return _CONTEXTS[key]
+    """``{model: {iri: term}}`` for the inline JSON-LD contexts."""
+    return jsonld.contexts_of(mappings(spark, base))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -107,15 +93,9 @@ def evidence_objects(spark: SparkSession, base: str) -> DataFrame:
 
 
 def with_nested_triples(df: DataFrame, model: Model, document: str = "document") -> DataFrame:
-    """Add ``triples``: the distinct statements of each nested document.
-
-    The number-preserving text is its own column first, because a Python
-    function's result may not be used inside the mapping's array lambdas.
-    """
-    quoted = df.withColumn("_quoted", number_quoted_json(F.col(document)))
-    parsed = parse_document(model, F.col("_quoted"))
-    return quoted.withColumn(
-        "triples", nested_triples(model, parsed, document_hash(F.col(document)))).drop("_quoted")
+    """Add ``triples``: the distinct statements of each nested document."""
+    parsed = parse_document(model, number_quoted(F.col(document)))
+    return df.withColumn("triples", nested_triples(model, parsed, document_hash(F.col(document))))
 
 
 def nested_statements(spark: SparkSession, base: str, maps: Mappings | None = None) -> DataFrame:
@@ -125,5 +105,53 @@ def nested_statements(spark: SparkSession, base: str, maps: Mappings | None = No
     return triples_table(objs, "triples", "seq", "position")
 
 
-def row_map_fields(row: str = "row"):
-    return map_fields(F.col(row))
+def kept_and_quarantined(judged: DataFrame, name: str) -> DataFrame:
+    """Rows without a ``reason``; the others are written to a quarantine folder, unchanged.
+
+    The judged rows are written once, so both parts come from one pass over the source.
+    """
+    spark = judged.sparkSession
+    folder = run_dir(spark, name)
+    judged.write.parquet(f"{folder}/judged")
+    rows = spark.read.schema(judged.schema).parquet(f"{folder}/judged")
+    rows.where(F.col("reason").isNotNull()).write.parquet(f"{folder}/quarantine")
+    return rows.where(F.col("reason").isNull())
+
+
+def judged_messages(messages: DataFrame, maps: Mappings | None = None) -> DataFrame:
+    """Decoded messages with their ``value`` and the ``reason`` against them, if any:
+    ``undecodable``, or ``unknown_model`` where ``maps`` are given."""
+    decoded = env.decode(messages, strict=False, keep=["topic_partition", "topic_offset", "value"])
+    reason = F.when(~F.col("decoded"), F.lit("undecodable"))
+    if maps is not None:
+        reason = reason.when(~F.col("model_name").isin(maps.names()), F.lit("unknown_model"))
+    return decoded.withColumn("reason", reason).drop("decoded")
+
+
+def accepted_messages(spark: SparkSession, base: str, maps: Mappings | None = None,
+                      strict: bool = False) -> DataFrame:
+    """Envelopes of the topic's usable messages; the rest is quarantined or, with ``strict``, an error."""
+    messages = read_table(spark, base, "topic_messages")
+    if strict:
+        return env.decode(messages, strict=True)
+    return kept_and_quarantined(judged_messages(messages, maps), "messages").drop("value", "reason")
+
+
+def accepted_evidence(spark: SparkSession, base: str, max_bytes: int | None, strict: bool = False) -> DataFrame:
+    """``(seq, position, document)`` of every object of the usable evidence records; the other
+    records are quarantined or, with ``strict``, an error."""
+    raw = read_table(spark, base, "evidence_raw").select("seq", "body")
+    if strict:
+        return json_scan.json_objects(raw, "body", ["seq"], max_bytes=max_bytes, strict=True)
+    judged = json_scan.objects_and_rejects(raw, "body", "seq", max_bytes)
+    return kept_and_quarantined(judged, "evidence").select("seq", "position", "document")
+
+
+def accepted_drug_records(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+    """Typed records of the usable lines of the DRUG dump; the other lines are quarantined or,
+    with ``strict``, an error."""
+    lines = read_table(spark, base, "drug_json")
+    if strict:
+        return json_scan.typed_drug_objects(lines, strict=True)
+    checked = kept_and_quarantined(json_scan.typed_line_reasons(lines), "drug-json")
+    return json_scan.typed_drug_objects(lines, strict=False, checked=checked)

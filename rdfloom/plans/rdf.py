@@ -20,11 +20,12 @@ from rdfloom.operators.mapping import (
     TRIPLE_COLUMNS, blank_label, document_hash, map_fields, rows_of, triples_table, typed_fields,
 )
 from rdfloom.plans.common import (
-    NESTED_MODEL, contexts, document_records, evidence_objects, flat_statements, mappings,
+    NESTED_MODEL, accepted_messages, contexts, document_records, evidence_objects, flat_statements, mappings,
     nested_statements, rules_table, spread, with_nested_triples,
 )
 from rdfloom.sources import json_scan
 from rdfloom.sources.tables import FLAT_TABLE_MODELS, read_table
+from rdfloom.streaming.mapping import routed_triples, stage_flat_fields
 
 BASE_IRI = "http://example.org/pk/"
 
@@ -96,12 +97,11 @@ def nested_iteration(spark: SparkSession, base: str) -> DataFrame:
                      F.col("m.unit").alias("unit"), F.col("m.timePoints").alias("time_points"))
 
 
-def route_by_mapping(spark: SparkSession, base: str) -> DataFrame:
-    """Statements of every topic message, mapped by the model its envelope names."""
-    from rdfloom.streaming.mapping import routed_triples, stage_flat_fields, with_quoted_documents
+def route_by_mapping(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+    """Statements of every topic message, mapped by the model its envelope names; messages that
+    are undecodable or name no model are quarantined or, with ``strict``, an error."""
     maps = mappings(spark, base)
-    dec = with_quoted_documents(env.decode(read_table(spark, base, "topic_messages"), strict=True), maps)
-    staged = stage_flat_fields(dec, maps, maps.flat_names())
+    staged = stage_flat_fields(accepted_messages(spark, base, maps, strict), maps, maps.flat_names())
     return triples_table(staged[0], routed_triples(maps, staged[0], staged=staged),
                          "topic_partition", "topic_offset")
 

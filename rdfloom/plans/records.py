@@ -14,7 +14,10 @@ from rdfloom.context import run_dir
 from rdfloom.operators import envelope as env
 from rdfloom.operators.guard import size_offenders
 from rdfloom.operators.transform import numeric_value
-from rdfloom.plans.common import NESTED_MODEL, mappings, spread
+from rdfloom.functions.text import only_json_value
+from rdfloom.plans.common import (
+    NESTED_MODEL, accepted_drug_records, accepted_evidence, accepted_messages, judged_messages, mappings, spread,
+)
 from rdfloom.sources import json_scan
 from rdfloom.sources.tables import FLAT_TABLE_MODELS, read_table
 
@@ -63,9 +66,9 @@ def message_payload(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "topic_messages").select(F.col("value").alias("message"))
 
 
-def envelope_decode(spark: SparkSession, base: str) -> DataFrame:
-    """Envelopes of every topic message; an undecodable body ends the job."""
-    return env.decode(read_table(spark, base, "topic_messages"), strict=True)
+def envelope_decode(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+    """Envelopes of every topic message; undecodable ones are quarantined or, with ``strict``, an error."""
+    return accepted_messages(spark, base, strict=strict)
 
 
 def maps_to_table(spark: SparkSession, base: str) -> DataFrame:
@@ -90,13 +93,8 @@ def record_size_guard(spark: SparkSession, base: str, max_bytes: int = 100_000)
 def topic_message_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Messages that would stop the mapping streams, with the reason; also written
     to a quarantine folder."""
-    maps = mappings(spark, base)
-    msgs = read_table(spark, base, "topic_messages")
-    dec = env.decode(msgs, strict=False, keep=["topic_partition", "topic_offset", "value"])
-    reason = (F.when(~F.col("decoded"), F.lit("undecodable"))
-              .when(~F.col("model_name").isin(maps.names()), F.lit("unknown_model")))
-    rejects = dec.select("topic_partition", "topic_offset", "value", reason.alias("reason")) \
-        .where(F.col("reason").isNotNull())
+    judged = judged_messages(read_table(spark, base, "topic_messages"), mappings(spark, base))
+    rejects = judged.where(F.col("reason").isNotNull()).select("topic_partition", "topic_offset", "value", "reason")
     folder = run_dir(spark, "topic-message-quarantine")
     rejects.write.parquet(folder)
     return spark.read.parquet(folder).select("topic_partition", "topic_offset", "reason")
@@ -116,15 +114,16 @@ def mapping_transform(spark: SparkSession, base: str) -> DataFrame:
     return pk.select("id", "value", numeric_value(F.col("value")).alias("value_num"))
 
 
-def json_objects_scan(spark: SparkSession, base: str) -> DataFrame:
-    """Every top-level JSON object of the evidence bodies; a malformed body ends the job."""
-    raw = read_table(spark, base, "evidence_raw").select("seq", "body")
-    return json_scan.json_objects(raw, "body", ["seq"], strict=True)
+def json_objects_scan(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+    """Every top-level JSON object of the evidence bodies; malformed bodies are quarantined
+    as a whole or, with ``strict``, an error."""
+    return accepted_evidence(spark, base, max_bytes=None, strict=strict)
 
 
-def json_typed_scan(spark: SparkSession, base: str) -> DataFrame:
-    """The DRUG JSON dump as typed rows; the first invalid object ends the job."""
-    typed = json_scan.typed_drug_objects(read_table(spark, base, "drug_json"), strict=True)
+def json_typed_scan(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+    """The DRUG JSON dump as typed rows; lines with an invalid object are quarantined as a
+    whole or, with ``strict``, an error."""
+    typed = accepted_drug_records(spark, base, strict)
     return typed.select(*[f.name for f in json_scan.DRUG_SCHEMA.fields])
 
 
@@ -151,6 +150,7 @@ def evidence_body_rejects(spark: SparkSession, base: str) -> DataFrame:
 def jsonld_array_split(spark: SparkSession, base: str) -> DataFrame:
     """Elements of evidence bodies that are one JSON array of objects, one row each."""
     raw = read_table(spark, base, "evidence_raw").select("seq", "body")
-    arrays = raw.where(F.col("body").rlike(r"^[ \t\n\r]*\[") & F.col("body").rlike(r"\][ \t\n\r]*$"))
+    arrays = raw.where(F.col("body").rlike(r"^[ \t\n\r]*\[")
+                       & F.schema_of_variant(only_json_value(F.col("body"))).startswith("ARRAY"))
     objs = json_scan.json_objects(arrays, "body", ["seq"], strict=False)
     return objs.select("seq", "position", F.col("document").alias("value"))

@@ -122,13 +122,13 @@ def drug_record(v: Column) -> Column:
 
 
 def typed_drug_objects(df: DataFrame, key: str = "line_no", text: str = "text",
-                       strict: bool = True) -> DataFrame:
+                       strict: bool = True, checked: DataFrame | None = None) -> DataFrame:
     """One typed DRUG row per object: ``key``, ``position``, ``reason`` and the record fields.
 
     With ``strict`` the first invalid line ends the job; otherwise invalid lines
-    are left out (list them with :func:`typed_line_reasons`).
+    are left out.  ``checked`` is :func:`typed_line_reasons` of ``df`` where it is at hand.
     """
-    checked = typed_line_reasons(df, text)
+    checked = typed_line_reasons(df, text) if checked is None else checked
     reason = F.col("reason")
     if strict:
         objects = F.coalesce(
@@ -144,7 +144,7 @@ def typed_drug_objects(df: DataFrame, key: str = "line_no", text: str = "text",
     return parsed.select(key, "position", drug_record(F.col("v")).alias("r")).select(key, "position", "r.*")
 
 
-def objects_and_rejects(df: DataFrame, text: str, key: str, max_bytes: int = NESTED_MAX_BYTES) -> DataFrame:
+def objects_and_rejects(df: DataFrame, text: str, key: str, max_bytes: int | None = NESTED_MAX_BYTES) -> DataFrame:
     """Frame each text once into both outputs of a load: one row per object of a
     good text (``reason`` NULL, ``position``, ``document``) and one row per
     rejected text (``reason``, its ``bytes`` and the text as ``body``).
@@ -153,7 +153,7 @@ def objects_and_rejects(df: DataFrame, text: str, key: str, max_bytes: int = NES
     rows from the same Python pass.
     """
     framed = frame(df, text)
-    big = F.exists("frame.objects", lambda o: F.octet_length(o) > max_bytes)
+    big = F.exists("frame.objects", lambda o: F.octet_length(o) > max_bytes) if max_bytes else F.lit(False)
     reason = (F.when(F.col("frame.error").isNotNull(), F.lit("malformed"))
               .when(big, F.lit("too_large")))
     null_item = F.struct(F.lit(None).cast("int").alias("position"), F.lit(None).cast("string").alias("document"))

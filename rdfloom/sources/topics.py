@@ -5,7 +5,7 @@ A topic folder holds messages with the schema of a Kafka record::
     key binary, value binary, topic_partition int, topic_offset bigint, ts timestamp
 
 Every file holds at most ``records_per_file`` messages, so a stream that takes
-one file per micro-batch takes at most that many messages per batch.  A
+``FILES_PER_BATCH`` files per micro-batch has a cap on its messages and still uses several tasks.  A
 stream reads files in arrival order and keeps the files it has read in its
 checkpoint; a file that disappears before it is read is skipped.  The Kafka
 forms take the same options and the same ``(key, value)`` shape.
@@ -28,6 +28,8 @@ TOPIC_SCHEMA = T.StructType([
 ])
 
 MAX_MESSAGES_PER_BATCH = 10_000
+#: Files that a capped stream takes per micro-batch, each read by a task of its own.
+FILES_PER_BATCH = 8
 
 
 def as_messages(df: DataFrame, value: Column | str = "value") -> DataFrame:
@@ -47,7 +49,7 @@ def as_messages(df: DataFrame, value: Column | str = "value") -> DataFrame:
 
 
 def publish(messages: DataFrame, folder: str,
-            records_per_file: int = MAX_MESSAGES_PER_BATCH) -> None:
+            records_per_file: int = MAX_MESSAGES_PER_BATCH // FILES_PER_BATCH) -> None:
     """Append messages (``TOPIC_SCHEMA`` columns) to a topic folder."""
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in messages.columns
             else F.lit(None).cast(f.dataType).alias(f.name) for f in TOPIC_SCHEMA.fields]
@@ -66,17 +68,18 @@ def read_topic(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(TOPIC_SCHEMA).parquet(folder)
 
 
-def stream_topic(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream a topic folder from its earliest file, ``files_per_batch`` files per micro-batch.
+def stream_topic(spark: SparkSession, folder: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+    """Stream a topic folder from its earliest file, ``files_per_batch`` files per micro-batch
+    (``None``: all there are).
 
     Missing files are skipped rather than failing the query, as a Kafka reader
     with ``failOnDataLoss=false`` skips lost offsets.
     """
-    return (spark.readStream.schema(TOPIC_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("ignoreMissingFiles", "true")
-            .option("latestFirst", "false")
-            .parquet(folder))
+    reader = (spark.readStream.schema(TOPIC_SCHEMA)
+              .option("ignoreMissingFiles", "true").option("latestFirst", "false"))
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def stream_kafka(spark: SparkSession, servers: str, topic: str,

@@ -9,7 +9,7 @@ earliest file, and return what the query wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,7 @@ from rdfloom.context import run_dir
 from rdfloom.operators import envelope as env
 from rdfloom.operators import jsonld
 from rdfloom.operators.mapping import Mappings, rows_of
-from rdfloom.plans.common import NESTED_MODEL, contexts, mappings, with_nested_triples
+from rdfloom.plans.common import NESTED_MODEL, contexts, judged_messages, mappings, with_nested_triples
 from rdfloom.sources import json_scan, topics
 from rdfloom.sources.tables import read_table
 from rdfloom.streaming.mapping import flat_documents, nested_entities
@@ -59,41 +59,44 @@ def read_values(spark: SparkSession, folder: str) -> DataFrame:
         .select(F.col("value").cast("string").alias("value"))
 
 
-def _routable(model: Column, maps: Mappings, keep: Column) -> Column:
-    """``keep`` for known models; an unknown model name ends the query."""
-    return F.when(model.isin(maps.names()), keep).otherwise(
-        F.raise_error(F.concat(F.lit("no mapping rules for model "), model)).cast("boolean"))
+def _usable(messages: DataFrame, maps: Mappings, strict: bool) -> DataFrame:
+    """Envelopes of known models; with ``strict`` any other message ends the query."""
+    decoded = env.decode(messages, strict=strict)
+    known = F.col("model_name").isin(maps.names())
+    if strict:
+        unknown = F.raise_error(F.concat(F.lit("no mapping rules for model "), F.col("model_name")))
+        return decoded.where(F.when(known, F.lit(True)).otherwise(unknown.cast("boolean")))
+    return decoded.where(F.col("decoded") & known)
 
 
 # ------------------------------------------------------------ mapping streams
 
 def flat_stream(spark: SparkSession, topic: str, maps: Mappings,
-                ctx: dict[str, dict[str, str]], files_per_batch: int = 1) -> DataFrame:
+                ctx: dict[str, dict[str, str]], strict: bool = False) -> DataFrame:
     """Streaming ``value`` column: one JSON-LD document per flat envelope."""
-    dec = env.decode(topics.stream_topic(spark, topic, files_per_batch), strict=True)
-    model = F.col("model_name")
-    flat = dec.where(_routable(model, maps, F.coalesce(F.col("source_type"), F.lit("")) != env.NESTED_SOURCE))
+    usable = _usable(topics.stream_topic(spark, topic), maps, strict)
+    flat = usable.where(F.coalesce(F.col("source_type"), F.lit("")) != env.NESTED_SOURCE)
     return flat_documents(maps, ctx, flat)
 
 
 def start_flat_mapping(spark: SparkSession, topic: str, maps: Mappings,
                        ctx: dict[str, dict[str, str]], output: str, checkpoint: str,
-                       trigger: str | None = None, name: str = "flat_mapping") -> StreamingQuery:
+                       trigger: str | None = None, name: str = "flat_mapping",
+                       strict: bool = False) -> StreamingQuery:
     """Start the flat mapping stream: ``topic`` to JSON-LD values in ``output``.
 
     ``trigger`` is a processing-time interval (``"1 second"``) or ``None`` to
-    process everything available once.
+    process everything available once.  With ``strict`` an unusable message ends
+    the query; otherwise it is left to :func:`start_quarantine`.
     """
-    docs = flat_stream(spark, topic, maps, ctx)
+    docs = flat_stream(spark, topic, maps, ctx, strict)
     return _writer(_values(docs), name, checkpoint, trigger).format("parquet").start(output)
 
 
-def nested_stream(spark: SparkSession, topic: str, maps: Mappings,
-                  files_per_batch: int = 1) -> DataFrame:
+def nested_stream(spark: SparkSession, topic: str, maps: Mappings, strict: bool = False) -> DataFrame:
     """Streaming ``(key, value)`` entities, each subject kept only the first time."""
-    dec = env.decode(topics.stream_topic(spark, topic, files_per_batch), strict=True)
-    model = F.col("model_name")
-    nested = dec.where(_routable(model, maps, F.col("source_type") == env.NESTED_SOURCE))
+    usable = _usable(topics.stream_topic(spark, topic), maps, strict)
+    nested = usable.where(F.col("source_type") == env.NESTED_SOURCE)
     return dedup_entities(nested_entities(maps, nested))
 
 
@@ -104,13 +107,38 @@ def dedup_entities(entities: DataFrame) -> DataFrame:
 
 def start_nested_mapping(spark: SparkSession, topic: str, maps: Mappings, output: str,
                          checkpoint: str, trigger: str | None = None,
-                         name: str = "nested_mapping", keep_key: bool = False) -> StreamingQuery:
+                         name: str = "nested_mapping", keep_key: bool = False,
+                         strict: bool = False) -> StreamingQuery:
     """Start the nested mapping stream: ``topic`` to one entity per subject in ``output``."""
-    ents = nested_stream(spark, topic, maps)
+    ents = nested_stream(spark, topic, maps, strict)
     out = ents if keep_key else ents.drop("key")
     return _writer(_values(out), name, checkpoint, trigger).format("parquet").start(output)
 
 
+def start_quarantine(spark: SparkSession, topic: str, maps: Mappings, output: str, checkpoint: str,
+                     trigger: str | None = None, name: str = "quarantine") -> StreamingQuery:
+    """Start a stream of the messages that the mapping streams cannot use, unchanged, with the reason."""
+    judged = judged_messages(topics.stream_topic(spark, topic), maps)
+    rejects = judged.where(F.col("reason").isNotNull()).select("topic_partition", "topic_offset", "value", "reason")
+    return _writer(rejects, name, checkpoint, trigger).format("parquet").start(output)
+
+
+def map_flat(spark: SparkSession, topic: str, maps: Mappings, ctx: dict[str, dict[str, str]], output: str,
+             checkpoint: str, strict: bool = False, **options) -> None:
+    """Run the flat mapping stream, and the quarantine beside it, to the end of the topic."""
+    run(start_flat_mapping(spark, topic, maps, ctx, output, checkpoint, strict=strict, **options))
+    if not strict:
+        run(start_quarantine(spark, topic, maps, f"{checkpoint}-rejects", f"{checkpoint}-rejects-ckpt"))
+
+
+def map_nested(spark: SparkSession, topic: str, maps: Mappings, output: str, checkpoint: str,
+               strict: bool = False, **options) -> None:
+    """Run the nested mapping stream, and the quarantine beside it, to the end of the topic."""
+    run(start_nested_mapping(spark, topic, maps, output, checkpoint, strict=strict, **options))
+    if not strict:
+        run(start_quarantine(spark, topic, maps, f"{checkpoint}-rejects", f"{checkpoint}-rejects-ckpt"))
+
+
 def stage_topic(spark: SparkSession, base: str) -> str:
     """Publish the ``topic_messages`` table, messages unchanged, as a topic folder."""
     folder = run_dir(spark, "topic")
@@ -123,7 +151,7 @@ def flat_mapping_stream(spark: SparkSession, base: str) -> DataFrame:
     maps, ctx = mappings(spark, base), contexts(spark, base)
     topic = stage_topic(spark, base)
     out, ckpt = run_dir(spark, "flat-out"), run_dir(spark, "flat-ckpt")
-    run(start_flat_mapping(spark, topic, maps, ctx, out, ckpt))
+    map_flat(spark, topic, maps, ctx, out, ckpt)
     return read_values(spark, out)
 
 
@@ -132,7 +160,7 @@ def nested_mapping_stream(spark: SparkSession, base: str) -> DataFrame:
     maps = mappings(spark, base)
     topic = stage_topic(spark, base)
     out, ckpt = run_dir(spark, "nested-out"), run_dir(spark, "nested-ckpt")
-    run(start_nested_mapping(spark, topic, maps, out, ckpt))
+    map_nested(spark, topic, maps, out, ckpt)
     return read_values(spark, out)
 
 
@@ -142,10 +170,10 @@ def stream_trigger(spark: SparkSession, base: str) -> DataFrame:
     maps, ctx = mappings(spark, base), contexts(spark, base)
     topic = stage_topic(spark, base)
     out1, ck1 = run_dir(spark, "trigger-interval"), run_dir(spark, "trigger-interval-ckpt")
-    run(start_flat_mapping(spark, topic, maps, ctx, out1, ck1, trigger=FLAT_INTERVAL,
-                           name="flat_mapping_interval"))
+    map_flat(spark, topic, maps, ctx, out1, ck1, trigger=FLAT_INTERVAL,
+             name="flat_mapping_interval")
     out2, ck2 = run_dir(spark, "trigger-once"), run_dir(spark, "trigger-once-ckpt")
-    run(start_flat_mapping(spark, topic, maps, ctx, out2, ck2, name="flat_mapping_once"))
+    map_flat(spark, topic, maps, ctx, out2, ck2, name="flat_mapping_once")
     return read_values(spark, out2)
 
 
@@ -154,8 +182,8 @@ def union_mapped_outputs(spark: SparkSession, base: str) -> DataFrame:
     maps, ctx = mappings(spark, base), contexts(spark, base)
     topic = stage_topic(spark, base)
     out = run_dir(spark, "mapped-topic")
-    run(start_flat_mapping(spark, topic, maps, ctx, out + "/flat", run_dir(spark, "flat-ckpt")))
-    run(start_nested_mapping(spark, topic, maps, out + "/nested", run_dir(spark, "nested-ckpt")))
+    map_flat(spark, topic, maps, ctx, out + "/flat", run_dir(spark, "flat-ckpt"))
+    map_nested(spark, topic, maps, out + "/nested", run_dir(spark, "nested-ckpt"))
     return spark.read.schema("key binary, value binary").parquet(out + "/flat", out + "/nested") \
         .select(F.col("value").cast("string").alias("value"))
 
@@ -175,8 +203,8 @@ def clean_topic_mapping(spark: SparkSession, base: str) -> DataFrame:
     topic = run_dir(spark, "clean-topic")
     topics.publish(clean, topic)
     out = run_dir(spark, "clean-mapped-topic")
-    run(start_flat_mapping(spark, topic, maps, ctx, out + "/flat", run_dir(spark, "flat-ckpt")))
-    run(start_nested_mapping(spark, topic, maps, out + "/nested", run_dir(spark, "nested-ckpt")))
+    map_flat(spark, topic, maps, ctx, out + "/flat", run_dir(spark, "flat-ckpt"))
+    map_nested(spark, topic, maps, out + "/nested", run_dir(spark, "nested-ckpt"))
     return spark.read.schema("key binary, value binary").parquet(out + "/flat", out + "/nested") \
         .select(F.col("value").cast("string").alias("value"))
 
@@ -188,7 +216,7 @@ def start_topic_copy(spark: SparkSession, source: str, output: str, checkpoint:
                      columns: list[str] | None = None) -> StreamingQuery:
     """Copy messages of one topic folder into another, in append mode."""
     cols = columns or ["key", "value", "topic_partition", "topic_offset", "ts"]
-    msgs = topics.stream_topic(spark, source).select(*cols)
+    msgs = topics.stream_topic(spark, source, files_per_batch=None).select(*cols)
     return _writer(msgs, name, checkpoint, trigger).format("parquet").start(output)
 
 
@@ -220,7 +248,7 @@ def stream_rate_limit(spark: SparkSession, base: str,
                       max_messages: int = topics.MAX_MESSAGES_PER_BATCH) -> DataFrame:
     """``(batch_id, messages)`` per micro-batch of a capped stream over the topic."""
     topic = run_dir(spark, "topic")
-    topics.publish(read_table(spark, base, "topic_messages"), topic, records_per_file=max_messages)
+    topics.publish(read_table(spark, base, "topic_messages"), topic, records_per_file=max(1, max_messages // topics.FILES_PER_BATCH))
     counts = run_dir(spark, "batch-counts")
 
     def record(batch: DataFrame, batch_id: int) -> None:

@@ -1,9 +1,14 @@
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
+from rdfloom.functions.arrays import distinct_structs, grouped_by
 from rdfloom.functions.iri import fill_template, percent_encode, resolve_base, resolve_template
-from rdfloom.functions.jsonframe import quote_numbers, split_objects
-from rdfloom.functions.text import double_text, json_string, utc_timestamp_text, utf8_text
+from rdfloom.functions.jsonframe import split_objects
+from rdfloom.functions.text import (
+    double_text, json_string, number_quoted, only_json_value, utc_timestamp_text, utf8_text,
+)
 
 
 def test_double_text_has_no_exponent(spark):
@@ -80,7 +85,41 @@ def test_split_objects_rejects_malformed(text):
     assert split_objects(text) == ("malformed", [])
 
 
-def test_quote_numbers_keeps_exact_text():
-    out = quote_numbers('{"v": 24.50, "w": 1e3, "t": [1.0, 2], "s": "12"}')
-    assert out == '{"v":"24.50","w":"1e3","t":["1.0","2"],"s":"12"}'
-    assert quote_numbers("{bad") is None
+def test_numbers_keep_their_exact_text(spark):
+    df = spark.createDataFrame([('{"v": 24.50, "w": 1e3, "t": [1.0, 2], "s": "a \\"12\\" 3", "n": -0.5E-2}',)], "d string")
+    out = json.loads(df.select(number_quoted(df.d)).first()[0])
+    assert out == {"v": "24.50", "w": "1e3", "t": ["1.0", "2"], "s": 'a "12" 3', "n": "-0.5E-2"}
+
+
+@pytest.mark.parametrize("text, holds", [
+    ('{"a":1}', True), (' {"a":[1]}\n', True), ('[{"a":1}]', True), ('{"a":1} {"b":2}', False), ('{"a":1} junk }', False),
+    ('{"a":1},{"b":2}', False), ('{"a":1}] }', False), ('[{"a":1}] [{"b":2}]', False), ('{"a":', False), ("", False),
+])
+def test_only_one_json_value(spark, text, holds):
+    df = spark.createDataFrame([(text,)], "d string")
+    assert df.select(only_json_value(df.d).isNotNull()).first()[0] == holds
+
+
+def test_constants_are_no_json():
+    assert split_objects('{"a":NaN}') == ("malformed", [])
+
+
+def test_timestamps_are_utc_across_the_clock_change(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("select explode(array(timestamp_micros(1636261200000000), timestamp_micros(1636264800120000), "
+                       "timestamp_micros(-1500000))) t")
+        assert [r[0] for r in df.select(utc_timestamp_text(df.t)).collect()] == [
+            "2021-11-07 05:00:00", "2021-11-07 06:00:00.12", "1969-12-31 23:59:58.5"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_distinct_and_grouped_structs(spark):
+    df = spark.createDataFrame([([("b", 1), ("a", 2), ("b", 1), (None, 3), ("b", 0)], [])],
+                               "a array<struct<s:string,v:int>>, e array<struct<s:string,v:int>>")
+    r = df.select(distinct_structs(df.a), grouped_by(df.a, "s"), distinct_structs(df.e), grouped_by(df.e, "s")).first()
+    assert [tuple(x) for x in r[0]] == [("b", 1), ("a", 2), (None, 3), ("b", 0)]
+    assert {g.key: [x.v for x in g["items"]] for g in r[1]} == {None: [3], "a": [2], "b": [0, 1, 1]}
+    assert r[2] == [] and r[3] == []

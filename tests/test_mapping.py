@@ -1,10 +1,11 @@
 import json
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from rdfloom.functions.iri import RDF_TYPE
-from rdfloom.functions.jsonframe import number_quoted_json
+from rdfloom.functions.text import number_quoted
 from rdfloom.operators import jsonld
 from rdfloom.operators.mapping import (
     Mappings, TRIPLE_COLUMNS, document_hash, flat_subject, flat_triples, map_fields,
@@ -63,7 +64,7 @@ def test_flat_rules_on_maps_match_typed(spark, maps):
 
 def _nested(spark, maps, docs):
     df = spark.createDataFrame([(d,) for d in docs], "document string")
-    df = df.withColumn("q", number_quoted_json(F.col("document")))
+    df = df.withColumn("q", number_quoted(F.col("document")))
     m = maps["N"]
     return df.select("document", nested_triples(m, parse_document(m, F.col("q")),
                                                 document_hash(F.col("document"))).alias("triples"))
@@ -109,9 +110,9 @@ def test_jsonld_round_trip_and_split(spark, maps):
     assert {tuple(r)[1:] for r in back.collect()} == original
     assert all(r.key == r.s for r in back.collect())
     ctx = {V + "a": "a", V + "b": "b", V + "v": "v", V + "Doc": "Doc"}
-    node = df.select(jsonld.node_json(F.lit("http://b/doc/d1"),
-                                      F.filter("triples", lambda t: t["s"] == "http://b/doc/d1"),
-                                      ctx, jsonld.context_json(ctx)).alias("v"))
+    own = jsonld.subject_fragments(F.filter("triples", lambda t: t["s"] == "http://b/doc/d1"))
+    node = df.select(jsonld.entity_json(F.lit("http://b/doc/d1"), F.array_sort(own), ctx,
+                                        jsonld.context_json(ctx)).alias("v"))
     read = node.select(F.inline(jsonld.jsonld_triples(F.col("v"))))
     assert {tuple(r) for r in read.collect()} == {t for t in original if t[0] == "http://b/doc/d1"}
 
@@ -126,3 +127,36 @@ def test_jsonld_reader_rejects_deep_nesting(spark):
 def test_subject_of_flat_record(spark, maps):
     df = spark.createDataFrame([(5,), (None,)], "id bigint")
     assert [r[0] for r in df.select(flat_subject(maps["T"], typed_fields(df))).collect()] == ["http://b/t/5", None]
+
+
+def test_long_documents_take_time_in_proportion(spark, maps):
+    def seconds(n):
+        doc = json.dumps({"id": "d", "a": [{"v": i, "t": [i]} for i in range(n)], "b": [{"k": str(i)} for i in range(n)]})
+        df = _nested(spark, maps, [doc])
+        start = time.monotonic()
+        entities = df.select(F.size(jsonld.entity_values(F.col("triples")))).first()[0]
+        assert entities == 2 * n + 1
+        return time.monotonic() - start
+
+    seconds(100)
+    assert seconds(8000) < 20
+
+
+def test_unpaired_surrogates_do_not_stop_the_job(spark, maps):
+    df = _nested(spark, maps, ['{"id": "d1", "b": [{"k": "\\ud800"}]}', '{"id": "d2"}'])
+    assert {t.s for r in df.collect() for t in r.triples} >= {"http://b/doc/d1", "http://b/doc/d2"}
+
+
+def test_jsonld_reader_keeps_types_and_refuses_unknown_values(spark):
+    df = spark.createDataFrame([('{"@id":"http://a","http://p":{"@id":"http://b","@type":"http://T"}}',)], "v string")
+    rows = {(t.s, t.o) for t in df.select(F.inline(jsonld.jsonld_triples(df.v))).collect()}
+    assert rows == {("http://a", "http://b"), ("http://b", "http://T")}
+    for value in ('{"http://q":"x"}', '{"@list":[]}'):
+        odd = spark.createDataFrame([(f'{{"@id":"http://a","http://p":{value}}}',)], "v string")
+        with pytest.raises(Exception, match="without @id or @value"):
+            odd.select(F.inline(jsonld.jsonld_triples(odd.v))).collect()
+
+
+def test_contexts_equal_the_context_table(spark, maps):
+    table = jsonld.context_terms(spark.createDataFrame(RULES, RULE_SCHEMA)).collect()
+    assert {(m, i, t) for m, c in jsonld.contexts_of(maps).items() for i, t in c.items()} == {tuple(r) for r in table}

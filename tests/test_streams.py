@@ -81,19 +81,39 @@ def test_unknown_model_stops_the_stream(spark, maps, tmp_path):
     topic, out, ckpt = _dir(tmp_path, "t"), _dir(tmp_path, "o"), _dir(tmp_path, "c")
     _publish_envelopes(spark, topic, [("t", "t.ttl", "OBJECT", None, {"ID": "1"})])
     with pytest.raises(Exception, match="no mapping rules"):
-        jobs.run(jobs.start_flat_mapping(spark, topic, maps, {}, out, ckpt))
+        jobs.run(jobs.start_flat_mapping(spark, topic, maps, {}, out, ckpt, strict=True))
+
+
+def test_unusable_messages_are_set_aside(spark, maps, tmp_path):
+    topic, out, ckpt = _dir(tmp_path, "t"), _dir(tmp_path, "o"), _dir(tmp_path, "c")
+    good, unknown = _flat({"ID": "7", "NAME": "seven"}), ("t", "t.ttl", "OBJECT", None, {"ID": "1"})
+    _publish_envelopes(spark, topic, [good, unknown, _nested({"id": "a"})])
+    bodies = ['{"model_name":"T"} {"model_name":"T"}', '{"model_name":"T"} junk }', "{"]
+    topics.publish(topics.as_messages(spark.createDataFrame([(b,) for b in bodies], "value string")), topic)
+    jobs.map_flat(spark, topic, maps, {}, out, ckpt)
+    jobs.map_nested(spark, topic, maps, out + "-n", ckpt + "-n")
+    assert jobs.read_values(spark, out).count() == 1 and jobs.read_values(spark, out + "-n").count() == 1
+    for folder in (ckpt, ckpt + "-n"):
+        aside = spark.read.parquet(folder + "-rejects").collect()
+        assert sorted(r.reason for r in aside) == ["undecodable"] * 3 + ["unknown_model"]
+        assert {bytes(r.value).decode() for r in aside} >= set(bodies)
 
 
 def test_rate_cap_and_copy_resume(spark, tmp_path):
     topic, out, ckpt = _dir(tmp_path, "t"), _dir(tmp_path, "o"), _dir(tmp_path, "c")
     msgs = spark.range(25_000).select(F.col("id").cast("string").alias("value"))
-    topics.publish(topics.as_messages(msgs, "value"), topic, records_per_file=10_000)
-    counts = []
+    topics.publish(topics.as_messages(msgs, "value"), topic)
+    counts, tasks = [], []
+
+    def look(batch, _):
+        counts.append(batch.count())
+        tasks.append(batch.rdd.getNumPartitions())
+
     q = (topics.stream_topic(spark, topic).writeStream
-         .foreachBatch(lambda df, i: counts.append(df.count()))
+         .foreachBatch(look)
          .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
     jobs.run(q)
-    assert max(counts) <= 10_000 and sum(counts) == 25_000 and len(counts) >= 3
+    assert max(counts) <= 10_000 and sum(counts) == 25_000 and len(counts) >= 3 and max(tasks) > 1
     more = spark.range(25_000, 26_000).select(F.col("id").cast("string").alias("value"))
     copy_ckpt = _dir(tmp_path, "cc")
     jobs.run(jobs.start_topic_copy(spark, topic, out, copy_ckpt, columns=["value"]))
