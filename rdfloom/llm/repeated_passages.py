@@ -153,6 +153,17 @@ def _cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(removed, pa.int64())], names=["text", "removed"])
 
 
+def _merged(parts: Column) -> Column:
+    """Sorted stretches with those joined that touch or overlap."""
+    def add(done: Column, part: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        longer = F.struct(last["first"].alias("first"), F.greatest(last["stop"], part["stop"]).alias("stop"))
+        return F.when(part["first"] <= last["stop"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))) \
+            .otherwise(F.concat(done, F.array(part)))
+
+    return F.aggregate(parts, F.array().cast("array<struct<first:int,stop:int>>"), add)
+
+
 def passages(documents: DataFrame, row: Column, text: str, window: int) -> DataFrame:
     """``(_row, _passages)``: the repeated stretches of words of each text that has any."""
     texts = documents.select(row.alias("_row"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
@@ -169,7 +180,7 @@ def passages(documents: DataFrame, row: Column, text: str, window: int) -> DataF
     edges = (kinds.join(edges, "anchor")
              .select("one._row", F.struct("anchor", "one.start", "one.windows", "copies", "_kinds").alias("w"))
              .groupBy(F.col("_row").alias("_of")).agg(F.collect_list("w").alias("_wanted")))
-    edges = (texts.join(small_side(staged(edges, "edges")), F.col("_row") == F.col("_of"))
+    edges = (texts.join(small_side(staged(edges, "edges"), "_wanted"), F.col("_row") == F.col("_of"))
              .dropDuplicates(["_row"]).withColumn("_words", _context_words(window)("_text", "_wanted"))
              .select("_row", F.explode(F.arrays_zip("_wanted", "_words")).alias("z"))
              .select("_row", "z._wanted.*", F.col("z._words").alias("words")))
@@ -183,8 +194,9 @@ def passages(documents: DataFrame, row: Column, text: str, window: int) -> DataF
     again = crowded.groupBy("key").agg(F.sum("copies").alias("_n")).where("_n > 1").select("key")
     counted = (crowded.where("copies = 1").join(again, "key")
                .select("_row", (F.col("start") + F.col("_at")).alias("first"), (F.col("start") + F.col("_at") + window).alias("stop")))
-    return staged(whole.union(partly).union(counted).groupBy("_row")
-                  .agg(F.collect_set(F.struct("first", "stop")).alias("_passages")), "passages")
+    found = (whole.union(partly).union(counted).groupBy("_row")
+             .agg(F.array_sort(F.collect_set(F.struct("first", "stop"))).alias("_parts")))
+    return staged(found.select("_row", _merged(F.col("_parts")).alias("_passages")), "passages")
 
 
 def remove(documents: DataFrame, *, text: str = "text", key: str = "doc_id", window: int = WINDOW) -> DataFrame:
@@ -197,7 +209,7 @@ def remove(documents: DataFrame, *, text: str = "text", key: str = "doc_id", win
     """
     documents = documents.drop("n_words", "n_removed")
     row = F.xxhash64(F.col(key), F.col(text))
-    found = small_side(passages(documents, row, text, window).withColumnRenamed("_row", "_of"))
+    found = small_side(passages(documents, row, text, window).withColumnRenamed("_row", "_of"), "_passages")
     joined = documents.withColumn("n_words", word_count(F.col(text))).withColumn("_row", row)
     none = joined.join(found, F.col("_row") == F.col("_of"), "left_anti").withColumn("n_removed", F.lit(0).cast("long"))
     some = (joined.join(found, F.col("_row") == F.col("_of"))

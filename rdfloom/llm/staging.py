@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from rdfloom.context import run_dir
 
-#: Most rows of a side that joins may send to every executor.
-BROADCAST_ROWS = 100_000
+#: Most bytes, by estimate, of a table that joins may send to every executor.
+BROADCAST_BYTES = 32 << 20
+#: Estimated bytes of a narrow row and of an element of an array in it.
+ROW_BYTES, ELEMENT_BYTES = 64, 40
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -21,10 +23,12 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcasting if it is counted to have at most ``rows`` rows.
+def small_side(df: DataFrame, *arrays: str) -> DataFrame:
+    """``df`` marked for broadcasting if its rows and the elements of ``arrays`` are few enough.
 
     Larger tables stay as they are and are joined by a shuffle.
-    Meant for staged tables of narrow rows, as the count reads them.
+    Meant for staged tables of narrow rows, as the estimate reads them.
     """
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+    elements = sum((F.greatest(F.size(a), F.lit(0)) for a in arrays), F.lit(0))
+    size = df.agg(F.sum(ROW_BYTES + ELEMENT_BYTES * elements)).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
