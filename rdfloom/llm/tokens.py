@@ -16,7 +16,7 @@ from rdfloom.llm.words import SPACES, piece_hashes, text_slices
 
 #: Pieces a worker remembers at most before it starts afresh.
 KNOWN_PIECES = 2_000_000
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 22
 
 _KIND = np.full(256, 3, np.uint8)
 _KIND[list(SPACES)] = 0
