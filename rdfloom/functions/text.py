@@ -75,6 +75,11 @@ def missing_to_null(c: Column) -> Column:
     return F.when(c != "", c)
 
 
+def trimmed(c: Column) -> Column:
+    """Text without white space at its ends."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
 # A quote, a backslash or a control character: text that JSON must escape.
 _NEEDS_ESCAPE = r'["\\\x00-\x1f]'
 

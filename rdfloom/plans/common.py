@@ -15,6 +15,7 @@ from rdfloom.operators.mapping import (
     Mappings, Model, document_hash, flat_subject, flat_triples, nested_triples,
     non_null, parse_document, triples_table, typed_fields, with_flat_terms,
 )
+from rdfloom.operators.transform import with_transforms
 from rdfloom.sources import json_scan
 from rdfloom.sources.tables import FLAT_TABLE_MODELS, read_table
 
@@ -73,15 +74,27 @@ def mapped_table(spark: SparkSession, base: str, table: str, model: Model,
     return map_records(df, model, typed_fields(df), kinds, keep)
 
 
+def statements_of(frames: dict[str, DataFrame], maps: Mappings, transforms: dict[str, dict] | None = None,
+                  kinds: set[str] | None = None) -> DataFrame:
+    """Every statement the flat rules give for the rows of each model's table (per row distinct).
+
+    ``transforms`` holds, by model, fields to derive first: name -> function of the table giving a
+    column.  A field of the same name is replaced; all functions see the original fields.
+    """
+    parts = []
+    for name, df in frames.items():
+        df = with_transforms(spread(df), (transforms or {}).get(name, {}))
+        parts.append(triples_table(map_records(df, maps[name], typed_fields(df), kinds), "triples"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def flat_statements(spark: SparkSession, base: str, maps: Mappings | None = None,
                     tables: dict[str, str] | None = None,
                     kinds: set[str] | None = None) -> DataFrame:
     """Every statement the flat rules give for the source tables (per row distinct)."""
     maps = maps or mappings(spark, base)
-    tables = tables or FLAT_TABLE_MODELS
-    parts = [triples_table(mapped_table(spark, base, t, maps[m], kinds), "triples")
-             for t, m in tables.items()]
-    return reduce(DataFrame.unionByName, parts)
+    frames = {m: read_table(spark, base, t) for t, m in (tables or FLAT_TABLE_MODELS).items()}
+    return statements_of(frames, maps, kinds=kinds)
 
 
 def evidence_objects(spark: SparkSession, base: str) -> DataFrame:
