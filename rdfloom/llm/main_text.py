@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rdfloom.context import staged
 from rdfloom.llm.html_blocks import Page, read_page
-from rdfloom.llm.staging import small_side, staged
+from rdfloom.llm.staging import small_side
 
 #: Share of a container's text that also counts for the container around it.
 PASSED_ON = 0.5

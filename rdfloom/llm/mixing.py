@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rdfloom.llm.staging import small_side, staged
+from rdfloom.context import staged
+from rdfloom.llm.staging import small_side
 from rdfloom.llm.words import WORD_PATTERN
 
 #: Documents of a source that are ordered together to find where its sample ends.

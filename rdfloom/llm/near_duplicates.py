@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rdfloom.llm.components import components
+from rdfloom.context import staged
 from rdfloom.llm.shingles import BINS, band_keys, set_digests, shingle_sets, signatures
-from rdfloom.llm.staging import small_side, staged
+from rdfloom.llm.staging import small_side
 from rdfloom.llm.words import mix
+from rdfloom.operators.components import components
 
 #: Shingle width in words, and the least similarity of linked documents in hundredths.
 WORDS, PERCENT = 5, 80

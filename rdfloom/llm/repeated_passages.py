@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rdfloom.context import staged
 from rdfloom.llm.automaton import SharedSuffixAutomaton, spans
 from rdfloom.llm.mixing import word_count
-from rdfloom.llm.staging import small_side, staged
+from rdfloom.llm.staging import small_side
 from rdfloom.llm.words import run_hashes, words_of
 
 WINDOW = 35

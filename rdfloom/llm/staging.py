@@ -1,28 +1,16 @@
-"""Intermediate tables in the cluster's shared folder, and size-checked broadcasts."""
+"""Size-checked broadcasts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rdfloom.context import run_dir
-
 #: Most bytes, by estimate, of a table that joins may send to every executor.
 BROADCAST_BYTES = 32 << 20
 #: Estimated bytes of a narrow row and of an element of an array in it.
 ROW_BYTES, ELEMENT_BYTES = 64, 40
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet under the shared checkpoint folder and read back.
-
-    What is read again later is then not computed again, also when executors are lost.
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def small_side(df: DataFrame, *arrays: str) -> DataFrame:
     """``df`` marked for broadcasting if its rows and the elements of ``arrays`` are few enough.
 

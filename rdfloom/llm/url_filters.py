@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rdfloom.context import staged
 from rdfloom.llm.main_text import host
-from rdfloom.llm.staging import small_side, staged
+from rdfloom.llm.staging import small_side
 
 
 def intervals(changes: DataFrame) -> DataFrame:
