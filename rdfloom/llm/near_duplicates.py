@@ -1,10 +1,11 @@
 """Near-duplicate documents by MinHash bands, star-shaped candidates and exact confirmation.
 
 Documents with equal shingle sets become one node.  Nodes that agree in a whole band of
-their signatures share a bucket.  A bucket's most central node is compared with the others;
-all pairs of a bucket are never listed.  Nodes that are still in different groups get
-further centres, four times as many each turn, until no pair of a bucket is left that
-could join two groups.  Every link is confirmed on the full sets.
+their signatures share a bucket.  A bucket's most central node, its hub, is compared with the
+others; all pairs of a bucket are never listed.  Where this leaves nodes of a bucket in
+different groups, those that share a shingle which the hub lacks form smaller buckets with
+hubs of their own, until no link is left that could join two groups.  Every link is confirmed
+on the full sets.
 """
 
 from __future__ import annotations
@@ -75,6 +76,57 @@ def _set_maker(width: int):
     return F.arrow_udf(sets, "struct<node:binary,shingles:array<bigint>>")
 
 
+def _mixed(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold nodes of different groups."""
+    mixed = (members.groupBy("bucket").agg(F.min("comp").alias("_a"), F.max("comp").alias("_b"))
+             .where("_a <> _b").select("bucket"))
+    return members.join(mixed, "bucket")
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame, a: str, b: str) -> DataFrame:
+    """``pairs`` of nodes with their full sets, ``_a`` and ``_b``, and the size of what both hold."""
+    for node, name in ((a, "_a"), (b, "_b")):
+        pairs = pairs.join(sets.select(F.col("node").alias(node), F.col("shingles").alias(name)), node)
+    return pairs.withColumn("_common", F.size(F.array_intersect("_a", "_b")).cast("long"))
+
+
+def _buckets_beside_hubs(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """New buckets for the links between members of a star that its hub leaves open.
+
+    Two linked sets that share nothing outside the hub's set have at least as much in common
+    with the hub as with each other.  So both link with the hub, unless one is smaller than
+    it.  All other links share a shingle outside the hub, and that shingle names a bucket.  The
+    less a set has in common with the hub, the more of its other shingles a partner must share,
+    so its first few of these, rarest first, are enough.  Sets that may link by being smaller
+    than the hub meet in a bucket whose own hub is its smallest set.  A star's buckets lack its hub and any hub
+    before it, so the search ends.
+    """
+    least = stars.groupBy("star").agg(F.min("n").alias("_least"))
+    around = _with_sets(stars.join(least, "star"), sets, "node", "hub")
+    size, common = F.col("n"), F.col("_common")
+    linked = 100 * common >= percent * (size + F.size("_b") - common)
+    reachable = (100 + percent) * common >= percent * (size + F.col("_least"))
+    partner = F.greatest("_least", F.ceil(size * percent / 100))
+    shared = F.greatest(F.lit(1), F.ceil(percent * (size + partner) / (100 + percent)) - common)
+    about = "star", "node", "n", "sketch", "central", "comp"
+    around = staged(around.select(
+        *about, (reachable & (~linked | (size < F.size("_b")))).alias("_small"),
+        F.array_except("_a", "_b").alias("_outside"), (size - common - shared + 1).cast("int").alias("_first"))
+        .where("_small or _first > 0"), "beside-hubs")
+    places = around.where("_first > 0").select("star", "node", F.explode("_outside").alias("_shingle"))
+    common_ones = places.groupBy("star", "_shingle").agg(F.count(F.lit(1)).alias("_nodes")).where("_nodes > 1")
+    # Shingles that one node has alone come first and make no bucket, so only their number counts.
+    found = (places.join(common_ones, ["star", "_shingle"]).groupBy("star", "node")
+             .agg(F.array_sort(F.collect_list(F.struct("_nodes", "_shingle"))).alias("_common")))
+    left = F.greatest(F.lit(0), F.col("_first") - (F.size("_outside") - F.size("_common")))
+    named = (around.join(found, ["star", "node"])
+             .select(*about, F.explode(F.slice("_common", F.lit(1), left)).alias("_c"))
+             .withColumn("bucket", F.xxhash64("star", "_c._shingle")).drop("_c"))
+    small = (around.where("_small").select(*about).withColumn("central", -F.col("n"))
+             .withColumn("bucket", F.xxhash64("star", F.lit("smaller"))))
+    return named.unionByName(small).withColumnRenamed("star", "parent")
+
+
 def groups(documents: DataFrame, *, text: str = "text", key: str = "doc_id", words: int = WORDS,
            percent: int = PERCENT) -> DataFrame:
     """``(key, n_shingles, node, component_id, kept)``, one row per row of ``documents``.
@@ -94,7 +146,8 @@ def groups(documents: DataFrame, *, text: str = "text", key: str = "doc_id", wor
     members = staged(members.join(crowded, "bucket"), "buckets")
     central = members.groupBy("node").agg(F.sum("_size").alias("central"))
     members = staged(members.join(central, "node")
-                     .select("bucket", "node", "n", "sketch", "central", F.col("node").alias("comp")), "members")
+                     .select(F.lit(0).cast("long").alias("parent"), "bucket", "node", "n", "sketch", "central",
+                             F.col("node").alias("comp")), "members")
 
     # One text of every node that shares a bucket gives the node's full set.
     wanted = (signed.join(members.select("node").distinct(), "node")
@@ -105,38 +158,32 @@ def groups(documents: DataFrame, *, text: str = "text", key: str = "doc_id", wor
             .select(_set_maker(words)("_text").alias("_s")).select("_s.*")
             .where("node is not null").dropDuplicates(["node"]))
     sets = staged(sets, "sets")
-    labels, links, centres_per_bucket = None, None, 1
+    labels, links = None, None
     while True:
-        mixed = (members.groupBy("bucket").agg(F.min("comp").alias("_a"), F.max("comp").alias("_b"))
-                 .where("_a <> _b").select("bucket"))
-        members = staged(members.join(mixed, "bucket"), "open-buckets")
+        members = staged(_mixed(members), "open-buckets")
         if members.isEmpty():
             break
-        # A chosen node is compared in all of its buckets at once, so no pair comes up twice.
-        part = F.pmod(F.xxhash64("node"), F.lit(centres_per_bucket))
-        chosen = (members.groupBy("bucket", part.alias("_part")).agg(F.max(F.struct("central", "node")).alias("c"))
-                  .select("c.node").distinct())
-        centres = staged(members.join(chosen, "node"), "centres")
-        near = (F.col("m.comp") != F.col("c.comp")) \
-            & (100 * F.least("m.n", "c.n") >= percent * F.greatest("m.n", "c.n"))
-        ends = F.array_sort(F.array(F.struct("m.node", "m.sketch"), F.struct("c.node", "c.sketch")))
-        pairs = (members.alias("m").join(centres.alias("c"), "bucket").where(near).select(ends.alias("_ends")).distinct()
+        hubs = members.groupBy("bucket").agg(F.max(F.struct("central", "node", "n", "sketch", "comp")).alias("hub"))
+        stars = staged(members.join(hubs, "bucket").where("node <> hub.node"), "stars")
+        near = (F.col("comp") != F.col("hub.comp")) \
+            & (100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n"))
+        ends = F.array_sort(F.array(F.struct("node", "sketch"), F.struct("hub.node", "hub.sketch")))
+        pairs = (stars.where(near).select(ends.alias("_ends")).distinct()
                  .select(F.col("_ends")[0].alias("_x"), F.col("_ends")[1].alias("_y"))
                  .where(_likely(percent)("_x.sketch", "_y.sketch"))
                  .select(F.col("_x.node").alias("a"), F.col("_y.node").alias("b")))
-        left, right = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"_{x}")) for x in "ab")
-        common = F.size(F.array_intersect("_a", "_b"))
-        linked = (pairs.join(left, "a").join(right, "b")
-                  .where(100 * common >= percent * (F.size("_a") + F.size("_b") - common)).select("a", "b"))
+        linked = (_with_sets(pairs, sets, "a", "b")
+                  .where(100 * F.col("_common") >= percent * (F.size("_a") + F.size("_b") - F.col("_common"))).select("a", "b"))
         linked = staged(linked, "links")
-        links = linked if links is None else links.union(linked)
         if not linked.isEmpty():
+            links = linked if links is None else links.union(linked)
             labels = components(links)
-        members = members.join(centres.select("node").distinct(), "node", "left_anti")
-        if labels is not None:
-            members = (members.join(labels.withColumnRenamed("component", "_comp"), "node", "left")
-                       .withColumn("comp", F.coalesce("_comp", "comp")).drop("_comp"))
-        centres_per_bucket *= 4
+            stars = (stars.join(labels.withColumnRenamed("component", "_comp"), "node", "left")
+                     .withColumn("comp", F.coalesce("_comp", "comp")).drop("_comp"))
+        # Buckets of one origin with the same hub are one star.
+        stars = (_mixed(stars).withColumn("star", F.xxhash64("parent", "hub.node")).withColumn("hub", F.col("hub.node"))
+                 .select("star", "hub", "node", "n", "sketch", "central", "comp").dropDuplicates(["star", "node"]))
+        members = _buckets_beside_hubs(staged(stars, "open-stars"), sets, percent)
 
     rows = signed.drop("bands", "sketch")
     if labels is None:
