@@ -39,10 +39,11 @@ def edited(rng, text, edits):
 
 
 def near_copies():
-    """Made-up texts: copies with few edits of one original, which are further from each other, and chains."""
+    """Made-up texts: copies of an original with words replaced or left out, further from each other than from it, and chains."""
     rng = random.Random(3)
     texts = [sentence(rng, 200, 5000) for _ in range(20)]
     texts += [edited(rng, texts[5], rng.randrange(1, 7)) for _ in range(60)]
+    texts += [" ".join(w for w in texts[3].split(" ") if rng.random() > 0.02) for _ in range(40)]
     chain = texts[7]
     for _ in range(8):
         chain = edited(rng, chain, 3)
