@@ -21,17 +21,21 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that hold blocks; the main text is looked for among them.
 CONTAINERS = frozenset("body article main section div td center".split())
 #: Elements that are never part of an article's text.
-ASIDE = frozenset("nav footer aside form button dialog menu".split())
+ASIDE = frozenset("nav footer aside button dialog menu".split())
 #: Elements that begin a new block of text.
 BLOCKS = CONTAINERS | ASIDE | frozenset(
     "html head header p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote table thead tbody tfoot tr th caption "
-    "figure figcaption address details summary fieldset hr hgroup".split())
-#: Parts of class names, ids and roles that mark what surrounds an article.
+    "figure figcaption address details summary fieldset form hr hgroup".split())
+#: Parts of class names, ids and roles that mark what surrounds an article, or a wrapper of the article itself.
 AROUND = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar nav navbar "
     "navigation menu breadcrumb breadcrumbs footer masthead cookie cookies consent notice notices alert popup modal "
     "newsletter subscribe signup login search share sharing social related recommended comment comments respond "
     "reply replies disqus widget toolbar pagination pager contentinfo complementary".split())
+#: Those of them that mark readers' replies, which are often longer than the article.
+REPLIES = frozenset("comment comments respond reply replies disqus".split())
+#: Marked elements of one kind are left out up to this share of the page's running text; replies up to the second.
+SMALL_SHARE, REPLIES_SHARE = 0.5, 0.9
 LONG_PATH = 300
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _SCOPE = frozenset("table ul ol dl body article section div main".split())
@@ -46,21 +50,50 @@ class Page:
     blocks: list[tuple[int, str, int]] = field(default_factory=list)
 
 
-def _surrounds(tag: str, attributes: str, in_article: bool) -> tuple[bool, str]:
-    """Whether an element is no article text, and its name in paths: tag and first class without digits."""
-    if not attributes.strip():
-        return tag in ASIDE or (tag == "header" and not in_article), tag
+def _surrounds(tag: str, attributes: str, in_article: bool) -> tuple[bool, str, str]:
+    """Whether an element is no article text, its kind if it is marked as surroundings, and its name in paths.
+
+    The name is the tag and the first class without digits.
+    """
     names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _CLASS.finditer(attributes)}
     parts = {p.lower() for value in names.values() for p in _PART.findall(value)}
     first = re.sub(r"\d+", "", (names.get("class", "").split() or [""])[0])
-    skip = tag in ASIDE or (tag == "header" and not in_article) or (tag not in ("body", "html", "article", "main") and bool(parts & AROUND)) \
-        or (tag == "article" and bool(parts & {"comment", "comments", "reply"})) or bool(_HIDDEN.search(attributes))
-    return skip, f"{tag}.{first}" if first else tag
+    name = f"{tag}.{first}" if first else tag
+    skip = tag in ASIDE or (tag == "header" and not in_article) or bool(_HIDDEN.search(attributes))
+    if tag in ("body", "html", "main"):
+        marks = set()
+    else:
+        marks = parts & (REPLIES if tag == "article" else AROUND)
+    if not marks and tag != "form":
+        return skip, "", name
+    return skip, " ".join([">" if marks & REPLIES else "", name, *sorted(marks)]), name
+
+
+def _article_kinds(blocks: list[tuple[int, str, int, frozenset[str], int]], articles: list[tuple[int, frozenset[str]]]) -> set[str]:
+    """The kinds of marked elements that hold an article, or too much of the page's running text to be its surroundings."""
+    total, by_kind, held = 0, {}, [0] * len(articles)
+    for _, text, linked, kinds, article in blocks:
+        value = max(0, len(text) - 2 * linked)
+        total += value
+        held[article] += value
+        for kind in kinds:
+            by_kind[kind] = by_kind.get(kind, 0) + value
+    found = {k for k, value in by_kind.items() if value > total * (REPLIES_SHARE if k[0] == ">" else SMALL_SHARE)}
+    for i in range(len(articles) - 1, 0, -1):
+        held[articles[i][0]] += held[i]
+    longest = max(held[1:], default=0)
+    for value, (_, kinds) in zip(held[1:], articles[1:], strict=True):
+        if 2 * value >= longest:  # much shorter ones are teasers of other articles
+            found |= kinds
+    return found
 
 
 def read_page(html: str) -> Page:
     page, at, end = Page(), 0, len(html)
-    stack: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, container, whether text is left out
+    # Tag, container, whether text is left out, kinds of the marked elements around, innermost article.
+    stack: list[tuple[str, int, bool, frozenset[str], int]] = [("", 0, False, frozenset(), 0)]
+    blocks: list[tuple[int, str, int, frozenset[str], int]] = []
+    inner: list[tuple[int, frozenset[str]]] = [(0, frozenset())]  # the article around each article, and kinds around it
     text: list[str] = []
     links, linked, articles = 0, 0, 0
 
@@ -69,13 +102,13 @@ def read_page(html: str) -> Page:
         if text:
             joined = " ".join(unescape("".join(text)).split())
             if joined:
-                page.blocks.append((stack[-1][1], joined, linked))
+                blocks.append((stack[-1][1], joined, linked, *stack[-1][3:]))
             text.clear()
         linked = 0
 
     def close(down_to: int) -> None:
         nonlocal articles
-        articles -= sum(tag in ("article", "main") for tag, _, _ in stack[down_to:])
+        articles -= sum(tag in ("article", "main") for tag, *_ in stack[down_to:])
         del stack[down_to:]
 
     while at < end:
@@ -117,8 +150,13 @@ def read_page(html: str) -> Page:
                         break
             if tag in VOID:
                 continue
-            skip, name = _surrounds(tag, token[3], articles > 0)
-            container = stack[-1][1]
+            skip, kind, name = _surrounds(tag, token[3], articles > 0)
+            _, container, _, kinds, article = stack[-1]
+            if tag in ("article", "main") and not (kind or skip or stack[-1][2]):
+                inner.append((article, kinds))
+                article = len(inner) - 1
+            if kind:
+                kinds |= {kind}
             if tag in CONTAINERS and not (skip or stack[-1][2]):
                 above = page.paths[container]
                 if len(above) > LONG_PATH:  # deep pages: a digest stands for the upper part
@@ -126,7 +164,9 @@ def read_page(html: str) -> Page:
                 page.paths.append(f"{above}/{name}")
                 page.parents.append(container)
                 container = len(page.paths) - 1
-            stack.append((tag, container, skip or stack[-1][2]))
+            stack.append((tag, container, skip or stack[-1][2], kinds, article))
             articles += tag in ("article", "main")
     flush()
+    kept = _article_kinds(blocks, inner)
+    page.blocks = [block[:3] for block in blocks if block[3] <= kept]
     return page

@@ -32,3 +32,19 @@ def test_long_pages_and_deep_nesting_are_read():
     assert len(read_page("<p>word </p>" * 50_000).blocks) == 50_000
     assert read_page("<div>" * 3000 + "deep").blocks[0][1] == "deep"
     assert read_page("a < b and <3 c").blocks[0][1] == "a < b and <3 c"
+
+
+def texts(html):
+    return [text for _, text, _ in read_page(html).blocks]
+
+
+def test_marked_wrappers_of_the_article_are_read():
+    side = '<div class="sidebar"><p>Read also this.</p></div><form class="search"><p>Find</p></form>'
+    words = "Some words of the article, and then a few more of them."
+    assert texts(f'<div class="layout has-sidebar"><p>{words}</p>{side}</div>') == [words]
+    assert texts(f'<form id="aspnetForm"><div><p>{words}</p></div>{side}</form>') == [words]
+    assert texts(f'<div class="elementor-widget"><p>{words}</p></div>' * 9 + side) == [words] * 9
+    assert texts(f'<div class="share-page"><article><p>Short.</p></article></div><p>{words}</p>{side}') == ["Short.", words]
+    related = '<div class="related"><article><p>Teaser</p></article></div>'
+    assert texts(f"<main><p>{words}</p></main>{related}") == [words]
+    assert texts(f'<p>{words}</p><div class="comments">' + f"<p>{words}</p>" * 5 + "</div>") == [words]
