@@ -15,8 +15,10 @@ _CLASS = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^
 _HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-#: Elements whose content is not text of the page.
-RAW = frozenset("script style title textarea noscript template iframe svg math object select".split())
+#: Elements that browsers read as raw text up to their closing tag; none of it is text of the page.
+RAW = frozenset("script style title textarea noscript iframe".split())
+#: Elements with markup of their own that is not text of the page either.
+LEFT_OUT = frozenset("template svg foreignobject object select annotation annotation-xml".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that hold blocks; the main text is looked for among them.
 CONTAINERS = frozenset("body article main section div td center".split())
@@ -96,6 +98,13 @@ def read_page(html: str) -> Page:
     inner: list[tuple[int, frozenset[str]]] = [(0, frozenset())]  # the article around each article, and kinds around it
     text: list[str] = []
     links, linked, articles = 0, 0, 0
+    ends: dict[str, int] = {}  # where each element of LEFT_OUT is closed next
+
+    def closed_after(tag: str, place: int) -> bool:
+        if ends.get(tag, -1) < place:
+            found = re.compile(rf"</{re.escape(tag)}(?=[\s/>])", re.I).search(html, place)
+            ends[tag] = found.start() if found else end
+        return ends[tag] < end
 
     def flush() -> None:
         nonlocal linked
@@ -122,22 +131,37 @@ def read_page(html: str) -> Page:
         at = token.end()
         if not token[2]:
             continue
-        tag, closing = token[2].lower(), bool(token[1])
+        tag, closing, empty = token[2].lower(), bool(token[1]), token[3].endswith("/")
         if tag in RAW and not closing:
+            if empty and stack[-1][0] == "svg":
+                continue
             over = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>", re.I).search(html, at)
             at = over.end() if over else end
+        elif tag in LEFT_OUT:
+            if not closing:
+                if not empty and closed_after(tag, at):
+                    stack.append((tag, stack[-1][1], True, *stack[-1][3:]))
+                continue
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i][0] == tag:
+                    close(i)
+                    break
         elif tag == "a":
             links = 0 if closing else 1
         elif tag == "br":
             text.append(" ")
         elif tag in BLOCKS:
-            flush()
+            if not closing and stack[-1][0] in ("svg", "select") and tag not in VOID and tag != "button":
+                close(len(stack) - 1)  # a new block ends these where they were not closed
             if closing:
-                for i in range(len(stack) - 1, 0, -1):
-                    if stack[i][0] == tag:
-                        close(i)
-                        break
+                opened = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
+                if not stack[opened][2]:
+                    flush()
+                if opened:
+                    close(opened)
                 continue
+            if not stack[-1][2]:
+                flush()
             if stack[-1][0] == "p":
                 close(len(stack) - 1)
             if tag in _CLOSES:

@@ -48,3 +48,12 @@ def test_marked_wrappers_of_the_article_are_read():
     related = '<div class="related"><article><p>Teaser</p></article></div>'
     assert texts(f"<main><p>{words}</p></main>{related}") == [words]
     assert texts(f'<p>{words}</p><div class="comments">' + f"<p>{words}</p>" * 5 + "</div>") == [words]
+
+
+def test_text_after_unclosed_or_empty_graphics_is_read():
+    for start in ('<svg width="1" />', "<math/>", "<svg><path>", "<object data=x>", "<select><option>", "<template>"):
+        assert texts(f"<p>a {start}</p><p>b</p>")[-1] == "b"
+        assert texts(f"<div><p>a</p>{start}<p>b</p></div><p>c</p>")[-2:] == ["b", "c"]
+    assert texts("<p>a<svg><title/><text>no</text></svg>b <select><option>no</select><object><p>no</p></object>c</p>") == ["ab c"]
+    assert texts("<p>a</p><svg><path><p>b</p><svg><text>no</text></svg><p>c") == ["a", "b", "c"]
+    assert texts("<p>As <math><mi>x</mi> <mo>=</mo> <mn>1</mn><annotation>x=1</annotation></math> holds") == ["As x = 1 holds"]
