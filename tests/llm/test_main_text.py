@@ -57,3 +57,19 @@ def test_text_after_unclosed_or_empty_graphics_is_read():
     assert texts("<p>a<svg><title/><text>no</text></svg>b <select><option>no</select><object><p>no</p></object>c</p>") == ["ab c"]
     assert texts("<p>a</p><svg><path><p>b</p><svg><text>no</text></svg><p>c") == ["a", "b", "c"]
     assert texts("<p>As <math><mi>x</mi> <mo>=</mo> <mn>1</mn><annotation>x=1</annotation></math> holds") == ["As x = 1 holds"]
+
+
+def test_titles_leads_and_parts_beside_the_body_are_kept(spark):
+    """Made-up pages whose articles are spread over containers, below a line that all pages share."""
+    rows, expected = [], {}
+    for i in range(8):
+        parts = [f"Title {i}", f"Lead {i} in a few words.", f"Body {i} " + "with very many more words " * 20, f"More on {i}."]
+        expected[i] = "\n".join(" ".join(p.split()) for p in parts)
+        html = ("<body><p>The same line stands on top of every page of this host.</p><div class=post><h1>{}</h1><div class=text>"
+                "<div class=lead>{}</div><div class=body>{}</div><div class=more>{}</div></div></div>"
+                "<ul><li><a href=/>Another page</a></ul></body>").format(*parts)
+        rows.append((i, f"https://a.example.org/{i}", html))
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text.extract(df).collect()} == expected
+    alone = df.where("page_id = 0").selectExpr("page_id", "'x' as url", "replace(html, 'The same line', '<a>The same line</a>') as html")
+    assert expected[0] in main_text.extract(alone).first().text
