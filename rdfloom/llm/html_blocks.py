@@ -38,6 +38,8 @@ AROUND = frozenset(
 REPLIES = frozenset("comment comments respond reply replies disqus".split())
 #: Marked elements of one kind are left out up to this share of the page's running text; replies up to the second.
 SMALL_SHARE, REPLIES_SHARE = 0.5, 0.9
+#: Marked elements beside an article are also left out if they have fewer characters: notices on short pages.
+NOTICE_CHARS = 200
 LONG_PATH = 300
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _SCOPE = frozenset("table ul ol dl body article section div main".split())
@@ -73,14 +75,18 @@ def _surrounds(tag: str, attributes: str, in_article: bool) -> tuple[bool, str,
 
 def _article_kinds(blocks: list[tuple[int, str, int, frozenset[str], int]], articles: list[tuple[int, frozenset[str]]]) -> set[str]:
     """The kinds of marked elements that hold an article, or too much of the page's running text to be its surroundings."""
-    total, by_kind, held = 0, {}, [0] * len(articles)
+    total, by_kind, held, within = 0, {}, [0] * len(articles), set()
     for _, text, linked, kinds, article in blocks:
         value = max(0, len(text) - 2 * linked)
         total += value
         held[article] += value
+        if article:
+            within |= kinds
         for kind in kinds:
             by_kind[kind] = by_kind.get(kind, 0) + value
-    found = {k for k, value in by_kind.items() if value > total * (REPLIES_SHARE if k[0] == ">" else SMALL_SHARE)}
+    beside = any(value and not kinds for value, (_, kinds) in zip(held[1:], articles[1:], strict=True))
+    found = {k for k, value in by_kind.items() if value > total * (REPLIES_SHARE if k[0] == ">" else SMALL_SHARE)
+             and (not beside or k in within or value >= NOTICE_CHARS)}
     for i in range(len(articles) - 1, 0, -1):
         held[articles[i][0]] += held[i]
     longest = max(held[1:], default=0)

@@ -45,6 +45,7 @@ def test_marked_wrappers_of_the_article_are_read():
     assert texts(f'<form id="aspnetForm"><div><p>{words}</p></div>{side}</form>') == [words]
     assert texts(f'<div class="elementor-widget"><p>{words}</p></div>' * 9 + side) == [words] * 9
     assert texts(f'<div class="share-page"><article><p>Short.</p></article></div><p>{words}</p>{side}') == ["Short.", words]
+    assert texts(f'<div class="ad">{words}</div><article><p>Short.</p></article>') == ["Short."]
     related = '<div class="related"><article><p>Teaser</p></article></div>'
     assert texts(f"<main><p>{words}</p></main>{related}") == [words]
     assert texts(f'<p>{words}</p><div class="comments">' + f"<p>{words}</p>" * 5 + "</div>") == [words]
