@@ -76,6 +76,14 @@ def _set_maker(width: int):
     return F.arrow_udf(sets, "struct<node:binary,shingles:array<bigint>>")
 
 
+def _digester(width: int):
+    def digests(texts: pa.Array) -> pa.Array:
+        return pa.array([node for _, hashes, bounds in shingle_sets(texts, width) for node in set_digests(hashes, bounds)],
+                        pa.binary())
+
+    return F.arrow_udf(digests, "binary")
+
+
 def _mixed(members: DataFrame) -> DataFrame:
     """The members of buckets that hold nodes of different groups."""
     mixed = (members.groupBy("bucket").agg(F.min("comp").alias("_a"), F.max("comp").alias("_b"))
@@ -132,8 +140,10 @@ def groups(documents: DataFrame, *, text: str = "text", key: str = "doc_id", wor
     """``(key, n_shingles, node, component_id, kept)``, one row per row of ``documents``.
 
     ``component_id`` is the smallest key among the documents reachable over links, and ``kept``
-    marks the document with that key.  Texts without words, null ones too, have no shingles
-    and link with nothing.  A null key is never the smallest unless its group has no other.
+    marks the document with that key.  If several texts of a group have it, the one with the
+    smallest ``node``, the digest of its shingle set, is marked with its exact copies.  Texts
+    without words, null ones too, have no shingles and link with nothing.  A null key is never the
+    smallest unless its group has no other.
     """
     signed = (documents.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
               .select("_key", _signer(words)("_text").alias("_s")).select("_key", "_s.*"))
@@ -190,26 +200,42 @@ def groups(documents: DataFrame, *, text: str = "text", key: str = "doc_id", wor
         rows = rows.withColumn("_comp", F.col("node"))
     else:
         rows = rows.join(labels, "node", "left").withColumn("_comp", F.coalesce("component", "node")).drop("component")
-    smallest = rows.where("_comp is not null").groupBy("_comp").agg(F.min("_key").alias("_first"))
+    smallest = (rows.where("_comp is not null").groupBy("_comp")
+                .agg(F.min(F.struct(F.col("_key").isNull().alias("_none"), "_key", "node")).alias("_first")))
+    alone = F.col("_comp").isNull()
+    first = F.col("_key").eqNullSafe(F.col("_first._key")) & (F.col("node") == F.col("_first.node"))
     return (rows.join(smallest, "_comp", "left")
             .select(F.col("_key").alias(key), "n_shingles", "node",
-                    F.when(F.col("_comp").isNull(), F.col("_key")).otherwise(F.col("_first")).alias("component_id"))
-            .withColumn("kept", F.col(key).eqNullSafe(F.col("component_id"))))
+                    F.when(alone, F.col("_key")).otherwise(F.col("_first._key")).alias("component_id"),
+                    F.when(alone, True).otherwise(first).alias("kept")))
 
 
 def deduplicate(documents: DataFrame, *, text: str = "text", key: str = "doc_id", words: int = WORDS,
                 percent: int = PERCENT) -> DataFrame:
     """``documents`` with one document of each group of near duplicates.
 
-    The document with the smallest key stays.  Texts without words are no duplicates of each
-    other.  Rows that repeat a key with equal text stay once; rows with a null key stay unless
-    a keyed document is their duplicate.
+    The document with the smallest key stays, as ``groups`` marks it.  Each text is judged by itself,
+    also where several have one key or none.  Texts without words are no duplicates of each other,
+    but rows that repeat a key with equal text stay once.
     """
     found = groups(documents, text=text, key=key, words=words, percent=percent)
-    rows = found.groupBy(F.col(key).alias("_key")).agg(F.min("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows"))
+    found = staged(found.select(F.col(key).alias("_key"), F.col("node").alias("_node"), "kept"), "judged")
+    rows = found.where("_key is not null").groupBy("_key").agg(F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows"))
     odd = staged(rows.where("_rows > 1 or not _kept"), "duplicates")
-    marked = documents.join(small_side(odd), F.col(key).eqNullSafe(F.col("_key")), "left")
-    once = marked.where("_kept is null").drop("_key", "_kept", "_rows")
-    several = marked.where("_kept and _rows > 1").drop("_key", "_kept", "_rows")
-    return once.unionByName(several.where(F.col(key).isNull())).unionByName(
-        several.where(F.col(key).isNotNull()).dropDuplicates([key, text]))
+    marked = documents.where(F.col(key).isNotNull()).join(small_side(odd), F.col(key) == F.col("_key"), "left")
+    once = marked.where("_kept is null").select(*documents.columns)
+
+    # A key does not tell these rows apart, so their texts are read again.
+    unnamed = documents.where(F.col(key).isNull())
+    content = F.coalesce(F.col(text), F.lit(""))
+    has_words = content.rlike(r"[^\x20\x09-\x0D]")
+    shared = marked.where("_kept and _rows > 1").select(*documents.columns).unionByName(unnamed.where(has_words))
+    texts = (shared.select(F.struct(*documents.columns).alias("_row"), F.col(key).alias("_of"), content.alias("_text"),
+                           _digester(words)(content).alias("_digest"))
+             .groupBy("_of", "_digest", F.when(F.col("_digest").isNull(), F.col("_row")[text]).alias("_blank"))
+             .agg(F.min_by("_row", "_text").alias("_row")))
+    repeated = small_side(odd.where("_kept and _rows > 1").select("_key"))
+    stay = (found.where("kept and _key is null").unionByName(found.where("kept").join(repeated, "_key", "left_semi"))
+            .select("_key", "_node").distinct())
+    texts = texts.join(stay, F.col("_of").eqNullSafe(F.col("_key")) & F.col("_digest").eqNullSafe(F.col("_node")), "left_semi")
+    return once.unionByName(texts.select("_row.*")).unionByName(unnamed.where(~has_words))

@@ -70,6 +70,17 @@ def test_one_document_of_each_group_stays(spark):
     assert near_duplicates.deduplicate(df.limit(0)).count() == 0
 
 
+def test_texts_that_share_a_key_or_have_none_are_judged_one_by_one(spark):
+    """Made-up texts; copies differ in letter case."""
+    a, b, c, d, e, f = (sentence(random.Random(i), 40, 10_000) for i in range(6))
+    rows = [(5, a), (None, a), (None, b), (None, c), (None, c.upper()), (None, c), (None, ""), (None, ""),
+            (7, a), (7, d), (1, e), (1, f), (9, e), (9, f), (3, "x"), (3, "X"), (4, ""), (4, ""), (4, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text if r.text is None else r.text.lower()) for r in near_duplicates.deduplicate(df).collect()]
+    expected = [(5, a), (None, b), (None, c), (None, ""), (None, ""), (7, d), (1, e), (1, f), (3, "x"), (4, ""), (4, None)]
+    assert sorted(kept, key=str) == sorted(expected, key=str)
+
+
 def test_bins_agree_as_often_as_sets_overlap():
     rng = np.random.default_rng(0)
     for size in (8, 400):
