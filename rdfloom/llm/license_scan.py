@@ -3,6 +3,7 @@
 Templates are reduced to winnowed fingerprints of word runs in an inverted index.  A document
 that holds some of a template's fingerprints on nearby diagonals is a candidate, and a banded
 alignment of words measures how much of the template is there and which words it spans.
+Words in braces, such as names and versions, must be there in any case.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from rdfloom.llm.words import run_hashes, words_of
 
 #: Words of a fingerprint, and fingerprints of which the smallest is kept.
 RUN, WINNOW = 2, 3
+#: Templates of up to so many words keep all fingerprints, as one changed word may cost them several.
+SHORT = 20
 #: Words that an alignment may shift to either side.
 BAND = 8
 #: Least share of a template's words that must be matched.
@@ -28,9 +31,16 @@ COVERAGE = 0.7
 TEMPLATE_WORDS = 1_000_000
 
 RESULT = "array<struct<license:string,coverage:double,first_word:int,last_word:int>>"
+_NEEDED = re.compile(r"\{([^{}]*)\}")
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+(?:[.'-][0-9A-Za-z\x80-\xff]+)*")
 
 
+def word_hashes(texts: list[str]) -> list[np.ndarray]:
+    """Hashes of each text's words."""
+    return [words.hashes[a:b] for words in words_of(pa.array([_plain(t) for t in texts], pa.string()), lower=True)
+            for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
+
+
 def _plain(text: str) -> str:
     """Text with punctuation around words blanked, so that commas and quotes do not matter."""
     raw = text.encode()
@@ -44,15 +54,19 @@ class LicenseIndex:
         names = sorted(n for n in templates if (templates[n] or "").strip())
         self.names, self.words = names, []
         places = defaultdict(list)
-        for words in words_of(pa.array([_plain(templates[n]) for n in names], pa.string()), lower=True):
-            for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True):
-                own = words.hashes[a:b]
-                number = len(self.words)
-                self.words.append(own)
-                runs = run_hashes(own, min(RUN, max(1, len(own))))
-                windows = [range(i, min(i + WINNOW, len(runs))) for i in range(max(1, len(runs) - WINNOW + 1))] if len(runs) else []
-                for place in {min(w, key=lambda i: (runs[i], i)) for w in windows}:
-                    places[int(runs[place])].append((number, place))
+        for number, own in enumerate(word_hashes([templates[n] for n in names])):
+            self.words.append(own)
+            runs = run_hashes(own, min(RUN, max(1, len(own))))
+            winnow = WINNOW if len(own) > SHORT else 1
+            windows = [range(i, min(i + winnow, len(runs))) for i in range(max(1, len(runs) - winnow + 1))] if len(runs) else []
+            for place in {min(w, key=lambda i: (runs[i], i)) for w in windows}:
+                places[int(runs[place])].append((number, place))
+        needed = word_hashes([" ".join(_NEEDED.findall(templates[n])) for n in names])
+        self.vocabulary = np.unique(np.concatenate([*needed, np.zeros(0, np.uint64)]))
+        self.needed = [np.searchsorted(self.vocabulary, own) for own in needed]
+        #: Words that say which licence a template is; all of them where none are in braces.
+        self.telling = [set((own if len(own) else words).tolist()) for own, words in zip(needed, self.words, strict=True)]
+        self.sets = [set(own.tolist()) for own in self.words]
         if sum(map(len, self.words)) > TEMPLATE_WORDS:
             raise ValueError(f"templates hold over {TEMPLATE_WORDS} words")
         self.places = dict(places)
@@ -64,26 +78,42 @@ class LicenseIndex:
         if not len(self.keys) or not len(runs):
             return []
         at = np.minimum(np.searchsorted(self.keys, runs), len(self.keys) - 1)
+        hits = np.flatnonzero(self.keys[at] == runs)
+        if not len(hits):
+            return []
+        present = np.isin(self.vocabulary, words)
+        possible = [bool(present[own].all()) for own in self.needed]
         diagonals = defaultdict(list)
-        for place in np.flatnonzero(self.keys[at] == runs).tolist():
+        for place in hits.tolist():
             for number, within in self.places[int(runs[place])]:
-                diagonals[number].append(place - within)
-        found = []
+                if possible[number]:
+                    diagonals[number].append(place - within)
+        found = []  # matched words, template, match
         for number, starts in diagonals.items():
-            template, last = self.words[number], None
+            template, last, own = self.words[number], None, []
             for start in sorted(starts):
                 if last is not None and start - last <= BAND:
                     continue
                 last = start
+                around = words[max(0, start - BAND):max(0, start + len(template) + BAND)]
+                if np.isin(template, around).sum() < COVERAGE * len(template):
+                    continue
                 matched, first, end = align(template, words, start)
-                if matched >= COVERAGE * len(template):
-                    match = {"license": self.names[number], "coverage": matched / len(template), "first_word": first, "last_word": end}
-                    if found and found[-1]["license"] == match["license"] and first <= found[-1]["last_word"]:
-                        if match["coverage"] > found[-1]["coverage"]:
-                            found[-1] = match
-                    else:
-                        found.append(match)
-        return sorted(found, key=lambda m: (m["first_word"], m["license"]))
+                if matched < COVERAGE * len(template) or not np.isin(self.vocabulary[self.needed[number]], words[first:end + 1]).all():
+                    continue
+                match = {"license": self.names[number], "coverage": matched / len(template), "first_word": first, "last_word": end}
+                if own and first <= own[-1][2]["last_word"]:
+                    if match["coverage"] > own[-1][2]["coverage"]:
+                        own[-1] = matched, number, match
+                else:
+                    own.append((matched, number, match))
+            found += own
+        best = []
+        for matched, number, match in sorted(found, key=lambda f: (-f[0], -f[2]["coverage"], f[2]["license"])):
+            if not any(self.telling[number] <= self.sets[other] and match["first_word"] <= m["last_word"]
+                       and m["first_word"] <= match["last_word"] for _, other, m in best):
+                best.append((matched, number, match))
+        return sorted((m for _, _, m in best), key=lambda m: (m["first_word"], m["license"]))
 
 
 def align(template: np.ndarray, words: np.ndarray, start: int) -> tuple[int, int, int]:
@@ -112,7 +142,8 @@ def licenses(text: Column, templates: Mapping[str, str]) -> Column:
     """The notices found in a text, each with its coverage and the places of its first and last word.
 
     Words are runs of letters and digits, letter case aside, counted from 0.  Overlapping matches
-    of one template are one; different templates may overlap.  Null and empty texts have none.
+    of one template are one.  Where templates overlap, one is left out if another matches more
+    words and holds all that tell the first one's licence.  Null and empty texts have none.
     """
     index = LicenseIndex(templates)
 
