@@ -34,8 +34,11 @@ def search_blocks(vectors: DataFrame, queries: DataFrame, k: int, search: Callab
     ``QUERY_ROWS`` queries, however large the tables are.  ``search(ids, matrix, query_ids,
     query_matrix, k)`` gives arrays ``(query_id, id, score)`` with up to ``k`` rows per query,
     its own id left out, ties to smaller ids.
+
+    Query rows that repeat an id and its vector are one query.  An id with different vectors gets
+    the ``k`` best results of all of them together, where a ``vec_id`` may stand once for each.
     """
-    vectors, queries = staged(vectors, "vectors"), staged(queries, "queries")
+    vectors, queries = staged(vectors, "vectors"), staged(queries.dropDuplicates(["id", "v"]), "queries")
     blocks = max(1, -(-vectors.count() // BLOCK_ROWS))
     batches = max(1, -(-queries.count() // QUERY_ROWS))
 

@@ -55,6 +55,15 @@ def test_forest_finds_most_neighbours_with_true_scores(spark, monkeypatch):
     assert all(abs(s - x[i] @ x[q]) < 1e-12 for q, near in found.items() for i, s in near)
 
 
+def test_repeated_query_rows_find_all_their_neighbours(spark):
+    rows = table(300)[0]
+    once, thrice = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(rows + rows[:1] * 2, SCHEMA)
+    for search in (metric_tree.top_products, prefix_forest.nearest):
+        found = by_query(search(thrice, F.col("vec_id") == 0, 20))
+        assert len({i for i, _ in found[0]}) == 20
+        assert found == by_query(search(once, F.col("vec_id") == 0, 20))
+
+
 def test_few_rows_give_all_candidates_and_none_give_none(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0], 0), (1, [0.5, 0.5], 0), (2, None, 0)], SCHEMA)
     for search in (metric_tree.top_products, prefix_forest.nearest):
