@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rdfloom.llm import (
-    license_scan, license_texts, main_text, metric_tree, mixing, near_duplicates, packing, prefix_forest, quality,
-    repeated_passages,
+    balanced_shards, lexical_search, license_scan, license_texts, main_text, metric_tree, mixing, near_duplicates,
+    packing, prefix_forest, quality, repeated_passages, whitening,
 )
 from rdfloom.sources.tables import read_table
 
@@ -70,3 +70,23 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """Extract the main text of every web page."""
     texts = main_text.extract(read_table(spark, base, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def sharded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Deal all documents into 24 shards of nearly equal bytes; each one's shard and place in it."""
+    documents = read_table(spark, base, "documents")
+    dealt = balanced_shards.deal(documents.withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit("")))))
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Rank all documents for every benchmark item; the 20 best of each."""
+    return lexical_search.rank(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"), 20)
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Whiten all embeddings; one row for each of the eight strongest components."""
+    found = whitening.whiten(read_table(spark, base, "embeddings"))
+    return found.select("vec_id", "component", "n", F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+                        "explained", "identity_error")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +24,20 @@ SLICE_BYTES = 1 << 19
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_VALUES[list(SPACES)] = 0
-_LOWER_VALUES = _VALUES.copy()
-_LOWER_VALUES[65:91] = _VALUES[97:123]
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[list(SPACES)] = True
+_BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+@lru_cache
+def _byte_values(parting: tuple[int, ...], lower: bool) -> np.ndarray:
+    """What each byte adds to a fingerprint; 0 for the bytes that part words."""
+    values = _BYTE_VALUES.copy()
+    if lower:
+        values[65:91] = values[97:123]
+    values[list(parting)] = 0
+    return values
+
+
+_VALUES = _byte_values(SPACES, False)
 _POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -93,11 +102,12 @@ def piece_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray = _VAL
     return mix(np.add.reduceat(values[data] * powers, starts) * inverse[starts])
 
 
-def words_of(texts: pa.Array, lower: bool = False, slice_bytes: int = SLICE_BYTES) -> Iterator[Words]:
-    """Words of every text, some texts at a time; ``lower`` folds A-Z to a-z."""
-    values = _LOWER_VALUES if lower else _VALUES
+def words_of(texts: pa.Array, lower: bool = False, slice_bytes: int = SLICE_BYTES,
+             parting: tuple[int, ...] = SPACES) -> Iterator[Words]:
+    """Words of every text, some texts at a time; ``lower`` folds A-Z to a-z, ``parting`` bytes part words."""
+    values = _byte_values(parting, lower)
     for first, data, offsets in text_slices(texts, slice_bytes):
-        inside = ~_IS_SPACE[data]
+        inside = values[data] != 0
         begins, ends = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
         ends[:-1] &= ~inside[1:]
