@@ -41,3 +41,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def last_member_wins(spark: SparkSession) -> None:
+    """Let the session read JSON objects that repeat a member name; the last one counts.
+
+    Such objects are valid JSON, but by default Spark refuses them as variants.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -40,6 +40,11 @@ def _no_constant(name: str) -> None:
     raise ValueError(name)
 
 
+def _decoder() -> json.JSONDecoder:
+    """A strict decoder that takes numbers of any length, as text."""
+    return json.JSONDecoder(parse_constant=_no_constant, parse_int=str, parse_float=str)
+
+
 def _object_at(decoder: json.JSONDecoder, text: str, i: int) -> int:
     """End index of the JSON object starting at ``i``; raises ValueError otherwise."""
     if text[i] != "{":
@@ -55,10 +60,11 @@ def split_objects(text: str | None) -> tuple[str | None, list[str]]:
 
     ``error`` is ``"malformed"`` when the text is not a sequence of complete
     JSON objects or arrays of objects; white space between them is ignored.
+    Text nested too deep for the decoder (some ten thousand levels) counts as malformed.
     """
     if text is None:
         return None, []
-    decoder = json.JSONDecoder(parse_constant=_no_constant)
+    decoder = _decoder()
     out: list[str] = []
     n = len(text)
     i = _skip_ws(text, 0)
@@ -89,11 +95,26 @@ def split_objects(text: str | None) -> tuple[str | None, list[str]]:
                     raise ValueError("bad array separator")
             else:
                 raise ValueError("unexpected text")
-    except (ValueError, IndexError):
+    except (ValueError, IndexError, RecursionError):
         return MALFORMED, []
     return None, out
 
 
+@F.pandas_udf(T.BooleanType())
+def one_object(texts: pd.Series) -> pd.Series:
+    """Whether UTF-8 bytes are exactly one complete JSON object."""
+    decoder = _decoder()
+
+    def check(data: bytes) -> bool:
+        try:
+            text = data.decode()
+            return _object_at(decoder, text, 0) == len(text)
+        except (ValueError, IndexError, RecursionError):
+            return False
+
+    return texts.map(check).astype(bool)
+
+
 @F.pandas_udf(FRAME_TYPE)
 def frame_json(texts: pd.Series) -> pd.DataFrame:
     """Column form of :func:`split_objects`: ``struct<error, objects>``."""

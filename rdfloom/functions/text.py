@@ -111,6 +111,9 @@ def number_quoted(document: Column) -> Column:
     return F.regexp_replace(document, _STRING_OR_NUMBER, '"$1$2"')
 
 
+#: Options of the JSON parser that lift its limits on depth and on the length of numbers and strings.
+ANY_JSON = {"maxNestingDepth": str(2**31 - 1), "maxNumLen": str(2**31 - 1), "maxStringLen": str(2**31 - 1)}
+
 _END = "end of the only value"
 
 
@@ -118,7 +121,8 @@ def only_json_value(text: Column) -> Column:
     """The one JSON value that a text holds, as a variant; NULL if it holds anything else.
 
     Spark's parser stops after the first value, so the text is read as the first of two array
-    elements; text after its value then breaks the array or adds to it.
+    elements; text after its value then breaks the array or adds to it.  Objects that repeat a
+    member are read after :func:`rdfloom.context.last_member_wins`.
     """
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
     whole = (F.try_variant_get(pair, "$[1]", "string") == _END) & F.try_variant_get(pair, "$[2]", "variant").isNull()

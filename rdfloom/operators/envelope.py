@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rdfloom.functions.text import double_text, only_json_value, value_text
+from rdfloom.context import last_member_wins
+from rdfloom.functions.text import ANY_JSON, double_text, only_json_value, value_text
 
 ENVELOPE_TYPE = T.StructType([
     T.StructField("model_name", T.StringType()),
@@ -111,6 +112,7 @@ def decode(messages: DataFrame, value: str = "value", strict: bool = True,
     """
     keep = keep if keep is not None else [c for c in ("topic_partition", "topic_offset")
                                           if c in messages.columns]
+    last_member_wins(messages.sparkSession)
     text = F.col(value).cast("string")
     parse = F.when(F.is_valid_utf8(text), only_json_value(text))
     # Each body is parsed once, behind a generator: filters on decoded fields are
@@ -182,4 +184,4 @@ EVIDENCE_TABLE_TYPE = T.StructType([
 
 def documents_to_table(envelopes: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
     """Parse each envelope's document into typed nested columns."""
-    return envelopes.select(*keep, F.from_json("document", schema).alias("d")).select(*keep, "d.*")
+    return envelopes.select(*keep, F.from_json("document", schema, ANY_JSON).alias("d")).select(*keep, "d.*")

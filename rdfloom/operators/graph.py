@@ -48,12 +48,11 @@ def subject_documents(triples: DataFrame) -> DataFrame:
 def typed_resource_lookup(triples: DataFrame, class_iri: str, property_iri: str) -> DataFrame:
     """``(s, o)`` for each subject typed ``class_iri``: one value of ``property_iri``
     with double quotes removed, ``""`` when it has none."""
-    typed = (triples.where((F.col("p") == RDF_TYPE) & (F.col("o") == class_iri))
-             .select("s").distinct())
-    values = (triples.where(F.col("p") == property_iri)
-              .groupBy("s").agg(F.max("o").alias("o")))
-    return (typed.join(values, "s", "left")
-            .select("s", F.coalesce(F.replace(F.col("o"), F.lit('"'), F.lit("")), F.lit("")).alias("o")))
+    typed = (F.col("p") == RDF_TYPE) & (F.col("o") == class_iri)
+    wanted = F.col("p") == property_iri
+    found = (triples.where(typed | wanted).groupBy("s")
+             .agg(F.bool_or(typed).alias("_typed"), F.max(F.when(wanted, F.col("o"))).alias("o")))
+    return found.where("_typed").select("s", F.coalesce(F.replace(F.col("o"), F.lit('"'), F.lit("")), F.lit("")).alias("o"))
 
 
 def value_conflicts(triples: DataFrame, class_iri: str, property_iri: str) -> DataFrame:
@@ -63,11 +62,11 @@ def value_conflicts(triples: DataFrame, class_iri: str, property_iri: str) -> Da
     Values are de-duplicated per subject with a partial aggregation before the
     shuffle, so a subject stated millions of times moves only its distinct values.
     """
-    typed = (triples.where((F.col("p") == RDF_TYPE) & (F.col("o") == class_iri))
-             .select("s").distinct())
-    values = (triples.where((F.col("p") == property_iri) & (F.col("o_kind") == "literal"))
-              .groupBy("s").agg(F.array_sort(F.collect_set("o")).alias("values")))
-    return (values.where(F.size("values") > 1).join(typed, "s", "left_semi")
+    typed = (F.col("p") == RDF_TYPE) & (F.col("o") == class_iri)
+    wanted = (F.col("p") == property_iri) & (F.col("o_kind") == "literal")
+    found = (triples.where(typed | wanted).groupBy("s")
+             .agg(F.bool_or(typed).alias("_typed"), F.array_sort(F.collect_set(F.when(wanted, F.col("o")))).alias("values")))
+    return (found.where(F.col("_typed") & (F.size("values") > 1))
             .select("s", "values", F.size("values").cast("bigint").alias("n")))
 
 

@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 
 from rdfloom.functions.arrays import distinct_structs, let
 from rdfloom.functions.iri import RDF_TYPE, resolve_template, template_fields
-from rdfloom.functions.text import missing_to_null, value_text
+from rdfloom.functions.text import ANY_JSON, missing_to_null, value_text
 
 TRIPLE_TYPE = T.StructType([
     T.StructField("s", T.StringType()),
@@ -488,7 +488,7 @@ def document_hash(text: Column) -> Column:
 
 def parse_document(model: Model, quoted_text: Column) -> Column:
     """Parse number-quoted document text into the struct the rules read."""
-    return F.from_json(quoted_text, document_schema(model))
+    return F.from_json(quoted_text, document_schema(model), ANY_JSON)
 
 
 def rows_of(df: DataFrame, structs: Column | str, *keep: str, first: str | None = None) -> DataFrame:

@@ -131,10 +131,10 @@ def kept_and_quarantined(judged: DataFrame, name: str) -> DataFrame:
     return rows.where(F.col("reason").isNull())
 
 
-def judged_messages(messages: DataFrame, maps: Mappings | None = None) -> DataFrame:
-    """Decoded messages with their ``value`` and the ``reason`` against them, if any:
+def judged_messages(messages: DataFrame, maps: Mappings | None = None, keep: list[str] | None = None) -> DataFrame:
+    """Decoded messages with their ``value``, the columns ``keep`` and the ``reason`` against them, if any:
     ``undecodable``, or ``unknown_model`` where ``maps`` are given."""
-    decoded = env.decode(messages, strict=False, keep=["topic_partition", "topic_offset", "value"])
+    decoded = env.decode(messages, strict=False, keep=["topic_partition", "topic_offset", "value", *(keep or [])])
     reason = F.when(~F.col("decoded"), F.lit("undecodable"))
     if maps is not None:
         reason = reason.when(~F.col("model_name").isin(maps.names()), F.lit("unknown_model"))

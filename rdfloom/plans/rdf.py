@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from rdfloom.context import run_dir
 from rdfloom.functions.iri import resolve_base, resolve_template
+from rdfloom.functions.text import ANY_JSON
 from rdfloom.operators import graph, jsonld
 from rdfloom.operators import envelope as env
 from rdfloom.operators.mapping import (
     TRIPLE_COLUMNS, blank_label, document_hash, map_fields, rows_of, triples_table, typed_fields,
 )
 from rdfloom.plans.common import (
-    NESTED_MODEL, accepted_messages, contexts, document_records, evidence_objects, flat_statements, mappings,
-    nested_statements, rules_table, spread, with_nested_triples,
+    NESTED_MODEL, accepted_drug_records, accepted_messages, contexts, document_records, evidence_objects,
+    flat_statements, mappings, nested_statements, rules_table, spread, with_nested_triples,
 )
 from rdfloom.sources import json_scan
 from rdfloom.sources.tables import FLAT_TABLE_MODELS, read_table
@@ -79,7 +80,7 @@ def blank_node(spark: SparkSession, base: str) -> DataFrame:
     """``(seq, position, idx, label)``: the blank label of each measurement node."""
     objs = evidence_objects(spark, base)
     parsed = objs.select("seq", "position", document_hash(F.col("document")).alias("h"),
-                         F.from_json("document", env.EVIDENCE_TABLE_TYPE).alias("d"))
+                         F.from_json("document", env.EVIDENCE_TABLE_TYPE, ANY_JSON).alias("d"))
     ex = parsed.select("seq", "position", "h", F.posexplode("d.measurements").alias("idx", "m"))
     return ex.select("seq", "position", F.col("idx").cast("int").alias("idx"),
                      blank_label(F.col("h"), "$.measurements[*]",
@@ -89,7 +90,7 @@ def blank_node(spark: SparkSession, base: str) -> DataFrame:
 def nested_iteration(spark: SparkSession, base: str) -> DataFrame:
     """One row per measurement, in order, with the parent's fields in scope."""
     objs = evidence_objects(spark, base)
-    parsed = objs.select("seq", "position", F.from_json("document", env.EVIDENCE_TABLE_TYPE).alias("d"))
+    parsed = objs.select("seq", "position", F.from_json("document", env.EVIDENCE_TABLE_TYPE, ANY_JSON).alias("d"))
     ex = parsed.select("seq", "position", "d.evidenceId", F.col("d.drug.id").alias("drug_id"),
                        F.posexplode("d.measurements").alias("idx", "m"))
     return ex.select("seq", "position", F.col("idx").cast("int").alias("idx"), "evidenceId", "drug_id",
@@ -255,17 +256,13 @@ def typed_json_to_jsonld(spark: SparkSession, base: str) -> DataFrame:
     maps = mappings(spark, base)
     model = maps["DRUG"]
     ctx = contexts(spark, base).get("DRUG", {})
-    lines = read_table(spark, base, "drug_json")
-    checked = json_scan.typed_line_reasons(lines)
-    folder = run_dir(spark, "typed-json")
-    checked.where(F.col("reason").isNotNull()).select("line_no", "reason", "text") \
-        .write.parquet(folder + "/rejects")
-    typed = json_scan.typed_drug_objects(lines, strict=False)
+    typed = accepted_drug_records(spark, base)
     rows = typed.select("line_no", "position", env.typed_record_to_map(typed).alias("row"))
     docs = document_records(rows, model, map_fields(F.col("row")), ctx,
                             keep=("line_no", "position")).drop("subject")
-    docs.write.json(folder + "/documents")
-    return spark.read.schema("line_no bigint, position int, value string").json(folder + "/documents")
+    folder = run_dir(spark, "typed-json")
+    docs.write.json(folder)
+    return spark.read.schema("line_no bigint, position int, value string").json(folder)
 
 
 def nested_jsonld_documents(spark: SparkSession, base: str) -> DataFrame:

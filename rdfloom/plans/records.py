@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rdfloom.context import run_dir
+from rdfloom.context import last_member_wins, run_dir
 from rdfloom.operators import envelope as env
 from rdfloom.operators.guard import size_offenders
 from rdfloom.operators.transform import numeric_value
@@ -149,6 +149,7 @@ def evidence_body_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 def jsonld_array_split(spark: SparkSession, base: str) -> DataFrame:
     """Elements of evidence bodies that are one JSON array of objects, one row each."""
+    last_member_wins(spark)
     raw = read_table(spark, base, "evidence_raw").select("seq", "body")
     arrays = raw.where(F.col("body").rlike(r"^[ \t\n\r]*\[")
                        & F.schema_of_variant(only_json_value(F.col("body"))).startswith("ARRAY"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rdfloom.context import last_member_wins
 from rdfloom.functions.jsonframe import frame_json
 
 NESTED_MAX_BYTES = 1_000_000
@@ -104,6 +105,7 @@ def drug_object_reason(obj: Column, v: Column, max_bytes: int = TYPED_MAX_BYTES)
 def typed_line_reasons(df: DataFrame, text: str = "text") -> DataFrame:
     """Add ``reason``: that of the line's first failing object, ``malformed`` if it
     cannot be framed, NULL for a good line."""
+    last_member_wins(df.sparkSession)
     framed = frame(df, text)
     # Parse each object once; the checks then read the parsed value.
     parsed = F.transform("frame.objects", lambda o: F.struct(o.alias("o"), F.try_parse_json(o).alias("v")))

@@ -65,3 +65,9 @@ def test_typed_record_map_has_nine_keys(spark):
     row = df.select(env.typed_record_to_map(df).alias("row")).first().row
     assert len(row) == 9 and row["ID"] == "1" and row["MOLWEIGHT"] == "180.0" and row["NAME"] == "alpha"
     assert sum(1 for v in row.values() if v == "") == 6
+
+
+def test_of_a_repeated_member_the_last_counts(spark):
+    body = b'{"model_name": "X", "model_name": "PKDATA", "row": {"ID": "1", "ID": "2"}}'
+    out = env.decode(spark.createDataFrame([(bytearray(body),)], "value binary"), strict=False).first()
+    assert out.decoded and out.model_name == "PKDATA" and out.row == {"ID": "2"}

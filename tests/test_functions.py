@@ -123,3 +123,10 @@ def test_distinct_and_grouped_structs(spark):
     assert [tuple(x) for x in r[0]] == [("b", 1), ("a", 2), (None, 3), ("b", 0)]
     assert {g.key: [x.v for x in g["items"]] for g in r[1]} == {None: [3], "a": [2], "b": [0, 1, 1]}
     assert r[2] == [] and r[3] == []
+
+
+def test_repeated_members_deep_nesting_and_long_numbers_are_valid_json(spark):
+    # Made-up texts at the edge of what parsers accept.
+    for text in ('{"a": 1, "a": 2}', '{"a": ' + "9" * 5000 + "}", '{"a": ' + "[" * 5000 + "]" * 5000 + "}"):
+        assert split_objects(text) == (None, [text])
+    assert split_objects('{"a": ' + "[" * 200_000 + "]" * 200_000 + "}") == ("malformed", [])
