@@ -8,17 +8,33 @@ from pyspark.sql import functions as F
 from rdfloom.context import run_dir, staged
 from rdfloom.functions.text import trimmed
 from rdfloom.operators import analysis, graph
+from rdfloom.operators.analysis import VOCABULARY as V
 from rdfloom.operators import envelope as env
-from rdfloom.operators.mapping import TRIPLE_COLUMNS, map_fields, triples_table
+from rdfloom.operators.graph_compare import changed_subjects
+from rdfloom.operators.graph_rules import LinkRule, broken_rules
+from rdfloom.operators.mapping import TRIPLE_COLUMNS, Mappings, map_fields, triples_table
+from rdfloom.operators.similar_text import near_texts
 from rdfloom.operators.transform import clean_unit, clean_value
 from rdfloom.plans.common import (
-    accepted_drug_records, flat_statements, map_records, mapped_table, mappings, statements_of,
+    NESTED_MODEL, accepted_drug_records, flat_statements, map_records, mapped_table, mappings, statements_of,
+    with_nested_triples,
 )
 from rdfloom.plans.rdf import all_statements
 from rdfloom.sources.tables import read_table
 
 SAME_AS = "http://www.w3.org/2002/07/owl#sameAs"
 
+#: What every evidence, measurement and drug of the knowledge graph must link to.
+LINK_RULES = [LinkRule(*[V + x if isinstance(x, str) else x for x in rule]) for rule in (
+    ("Evidence", "drug", 1, 1, "Drug"),
+    ("Evidence", "source", 1, 1, "Source"),
+    ("Evidence", "measurement", 1, None, "PKMeasurement"),
+    ("PKMeasurement", "parameter", 1, 1, "Parameter"),
+    ("PKMeasurement", "drug", 0, 1, "Drug"),
+    ("PKMeasurement", "source", 0, 1, "Source"),
+    ("Drug", "name", 1, 1, None),
+)]
+
 
 def stored_graph(spark: SparkSession, base: str) -> DataFrame:
     """The distinct statements of the six tables and all evidence objects, written once."""
@@ -87,3 +103,24 @@ def drug_identity(spark: SparkSession, base: str) -> DataFrame:
 def source_tree_totals(spark: SparkSession, base: str) -> DataFrame:
     """Sources, measurements and drugs that each source accounts for with all sources below it."""
     return analysis.tree_totals(read_table(spark, base, "source"), read_table(spark, base, "pk_data"))
+
+
+def check_graph_rules(spark: SparkSession, base: str, rules: list[LinkRule] | None = None) -> DataFrame:
+    """Subjects of the knowledge graph whose links break a rule on their number or class."""
+    return broken_rules(stored_graph(spark, base), LINK_RULES if rules is None else rules)
+
+
+def misspelt_drug_names(spark: SparkSession, base: str) -> DataFrame:
+    """Drug names that one or two edits turn into each other, with the ids of the drugs that have them."""
+    drug = read_table(spark, base, "drug").select("id", F.lower(trimmed(F.col("name"))).alias("name"))
+    ids = drug.groupBy("name").agg(F.array_sort(F.collect_list("id")).alias("ids"))
+    pairs = near_texts(drug, "name").withColumnsRenamed({"a": "name_a", "b": "name_b"})
+    for side in "ab":
+        pairs = pairs.join(ids.withColumnsRenamed({"name": f"name_{side}", "ids": f"ids_{side}"}), f"name_{side}")
+    return pairs.select("name_a", "name_b", "edits", "ids_a", "ids_b")
+
+
+def compare_evidence(old: DataFrame, new: DataFrame, maps: Mappings) -> DataFrame:
+    """IRIs that the evidence objects of two loads, given as ``document``, describe differently."""
+    graphs = [triples_table(with_nested_triples(objects, maps[NESTED_MODEL]), "triples") for objects in (old, new)]
+    return changed_subjects(*graphs)
