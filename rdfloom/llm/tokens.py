@@ -16,7 +16,6 @@ from rdfloom.llm.words import SPACES, piece_hashes, text_slices
 
 #: Pieces a worker remembers at most before it starts afresh.
 KNOWN_PIECES = 2_000_000
-SLICE_BYTES = 1 << 22
 
 _KIND = np.full(256, 3, np.uint8)
 _KIND[list(SPACES)] = 0
@@ -58,7 +57,7 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array):
         """``(first, ids, bounds)`` for runs of texts: text ``first + i`` has ``ids[bounds[i]:bounds[i + 1]]``."""
-        for first, data, offsets in text_slices(texts, SLICE_BYTES):
+        for first, data, offsets in text_slices(texts):
             starts, ends, hashes = self._pieces(data, offsets)
             distinct, sample, place = np.unique(hashes, return_index=True, return_inverse=True)
             found = np.searchsorted(self.known, distinct)
