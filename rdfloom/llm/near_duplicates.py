@@ -3,9 +3,9 @@
 Documents with equal shingle sets become one node.  Nodes that agree in a whole band of
 their signatures share a bucket.  A bucket's most central node, its hub, is compared with the
 others; all pairs of a bucket are never listed.  Where this leaves nodes of a bucket in
-different groups, those that share a shingle which the hub lacks form smaller buckets with
-hubs of their own, until no link is left that could join two groups.  Every link is confirmed
-on the full sets.
+different groups, they get longer bands, many of them, in which hardly any but linked nodes
+agree, and the stars of these buckets are searched hub by hub until none is left that could join
+two groups.  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rdfloom.context import staged
-from rdfloom.llm.shingles import BINS, band_keys, set_digests, shingle_sets, signatures
+from rdfloom.llm.shingles import BINS, band_keys, fine_band_keys, set_digests, shingle_sets, signatures
 from rdfloom.llm.staging import small_side
 from rdfloom.llm.words import mix
 from rdfloom.operators.components import components
@@ -26,6 +26,10 @@ WORDS, PERCENT = 5, 80
 #: Bins per band: 25 bands of 5 miss one in 20,000 pairs of similarity 0.8, one in 2,000,000 of 0.85.
 ROWS_PER_BAND = 5
 
+#: Longer bands for a second look, and how likely a pair of the least similarity agrees in one:
+#: about one such pair in 1,000 agrees in none.
+FINE_BANDS, FINE_CHANCE = 100, 0.07
+
 #: Bins that a candidate pair shares at least, as standard deviations below the expected number.
 SKETCH_SLACK = 5
 
@@ -84,6 +88,18 @@ def _digester(width: int):
     return F.arrow_udf(digests, "binary")
 
 
+def _fine_bands(percent: int):
+    rows_per_band = round(np.log(FINE_CHANCE) / np.log(percent / 100)) if percent < 100 else BINS
+
+    def bands(sets: pa.Array) -> pa.Array:
+        bounds = sets.offsets.to_numpy()
+        hashes = sets.values.to_numpy().astype(np.uint64)[bounds[0]:bounds[-1]]
+        return pa.array(list(fine_band_keys(hashes, bounds - bounds[0], FINE_BANDS, rows_per_band).astype(np.int64)),
+                        pa.list_(pa.int64()))
+
+    return F.arrow_udf(bands, "array<bigint>")
+
+
 def _mixed(members: DataFrame) -> DataFrame:
     """The members of buckets that hold nodes of different groups."""
     mixed = (members.groupBy("bucket").agg(F.min("comp").alias("_a"), F.max("comp").alias("_b"))
@@ -91,48 +107,26 @@ def _mixed(members: DataFrame) -> DataFrame:
     return members.join(mixed, "bucket")
 
 
-def _with_sets(pairs: DataFrame, sets: DataFrame, a: str, b: str) -> DataFrame:
-    """``pairs`` of nodes with their full sets, ``_a`` and ``_b``, and the size of what both hold."""
-    for node, name in ((a, "_a"), (b, "_b")):
+def _search_stars(members: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Confirmed links between the hubs of mixed buckets and the other members, and what is still
+    open: the members without the hubs, in their groups by then."""
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("central", "node", "n", "sketch", "comp")).alias("hub"))
+    stars = staged(members.join(hubs, "bucket").where("node <> hub.node"), "stars")
+    apart = (F.col("comp") != F.col("hub.comp")) & (100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n"))
+    pairs = (stars.where(apart).select("node", "comp", "sketch", "hub", F.col("hub.node").alias("_of")).dropDuplicates(["node", "_of"])
+             .where(_likely(percent)("sketch", "hub.sketch"))
+             .select(F.col("node").alias("a"), F.col("_of").alias("b"), "comp", F.col("hub.comp").alias("_comp")))
+    for node, name in (("a", "_a"), ("b", "_b")):
         pairs = pairs.join(sets.select(F.col("node").alias(node), F.col("shingles").alias(name)), node)
-    return pairs.withColumn("_common", F.size(F.array_intersect("_a", "_b")).cast("long"))
-
-
-def _buckets_beside_hubs(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """New buckets for the links between members of a star that its hub leaves open.
-
-    Two linked sets that share nothing outside the hub's set have at least as much in common
-    with the hub as with each other.  So both link with the hub, unless one is smaller than
-    it.  All other links share a shingle outside the hub, and that shingle names a bucket.  The
-    less a set has in common with the hub, the more of its other shingles a partner must share,
-    so its first few of these, rarest first, are enough.  Sets that may link by being smaller
-    than the hub meet in a bucket whose own hub is its smallest set.  A star's buckets lack its hub and any hub
-    before it, so the search ends.
-    """
-    least = stars.groupBy("star").agg(F.min("n").alias("_least"))
-    around = _with_sets(stars.join(least, "star"), sets, "node", "hub")
-    size, common = F.col("n"), F.col("_common")
-    linked = 100 * common >= percent * (size + F.size("_b") - common)
-    reachable = (100 + percent) * common >= percent * (size + F.col("_least"))
-    partner = F.greatest("_least", F.ceil(size * percent / 100))
-    shared = F.greatest(F.lit(1), F.ceil(percent * (size + partner) / (100 + percent)) - common)
-    about = "star", "node", "n", "sketch", "central", "comp"
-    around = staged(around.select(
-        *about, (reachable & (~linked | (size < F.size("_b")))).alias("_small"),
-        F.array_except("_a", "_b").alias("_outside"), (size - common - shared + 1).cast("int").alias("_first"))
-        .where("_small or _first > 0"), "beside-hubs")
-    places = around.where("_first > 0").select("star", "node", F.explode("_outside").alias("_shingle"))
-    common_ones = places.groupBy("star", "_shingle").agg(F.count(F.lit(1)).alias("_nodes")).where("_nodes > 1")
-    # Shingles that one node has alone come first and make no bucket, so only their number counts.
-    found = (places.join(common_ones, ["star", "_shingle"]).groupBy("star", "node")
-             .agg(F.array_sort(F.collect_list(F.struct("_nodes", "_shingle"))).alias("_common")))
-    left = F.greatest(F.lit(0), F.col("_first") - (F.size("_outside") - F.size("_common")))
-    named = (around.join(found, ["star", "node"])
-             .select(*about, F.explode(F.slice("_common", F.lit(1), left)).alias("_c"))
-             .withColumn("bucket", F.xxhash64("star", "_c._shingle")).drop("_c"))
-    small = (around.where("_small").select(*about).withColumn("central", -F.col("n"))
-             .withColumn("bucket", F.xxhash64("star", F.lit("smaller"))))
-    return named.unionByName(small).withColumnRenamed("star", "parent")
+    common = F.size(F.array_intersect("_a", "_b")).cast("long")
+    linked = staged(pairs.where(100 * common >= percent * (F.size("_a") + F.size("_b") - common))
+                    .select("a", "b", "comp", "_comp"), "links")
+    stars = stars.drop("hub")
+    if not linked.isEmpty():  # groups grow by the new links only
+        grown = components(linked.select(F.col("comp").alias("a"), F.col("_comp").alias("b")))
+        stars = (stars.join(small_side(grown.withColumnRenamed("node", "comp")), "comp", "left")
+                 .withColumn("comp", F.coalesce("component", "comp")).drop("component"))
+    return linked.select("a", "b"), staged(_mixed(stars), "open-buckets")
 
 
 def groups(documents: DataFrame, *, text: str = "text", key: str = "doc_id", words: int = WORDS,
@@ -155,9 +149,8 @@ def groups(documents: DataFrame, *, text: str = "text", key: str = "doc_id", wor
     crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
     members = staged(members.join(crowded, "bucket"), "buckets")
     central = members.groupBy("node").agg(F.sum("_size").alias("central"))
-    members = staged(members.join(central, "node")
-                     .select(F.lit(0).cast("long").alias("parent"), "bucket", "node", "n", "sketch", "central",
-                             F.col("node").alias("comp")), "members")
+    members = staged(members.join(central, "node").select("bucket", "node", "n", "sketch", "central", F.col("node").alias("comp")),
+                     "members")
 
     # One text of every node that shares a bucket gives the node's full set.
     wanted = (signed.join(members.select("node").distinct(), "node")
@@ -168,38 +161,18 @@ def groups(documents: DataFrame, *, text: str = "text", key: str = "doc_id", wor
             .select(_set_maker(words)("_text").alias("_s")).select("_s.*")
             .where("node is not null").dropDuplicates(["node"]))
     sets = staged(sets, "sets")
-    labels, links = None, None
-    while True:
+    links, members = _search_stars(members, sets, percent)
+    if not members.isEmpty():
+        members = (members.dropDuplicates(["node"]).join(sets, "node")
+                   .withColumn("bucket", F.explode(_fine_bands(percent)("shingles"))).drop("shingles"))
+        members = staged(members, "fine-buckets")
         members = staged(_mixed(members), "open-buckets")
-        if members.isEmpty():
-            break
-        hubs = members.groupBy("bucket").agg(F.max(F.struct("central", "node", "n", "sketch", "comp")).alias("hub"))
-        stars = staged(members.join(hubs, "bucket").where("node <> hub.node"), "stars")
-        near = (F.col("comp") != F.col("hub.comp")) \
-            & (100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n"))
-        ends = F.array_sort(F.array(F.struct("node", "sketch"), F.struct("hub.node", "hub.sketch")))
-        pairs = (stars.where(near).select(ends.alias("_ends")).distinct()
-                 .select(F.col("_ends")[0].alias("_x"), F.col("_ends")[1].alias("_y"))
-                 .where(_likely(percent)("_x.sketch", "_y.sketch"))
-                 .select(F.col("_x.node").alias("a"), F.col("_y.node").alias("b")))
-        linked = (_with_sets(pairs, sets, "a", "b")
-                  .where(100 * F.col("_common") >= percent * (F.size("_a") + F.size("_b") - F.col("_common"))).select("a", "b"))
-        linked = staged(linked, "links")
-        if not linked.isEmpty():
-            links = linked if links is None else links.union(linked)
-            labels = components(links)
-            stars = (stars.join(labels.withColumnRenamed("component", "_comp"), "node", "left")
-                     .withColumn("comp", F.coalesce("_comp", "comp")).drop("_comp"))
-        # Buckets of one origin with the same hub are one star.
-        stars = (_mixed(stars).withColumn("star", F.xxhash64("parent", "hub.node")).withColumn("hub", F.col("hub.node"))
-                 .select("star", "hub", "node", "n", "sketch", "central", "comp").dropDuplicates(["star", "node"]))
-        members = _buckets_beside_hubs(staged(stars, "open-stars"), sets, percent)
+    while not members.isEmpty():
+        more, members = _search_stars(members, sets, percent)
+        links = links.union(more)
 
     rows = signed.drop("bands", "sketch")
-    if labels is None:
-        rows = rows.withColumn("_comp", F.col("node"))
-    else:
-        rows = rows.join(labels, "node", "left").withColumn("_comp", F.coalesce("component", "node")).drop("component")
+    rows = rows.join(components(links), "node", "left").withColumn("_comp", F.coalesce("component", "node")).drop("component")
     smallest = (rows.where("_comp is not null").groupBy("_comp")
                 .agg(F.min(F.struct(F.col("_key").isNull().alias("_none"), "_key", "node")).alias("_first")))
     alone = F.col("_comp").isNull()
