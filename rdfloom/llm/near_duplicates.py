@@ -4,8 +4,8 @@ Documents with equal shingle sets become one node.  Nodes that agree in a whole
 their signatures share a bucket.  A bucket's most central node, its hub, is compared with the
 others; all pairs of a bucket are never listed.  Where this leaves nodes of a bucket in
 different groups, they get longer bands, many of them, in which hardly any but linked nodes
-agree, and the stars of these buckets are searched hub by hub until none is left that could join
-two groups.  Every link is confirmed on the full sets.
+agree.  The stars of these buckets are searched first; then the few members that are still outside
+a bucket's largest group are compared with the rest of it.  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -107,26 +107,43 @@ def _mixed(members: DataFrame) -> DataFrame:
     return members.join(mixed, "bucket")
 
 
-def _search_stars(members: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Confirmed links between the hubs of mixed buckets and the other members, and what is still
-    open: the members without the hubs, in their groups by then."""
-    hubs = members.groupBy("bucket").agg(F.max(F.struct("central", "node", "n", "sketch", "comp")).alias("hub"))
-    stars = staged(members.join(hubs, "bucket").where("node <> hub.node"), "stars")
-    apart = (F.col("comp") != F.col("hub.comp")) & (100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n"))
-    pairs = (stars.where(apart).select("node", "comp", "sketch", "hub", F.col("hub.node").alias("_of")).dropDuplicates(["node", "_of"])
-             .where(_likely(percent)("sketch", "hub.sketch"))
-             .select(F.col("node").alias("a"), F.col("_of").alias("b"), "comp", F.col("hub.comp").alias("_comp")))
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(x, y)`` of members whose groups differ and whose full sets are as similar as ``percent``."""
+    x, y = F.col("x"), F.col("y")
+    able = (x["comp"] != y["comp"]) & (100 * F.least(x["n"], y["n"]) >= percent * F.greatest(x["n"], y["n"]))
+    pairs = (pairs.where(able).select(x["node"].alias("a"), y["node"].alias("b"), "x", "y").dropDuplicates(["a", "b"])
+             .where(_likely(percent)("x.sketch", "y.sketch"))
+             .select("a", "b", F.col("x.comp").alias("comp_a"), F.col("y.comp").alias("comp_b")))
     for node, name in (("a", "_a"), ("b", "_b")):
         pairs = pairs.join(sets.select(F.col("node").alias(node), F.col("shingles").alias(name)), node)
     common = F.size(F.array_intersect("_a", "_b")).cast("long")
-    linked = staged(pairs.where(100 * common >= percent * (F.size("_a") + F.size("_b") - common))
-                    .select("a", "b", "comp", "_comp"), "links")
-    stars = stars.drop("hub")
+    return staged(pairs.where(100 * common >= percent * (F.size("_a") + F.size("_b") - common))
+                  .select("a", "b", "comp_a", "comp_b"), "links")
+
+
+def _search_stars(members: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links between the most central member of each bucket and the others, and the members of
+    buckets that still hold several groups, in their groups by then."""
+    own = F.struct("node", "n", "sketch", "comp")
+    hubs = members.groupBy("bucket").agg(F.max_by(own, F.struct("central", "node")).alias("y"))
+    linked = _confirmed(members.select("bucket", own.alias("x")).join(hubs, "bucket"), sets, percent)
     if not linked.isEmpty():  # groups grow by the new links only
-        grown = components(linked.select(F.col("comp").alias("a"), F.col("_comp").alias("b")))
-        stars = (stars.join(small_side(grown.withColumnRenamed("node", "comp")), "comp", "left")
-                 .withColumn("comp", F.coalesce("component", "comp")).drop("component"))
-    return linked.select("a", "b"), staged(_mixed(stars), "open-buckets")
+        grown = components(linked.select(F.col("comp_a").alias("a"), F.col("comp_b").alias("b")))
+        members = (members.join(small_side(grown.withColumnRenamed("node", "comp")), "comp", "left")
+                   .withColumn("comp", F.coalesce("component", "comp")).drop("component"))
+    return linked, staged(_mixed(members), "open-buckets")
+
+
+def _search_outsiders(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members outside a bucket's largest group and members of its other groups."""
+    sizes = members.groupBy("bucket", "comp").agg(F.count(F.lit(1)).alias("_size"))
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("_size", "comp"))["comp"].alias("_largest"))
+    placed = staged(members.join(largest, "bucket")
+                    .select("bucket", F.struct("node", "n", "sketch", "comp").alias("x"), (F.col("comp") != F.col("_largest")).alias("_out")),
+                    "outsiders")
+    others = placed.withColumnsRenamed({"x": "y", "_out": "_too"})
+    once = ~F.col("_too") | (F.col("x.node") < F.col("y.node"))
+    return _confirmed(placed.where("_out").join(others, "bucket").where(once), sets, percent)
 
 
 def groups(documents: DataFrame, *, text: str = "text", key: str = "doc_id", words: int = WORDS,
@@ -165,11 +182,9 @@ def groups(documents: DataFrame, *, text: str = "text", key: str = "doc_id", wor
     if not members.isEmpty():
         members = (members.dropDuplicates(["node"]).join(sets, "node")
                    .withColumn("bucket", F.explode(_fine_bands(percent)("shingles"))).drop("shingles"))
-        members = staged(members, "fine-buckets")
-        members = staged(_mixed(members), "open-buckets")
-    while not members.isEmpty():
-        more, members = _search_stars(members, sets, percent)
-        links = links.union(more)
+        more, members = _search_stars(staged(_mixed(staged(members, "fine-buckets")), "mixed-buckets"), sets, percent)
+        links = links.union(more).union(_search_outsiders(members, sets, percent))
+    links = links.select("a", "b")
 
     rows = signed.drop("bands", "sketch")
     rows = rows.join(components(links), "node", "left").withColumn("_comp", F.coalesce("component", "node")).drop("component")
