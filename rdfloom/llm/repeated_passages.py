@@ -5,8 +5,9 @@ eight-word run, their anchor, at the same place, so only texts around equal anch
 comparing.  The windows of one anchor place form a context.  Contexts that are equal as a
 whole are repeated as a whole.  Where they differ, at the edges of passages, the contexts of
 an anchor are the reference shard of a suffix automaton; each context is streamed through it
-and what it shares with another for a window's length or more is removed.  Anchors with more
-contexts than a task should hold are settled by counting each window instead.
+and what it shares with another for a window's length or more is removed.  Where an anchor has more
+contexts than a task should hold, longer anchors divide them again.  Contexts that even share the longest
+anchor differ in a few words at their ends and are settled by counting their windows.
 """
 
 from __future__ import annotations
@@ -25,17 +26,18 @@ from rdfloom.llm.staging import small_side
 from rdfloom.llm.words import run_hashes, words_of
 
 WINDOW = 35
-#: Words of an anchor.
+#: Words of an anchor, and of those that divide the contexts of a crowded one, as shares of a window.
 ANCHOR = 8
+FINER_ANCHORS = (0.6, 0.9)
 #: Contexts that one automaton holds at most.
 SHARD_CONTEXTS = 256
 
 _CONTEXT = "struct<anchor:bigint,context:bigint,start:int,windows:int>"
 
 
-def anchor_places(hashes: np.ndarray, window: int) -> np.ndarray:
+def anchor_places(hashes: np.ndarray, window: int, anchor: int = ANCHOR) -> np.ndarray:
     """For each window, the first place of the smallest anchor hash in it."""
-    width = window - ANCHOR + 1
+    width = window - anchor + 1
     place = np.arange(len(hashes))
     best, reach = hashes, 1
     while reach < width:  # combine two stretches into one up to twice as long
@@ -124,6 +126,22 @@ def _shards(window: int):
     return shards
 
 
+def _finer_contexts(window: int, anchor: int):
+    """The parts of each context whose windows share a longer anchor."""
+    def divide(contexts: pa.Array) -> pa.Array:
+        out = []
+        for words in contexts.to_pylist():
+            anchors = run_hashes(np.array(words, np.int64).astype(np.uint64), anchor)
+            place = anchor_places(anchors, window, anchor)[:len(words) - window + 1]
+            begins = np.flatnonzero(np.diff(place, prepend=-1))
+            ends = np.append(begins[1:], len(place)) + window - 1
+            out.append([{"anchor": int(anchors[place[a]].astype(np.int64)), "at": int(a), "words": words[a:b]}
+                        for a, b in zip(begins, ends, strict=True)])
+        return pa.array(out, pa.list_(pa.struct([("anchor", pa.int64()), ("at", pa.int32()), ("words", pa.list_(pa.int64()))])))
+
+    return F.arrow_udf(divide, "array<struct<anchor:bigint,at:int,words:array<bigint>>>")
+
+
 def _window_keys(window: int):
     def keys(contexts: pa.Array) -> pa.Array:
         return pa.array([run_hashes(np.array(c, np.int64).astype(np.uint64), window).astype(np.int64)
@@ -165,6 +183,13 @@ def _merged(parts: Column) -> Column:
     return F.aggregate(parts, F.array().cast("array<struct<first:int,stop:int>>"), add)
 
 
+def _in_shards(edges: DataFrame, window: int) -> DataFrame:
+    """What the contexts of each anchor share, where one automaton can hold them all."""
+    shards = edges.where(F.col("_kinds") <= SHARD_CONTEXTS).select("anchor", "_row", "start", "copies", "words")
+    return (shards.repartition("anchor").sortWithinPartitions("anchor")
+            .mapInArrow(_shards(window), "_row long, first int, stop int"))
+
+
 def passages(documents: DataFrame, row: Column, text: str, window: int) -> DataFrame:
     """``(_row, _passages)``: the repeated stretches of words of each text that has any."""
     texts = documents.select(row.alias("_row"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
@@ -186,16 +211,30 @@ def passages(documents: DataFrame, row: Column, text: str, window: int) -> DataF
              .select("_row", F.explode(F.arrays_zip("_wanted", "_words")).alias("z"))
              .select("_row", "z._wanted.*", F.col("z._words").alias("words")))
     edges = staged(edges, "edge-words")
-    shards = edges.where(F.col("_kinds") <= SHARD_CONTEXTS).select("anchor", "_row", "start", "copies", "words")
-    partly = (shards.repartition("anchor").sortWithinPartitions("anchor")
-              .mapInArrow(_shards(window), "_row long, first int, stop int"))
+    found = whole
+    for share in FINER_ANCHORS:
+        crowded = edges.where(F.col("_kinds") > SHARD_CONTEXTS)
+        if crowded.isEmpty():
+            break
+        found = found.union(_in_shards(edges, window))
+        finer = _finer_contexts(window, max(ANCHOR, round(share * window)))("words")
+        parts = staged(crowded.select("_row", "start", "copies", F.explode(finer).alias("c"))
+                       .select("_row", (F.col("start") + F.col("c.at")).alias("start"), "copies", "c.anchor", "c.words",
+                               F.xxhash64("c.words").alias("context")), "finer-contexts")
+        kinds = staged(parts.groupBy("anchor", "context")
+                       .agg(F.sum("copies").alias("copies"), F.min(F.struct("_row", "start", "words")).alias("one")), "finer-kinds")
+        again = small_side(kinds.where("copies > 1").select("anchor", "context"))
+        found = found.union(parts.where("copies = 1").join(again, ["anchor", "context"])
+                            .select("_row", "start", F.col("start") + F.size("words")))
+        several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("_kinds")).where("_kinds > 1")
+        edges = staged(kinds.join(several, "anchor").select("anchor", "copies", "_kinds", "one.*"), "edge-words")
 
     crowded = (edges.where(F.col("_kinds") > SHARD_CONTEXTS)
                .select("_row", "start", "copies", F.posexplode(_window_keys(window)("words")).alias("_at", "key")))
     again = crowded.groupBy("key").agg(F.sum("copies").alias("_n")).where("_n > 1").select("key")
     counted = (crowded.where("copies = 1").join(again, "key")
                .select("_row", (F.col("start") + F.col("_at")).alias("first"), (F.col("start") + F.col("_at") + window).alias("stop")))
-    found = (whole.union(partly).union(counted).groupBy("_row")
+    found = (found.union(_in_shards(edges, window)).union(counted).groupBy("_row")
              .agg(F.array_sort(F.collect_set(F.struct("first", "stop"))).alias("_parts")))
     return staged(found.select("_row", _merged(F.col("_parts")).alias("_passages")), "passages")
 
