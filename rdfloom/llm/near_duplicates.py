@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rdfloom.context import staged
-from rdfloom.llm.shingles import BINS, band_keys, fine_band_keys, set_digests, shingle_sets, signatures
+from rdfloom.llm.shingles import BINS, band_keys, fine_band_keys, fine_signatures, set_digests, shingle_sets, signatures
 from rdfloom.llm.staging import small_side
 from rdfloom.llm.words import mix
 from rdfloom.operators.components import components
@@ -56,13 +56,17 @@ def _signer(width: int):
 
 
 def _likely(percent: int):
-    """Whether two sketches, one byte per bin, agree often enough for a similarity of ``percent``."""
+    """Whether two sketches, one byte per bin, agree often enough for a similarity of ``percent``.
+
+    Small sets fill few bins, so theirs say less; ``sizes`` are those of the smaller sets.
+    """
     share = percent / 100
-    least = BINS * share - SKETCH_SLACK * (BINS * share * (1 - share)) ** 0.5
 
-    def likely(a: pa.Array, b: pa.Array) -> pa.Array:
-        left, right = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, BINS) for x in (a, b))
-        return pa.array((left == right).sum(axis=1) >= least)
+    def likely(a: pa.Array, b: pa.Array, sizes: pa.Array) -> pa.Array:
+        left, right = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), -1) for x in (a, b))
+        bins = left.shape[1]
+        drawn = np.minimum(bins, np.maximum(1, bins // BINS * sizes.to_numpy() / 2))
+        return pa.array((left == right).mean(axis=1) >= share - SKETCH_SLACK * (share * (1 - share) / drawn) ** 0.5)
 
     return F.arrow_udf(likely, "boolean")
 
@@ -88,16 +92,20 @@ def _digester(width: int):
     return F.arrow_udf(digests, "binary")
 
 
-def _fine_bands(percent: int):
+def _fine_signer(percent: int):
+    """Many long bands and a longer sketch for each set."""
     rows_per_band = round(np.log(FINE_CHANCE) / np.log(percent / 100)) if percent < 100 else BINS
 
-    def bands(sets: pa.Array) -> pa.Array:
+    def sign(sets: pa.Array) -> pa.Array:
         bounds = sets.offsets.to_numpy()
         hashes = sets.values.to_numpy().astype(np.uint64)[bounds[0]:bounds[-1]]
-        return pa.array(list(fine_band_keys(hashes, bounds - bounds[0], FINE_BANDS, rows_per_band).astype(np.int64)),
-                        pa.list_(pa.int64()))
+        values = fine_signatures(hashes, bounds - bounds[0])
+        keys = fine_band_keys(values, FINE_BANDS, rows_per_band).astype(np.int64)
+        return pa.StructArray.from_arrays([pa.array(list(keys), pa.list_(pa.int64())),
+                                           pa.array([row.tobytes() for row in mix(values).astype(np.uint8)], pa.binary())],
+                                          names=["bands", "sketch"])
 
-    return F.arrow_udf(bands, "array<bigint>")
+    return F.arrow_udf(sign, "struct<bands:array<bigint>,sketch:binary>")
 
 
 def _mixed(members: DataFrame) -> DataFrame:
@@ -112,7 +120,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     x, y = F.col("x"), F.col("y")
     able = (x["comp"] != y["comp"]) & (100 * F.least(x["n"], y["n"]) >= percent * F.greatest(x["n"], y["n"]))
     pairs = (pairs.where(able).select(x["node"].alias("a"), y["node"].alias("b"), "x", "y").dropDuplicates(["a", "b"])
-             .where(_likely(percent)("x.sketch", "y.sketch"))
+             .where(_likely(percent)("x.sketch", "y.sketch", F.least("x.n", "y.n")))
              .select("a", "b", F.col("x.comp").alias("comp_a"), F.col("y.comp").alias("comp_b")))
     for node, name in (("a", "_a"), ("b", "_b")):
         pairs = pairs.join(sets.select(F.col("node").alias(node), F.col("shingles").alias(name)), node)
@@ -159,15 +167,14 @@ def groups(documents: DataFrame, *, text: str = "text", key: str = "doc_id", wor
     signed = (documents.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
               .select("_key", _signer(words)("_text").alias("_s")).select("_key", "_s.*"))
     signed = staged(signed, "signatures")
-    nodes = (signed.where("node is not null").groupBy("node")
-             .agg(F.first("n_shingles").alias("n"), F.first("bands").alias("bands"),
-                  F.first("sketch").alias("sketch")))
-    members = nodes.select("node", "n", "sketch", F.explode("bands").alias("bucket"))
+    nodes = staged(signed.where("node is not null").groupBy("node")
+                   .agg(F.first("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "nodes")
+    members = nodes.select("node", F.explode("bands").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
     members = staged(members.join(crowded, "bucket"), "buckets")
     central = members.groupBy("node").agg(F.sum("_size").alias("central"))
-    members = staged(members.join(central, "node").select("bucket", "node", "n", "sketch", "central", F.col("node").alias("comp")),
-                     "members")
+    about = central.join(nodes, "node").select("node", "n", "sketch", "central", F.col("node").alias("comp"))
+    members = staged(members.select("bucket", "node").join(about, "node"), "members")
 
     # One text of every node that shares a bucket gives the node's full set.
     wanted = (signed.join(members.select("node").distinct(), "node")
@@ -181,8 +188,10 @@ def groups(documents: DataFrame, *, text: str = "text", key: str = "doc_id", wor
     links, members = _search_stars(members, sets, percent)
     if not members.isEmpty():
         members = (members.dropDuplicates(["node"]).join(sets, "node")
-                   .withColumn("bucket", F.explode(_fine_bands(percent)("shingles"))).drop("shingles"))
-        more, members = _search_stars(staged(_mixed(staged(members, "fine-buckets")), "mixed-buckets"), sets, percent)
+                   .select("node", "n", "central", "comp", _fine_signer(percent)("shingles").alias("_s")))
+        members = staged(members.select("node", "n", "central", "comp", "_s.*"), "fine-signatures")
+        mixed = _mixed(members.select("node", "comp", F.explode("bands").alias("bucket"))).select("bucket", "node")
+        more, members = _search_stars(staged(mixed.join(members.drop("bands"), "node"), "fine-buckets"), sets, percent)
         links = links.union(more).union(_search_outsiders(members, sets, percent))
     links = links.select("a", "b")
 
