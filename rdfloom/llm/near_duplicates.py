@@ -119,9 +119,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``(x, y)`` of members whose groups differ and whose full sets are as similar as ``percent``."""
     x, y = F.col("x"), F.col("y")
     able = (x["comp"] != y["comp"]) & (100 * F.least(x["n"], y["n"]) >= percent * F.greatest(x["n"], y["n"]))
-    pairs = (pairs.where(able).select(x["node"].alias("a"), y["node"].alias("b"), "x", "y").dropDuplicates(["a", "b"])
-             .where(_likely(percent)("x.sketch", "y.sketch", F.least("x.n", "y.n")))
-             .select("a", "b", F.col("x.comp").alias("comp_a"), F.col("y.comp").alias("comp_b")))
+    # Sketches are long, so they are compared where they are, before the pairs move.
+    pairs = (pairs.where(able).where(_likely(percent)("x.sketch", "y.sketch", F.least("x.n", "y.n")))
+             .select(x["node"].alias("a"), y["node"].alias("b"), x["comp"].alias("comp_a"), y["comp"].alias("comp_b"))
+             .dropDuplicates(["a", "b"]))
     for node, name in (("a", "_a"), ("b", "_b")):
         pairs = pairs.join(sets.select(F.col("node").alias(node), F.col("shingles").alias(name)), node)
     common = F.size(F.array_intersect("_a", "_b")).cast("long")
