@@ -8,6 +8,7 @@ taken until the source's words are nearest to its target.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -107,6 +108,6 @@ def mix(documents: DataFrame, *, text: str = "text", source: str = "source", key
     one_more = F.coalesce((F.struct("_rank", "_tie") <= F.col("_last")).cast("long"), F.lit(0))
     return (documents.withColumns(ranked)
             .join(small_side(cuts), F.col(source).eqNullSafe(F.col("_source")))
-            .withColumn("copies", F.col("_whole") + one_more)
+            .withColumn("copies", F.least(F.col("_whole") + one_more, F.lit(math.ceil(max_repeats)).cast("long")))
             .withColumn("taken", F.col("copies") * F.col("size"))
             .drop("_rank", "_tie", "_source", "_whole", "_last"))

@@ -61,3 +61,9 @@ def test_odd_rows_and_clashing_columns(spark):
     assert out.where("text is null").selectExpr("max(taken)").first()[0] == 0
     assert mixing.mix(df.limit(0)).count() == 0
     assert mixing.mix(df.where("text is null")).selectExpr("sum(taken)").first()[0] == 0
+
+
+def test_empty_texts_are_repeated_no_more_than_others(spark):
+    rows = [(i, "a b c", "big") for i in range(30)] + [(100 + i, "" if i % 2 else "a b", "few") for i in range(6)]
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1, 5)).collect()
+    assert max(r.copies for r in found) == 3
