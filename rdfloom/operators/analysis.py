@@ -5,6 +5,8 @@ Functions that read their input several times expect a stored table of distinct
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,6 +87,21 @@ def measurement_table(triples: DataFrame) -> DataFrame:
                     "species", "route", "source", "parameter", "value", "unit"))
 
 
+def statement_support(sources: dict[str, DataFrame]) -> DataFrame:
+    """Every distinct statement with its ``origins``, the names of the sources that give it, ascending, and
+    the number of ``records`` that do.
+
+    ``sources`` holds statement tables by name, in which each record gives a statement once.  Origins
+    travel as bits of one number, so both columns aggregate before the shuffle.
+    """
+    names = sorted(sources)
+    marked = [sources[name].select(*TRIPLE_COLUMNS, F.lit(1 << i).cast("bigint").alias("_from")) for i, name in enumerate(names)]
+    found = reduce(DataFrame.unionByName, marked).groupBy(*TRIPLE_COLUMNS).agg(
+        F.bit_or("_from").alias("_from"), F.count(F.lit(1)).alias("records"))
+    given = [F.when(F.col("_from").bitwiseAND(1 << i) != 0, F.lit(name)) for i, name in enumerate(names)]
+    return found.select(*TRIPLE_COLUMNS, F.array_compact(F.array(*given)).alias("origins"), "records")
+
+
 def graph_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Statements of only one graph: ``remove`` if only ``old`` has them, ``add`` if only ``new`` has."""
     marked = old.select(*TRIPLE_COLUMNS, F.lit(False).alias("_new")).unionByName(

@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rdfloom.context import run_dir, staged
-from rdfloom.functions.text import trimmed
+from rdfloom.functions.text import ANY_JSON, trimmed
 from rdfloom.operators import analysis, graph
 from rdfloom.operators.analysis import VOCABULARY as V
 from rdfloom.operators import envelope as env
 from rdfloom.operators.graph_compare import changed_subjects
 from rdfloom.operators.graph_rules import LinkRule, broken_rules
-from rdfloom.operators.mapping import TRIPLE_COLUMNS, Mappings, map_fields, triples_table
+from rdfloom.operators.linked_documents import linked_documents
+from rdfloom.operators.mapping import TRIPLE_COLUMNS, Mappings, map_fields, triples_table, typed_fields
 from rdfloom.operators.similar_text import near_texts
 from rdfloom.operators.transform import clean_unit, clean_value
+from rdfloom.operators.value_summary import summary_by
 from rdfloom.plans.common import (
-    NESTED_MODEL, accepted_drug_records, flat_statements, map_records, mapped_table, mappings, statements_of,
-    with_nested_triples,
+    NESTED_MODEL, accepted_drug_records, distinct_rows, evidence_objects, flat_statements, map_records, mapped_table,
+    mappings, statements_of, with_nested_triples,
 )
 from rdfloom.plans.rdf import all_statements
-from rdfloom.sources.tables import read_table
+from rdfloom.sources.tables import FLAT_TABLE_MODELS, read_table
 
 SAME_AS = "http://www.w3.org/2002/07/owl#sameAs"
 
@@ -124,3 +126,45 @@ def compare_evidence(old: DataFrame, new: DataFrame, maps: Mappings) -> DataFram
     """IRIs that the evidence objects of two loads, given as ``document``, describe differently."""
     graphs = [triples_table(with_nested_triples(objects, maps[NESTED_MODEL]), "triples") for objects in (old, new)]
     return changed_subjects(*graphs)
+
+
+def distinct_evidence(spark: SparkSession, base: str) -> DataFrame:
+    """``(document)``: the evidence objects, those with the same text once."""
+    return distinct_rows(evidence_objects(spark, base).select("document"), read_table(spark, base, "evidence_raw"))
+
+
+def statement_provenance(spark: SparkSession, base: str) -> DataFrame:
+    """Every statement of the knowledge graph with the tables and the number of records that support it:
+    what a withdrawn record would take away."""
+    maps = mappings(spark, base)
+    sources = {}
+    for table, model in FLAT_TABLE_MODELS.items():
+        df = read_table(spark, base, table)
+        rows = distinct_rows(df, df)
+        sources[table] = triples_table(map_records(rows, maps[model], typed_fields(rows)), "triples")
+    sources["evidence_raw"] = triples_table(with_nested_triples(distinct_evidence(spark, base), maps[NESTED_MODEL]), "triples")
+    return analysis.statement_support(sources)
+
+
+def pk_value_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Count, median and range of each drug's values by parameter, species, route and unit, from pk_data and
+    the evidence documents alike.  Units are compared in lower case and not converted."""
+    by = ["drug_id", "specie_id", "route_id", "parameter_id", "unit"]
+    table = read_table(spark, base, "pk_data")
+    table = table.distinct().withColumn("value", clean_value(table))
+    objects = distinct_evidence(spark, base).select(F.from_json("document", env.EVIDENCE_TABLE_TYPE, ANY_JSON).alias("d"))
+    measured = objects.select(F.col("d.drug.id").alias("drug_id"), F.col("d.species.id").alias("specie_id"),
+                              F.col("d.route.id").alias("route_id"), F.explode("d.measurements").alias("m"))
+    measured = measured.select("drug_id", "specie_id", "route_id", F.col("m.parameter.id").alias("parameter_id"),
+                               F.col("m.unit").alias("unit"), F.col("m.value").alias("value"))
+    values = table.select(*by, "value").unionByName(measured)
+    return summary_by(values.withColumn("unit", F.nullif(clean_unit(values), F.lit(""))), by)
+
+
+def write_linked_evidence(triples: DataFrame) -> DataFrame:
+    """Each evidence of a stored graph as one JSON-LD document with its drug, source, species, route and
+    parameters embedded; written as JSON Lines."""
+    folder = run_dir(triples.sparkSession, "linked-evidence")
+    documents = linked_documents(triples, V + "Evidence")
+    documents.write.json(folder)
+    return triples.sparkSession.read.schema(documents.schema).json(folder)

@@ -49,6 +49,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
+def distinct_rows(df: DataFrame, source: DataFrame) -> DataFrame:
+    """Each row of ``df`` once, in as many partitions as its ``source`` table has, or one per core."""
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, source.rdd.getNumPartitions())
+    return df.repartition(parts, *df.columns).distinct()
+
+
 def document_records(df: DataFrame, model: Model, field, iri_terms: dict[str, str],
                      keep: tuple[str, ...] = ()) -> DataFrame:
     """``(*keep, subject, value)``: one JSON-LD document per record with a subject."""
