@@ -3,20 +3,19 @@
 Documents with equal shingle sets become one node.  Nodes that agree in a whole band of
 their signatures share a bucket.  A bucket's most central node, its hub, is compared with the
 others; all pairs of a bucket are never listed.  Where this leaves nodes of a bucket in
-different groups, they get longer bands, many of them, in which hardly any but linked nodes
-agree.  The stars of these buckets are searched first; then the few members that are still outside
-a bucket's largest group are compared with the rest of it.  Every link is confirmed on the full sets.
+different groups, the links between these are searched by the rarest shingles of each node, of which
+linked nodes always share one.  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rdfloom.context import staged
-from rdfloom.llm.shingles import BINS, band_keys, fine_band_keys, fine_signatures, set_digests, shingle_sets, signatures
+from rdfloom.llm.shingles import BINS, band_keys, set_digests, shingle_sets, signatures
 from rdfloom.llm.staging import small_side
 from rdfloom.llm.words import mix
 from rdfloom.operators.components import components
@@ -26,9 +25,10 @@ WORDS, PERCENT = 5, 80
 #: Bins per band: 25 bands of 5 miss one in 20,000 pairs of similarity 0.8, one in 2,000,000 of 0.85.
 ROWS_PER_BAND = 5
 
-#: Longer bands for a second look, and how likely a pair of the least similarity agrees in one:
-#: about one such pair in 1,000 agrees in none.
-FINE_BANDS, FINE_CHANCE = 100, 0.07
+#: Slots in which the shingles of open buckets are counted, whatever their number; a power of two.
+SLOTS = 1 << 20
+#: Bits of a set's bit map, and the columns that hold them.
+BITS, BIT_WORDS = 256, ("bits_a", "bits_b", "bits_c", "bits_d")
 
 #: Bins that a candidate pair shares at least, as standard deviations below the expected number.
 SKETCH_SLACK = 5
@@ -92,20 +92,41 @@ def _digester(width: int):
     return F.arrow_udf(digests, "binary")
 
 
-def _fine_signer(percent: int):
-    """Many long bands and a longer sketch for each set."""
-    rows_per_band = round(np.log(FINE_CHANCE) / np.log(percent / 100)) if percent < 100 else BINS
+def _rarest_shingles(counts: np.ndarray, percent: int):
+    """For each set the shingles, with their places, among which it shares at least one with every linked set,
+    and a bit map of the set.
 
-    def sign(sets: pa.Array) -> pa.Array:
-        bounds = sets.offsets.to_numpy()
-        hashes = sets.values.to_numpy().astype(np.uint64)[bounds[0]:bounds[-1]]
-        values = fine_signatures(hashes, bounds - bounds[0])
-        keys = fine_band_keys(values, FINE_BANDS, rows_per_band).astype(np.int64)
-        return pa.StructArray.from_arrays([pa.array(list(keys), pa.list_(pa.int64())),
-                                           pa.array([row.tobytes() for row in mix(values).astype(np.uint8)], pa.binary())],
-                                          names=["bands", "sketch"])
-
-    return F.arrow_udf(sign, "struct<bands:array<bigint>,sketch:binary>")
+    A linked set lacks at most ``100 - percent`` hundredths of a set's shingles, so one more than
+    these, taken from the front of any order that is the same for all sets, are enough.  The order
+    starts with the shingles whose slot of ``counts`` is smallest; those counted once are left out.
+    A bit is set where an odd number of shingles falls, so bit maps differ in no more places than sets do.
+    """
+    def rarest(sets: pa.Array) -> pa.Array:
+        bounds = sets.offsets.to_numpy().astype(np.int64)
+        hashes = sets.values.to_numpy()[bounds[0]:bounds[-1]]
+        bounds -= bounds[0]
+        row = np.repeat(np.arange(len(sets)), np.diff(bounds))
+        seen = counts[hashes & (len(counts) - 1)]
+        order = np.lexsort((hashes, seen, row))  # rows stay where they are
+        place = np.arange(len(row)) - bounds[row]
+        kept = (place <= (100 - percent) * np.diff(bounds)[row] // 100) & (seen[order] > 1)
+        offsets = np.concatenate([[0], np.cumsum(np.bincount(row[kept], minlength=len(sets)))])
+        rare = pa.StructArray.from_arrays([pa.array(hashes[order][kept]), pa.array(place[kept])], names=["bucket", "place"])
+        odd = np.bincount(row * BITS + (hashes >> 24 & (BITS - 1)), minlength=len(sets) * BITS) % 2 == 1
+        words = np.packbits(odd.reshape(-1, BITS), axis=1).view(np.int64)
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), rare),
+                                           *map(pa.array, words.T.copy())], names=["rare", *BIT_WORDS])
+
+    return F.arrow_udf(rarest, f"struct<rare:array<struct<bucket:bigint,place:bigint>>,{','.join(w + ':bigint' for w in BIT_WORDS)}>")
+
+
+def _possible(percent: int) -> Column:
+    """Whether ``x`` and ``y``, whose first common shingle has the places given, can be linked; never wrong about links."""
+    x, y = F.col("x"), F.col("y")
+    both = x["n"] + y["n"]
+    differ = sum((F.bit_count(x[w].bitwiseXOR(y[w])) for w in BIT_WORDS), F.lit(0))
+    return (((100 + percent) * F.least(x["n"] - x["place"], y["n"] - y["place"]) >= percent * both)
+            & ((100 + percent) * (both - differ) >= 2 * percent * both))
 
 
 def _mixed(members: DataFrame) -> DataFrame:
@@ -115,13 +136,16 @@ def _mixed(members: DataFrame) -> DataFrame:
     return members.join(mixed, "bucket")
 
 
+def _able(percent: int) -> Column:
+    """Whether the members ``x`` and ``y`` of a pair are in different groups and near enough in size to be linked."""
+    x, y = F.col("x"), F.col("y")
+    return (x["comp"] != y["comp"]) & (100 * F.least(x["n"], y["n"]) >= percent * F.greatest(x["n"], y["n"]))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(x, y)`` of members whose groups differ and whose full sets are as similar as ``percent``."""
+    """Pairs ``(x, y)`` of members whose full sets are as similar as ``percent``."""
     x, y = F.col("x"), F.col("y")
-    able = (x["comp"] != y["comp"]) & (100 * F.least(x["n"], y["n"]) >= percent * F.greatest(x["n"], y["n"]))
-    # Sketches are long, so they are compared where they are, before the pairs move.
-    pairs = (pairs.where(able).where(_likely(percent)("x.sketch", "y.sketch", F.least("x.n", "y.n")))
-             .select(x["node"].alias("a"), y["node"].alias("b"), x["comp"].alias("comp_a"), y["comp"].alias("comp_b"))
+    pairs = (pairs.select(x["node"].alias("a"), y["node"].alias("b"), x["comp"].alias("comp_a"), y["comp"].alias("comp_b"))
              .dropDuplicates(["a", "b"]))
     for node, name in (("a", "_a"), ("b", "_b")):
         pairs = pairs.join(sets.select(F.col("node").alias(node), F.col("shingles").alias(name)), node)
@@ -135,7 +159,10 @@ def _search_stars(members: DataFrame, sets: DataFrame, percent: int) -> tuple[Da
     buckets that still hold several groups, in their groups by then."""
     own = F.struct("node", "n", "sketch", "comp")
     hubs = members.groupBy("bucket").agg(F.max_by(own, F.struct("central", "node")).alias("y"))
-    linked = _confirmed(members.select("bucket", own.alias("x")).join(hubs, "bucket"), sets, percent)
+    pairs = members.select("bucket", own.alias("x")).join(hubs, "bucket").where(_able(percent))
+    # Sketches are long, so they are compared where they are, before the pairs move.
+    likely = _likely(percent)("x.sketch", "y.sketch", F.least("x.n", "y.n"))
+    linked = _confirmed(pairs.where(likely), sets, percent)
     if not linked.isEmpty():  # groups grow by the new links only
         grown = components(linked.select(F.col("comp_a").alias("a"), F.col("comp_b").alias("b")))
         members = (members.join(small_side(grown.withColumnRenamed("node", "comp")), "comp", "left")
@@ -143,16 +170,27 @@ def _search_stars(members: DataFrame, sets: DataFrame, percent: int) -> tuple[Da
     return linked, staged(_mixed(members), "open-buckets")
 
 
-def _search_outsiders(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between members outside a bucket's largest group and members of its other groups."""
-    sizes = members.groupBy("bucket", "comp").agg(F.count(F.lit(1)).alias("_size"))
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("_size", "comp"))["comp"].alias("_largest"))
-    placed = staged(members.join(largest, "bucket")
-                    .select("bucket", F.struct("node", "n", "sketch", "comp").alias("x"), (F.col("comp") != F.col("_largest")).alias("_out")),
-                    "outsiders")
+def _search_open(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All links between different groups of ``members``, by the rarest shingles of their full sets.
+
+    Of the members that share a rare shingle, those outside the largest group are compared with the others.
+    """
+    sets = staged(members.select("node", "n", "comp").dropDuplicates(["node"]).join(sets, "node"), "open-sets")
+    slot = F.explode(F.transform("shingles", lambda h: h.bitwiseAND(SLOTS - 1)))
+    found = sets.select(slot.alias("slot")).groupBy("slot").agg(F.count(F.lit(1)).alias("n")).toArrow()
+    counts = np.zeros(SLOTS, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+
+    rare = sets.select("node", "n", "comp", _rarest_shingles(counts, percent)("shingles").alias("_s")).select("*", "_s.*")
+    rare = staged(rare.select("node", "n", "comp", *BIT_WORDS, F.inline("rare"))
+                  .select("bucket", F.struct("node", "n", "comp", "place", *BIT_WORDS).alias("x")), "rare-shingles")
+    sizes = rare.groupBy("bucket", "x.comp").agg(F.count(F.lit(1)).alias("_size"))
+    largest = (sizes.groupBy("bucket").agg(F.max(F.struct("_size", "comp"))["comp"].alias("_largest"), F.count(F.lit(1)).alias("_groups"))
+               .where("_groups > 1").drop("_groups"))
+    placed = staged(rare.join(largest, "bucket").select("bucket", "x", (F.col("x.comp") != F.col("_largest")).alias("_out")), "outsiders")
     others = placed.withColumnsRenamed({"x": "y", "_out": "_too"})
     once = ~F.col("_too") | (F.col("x.node") < F.col("y.node"))
-    return _confirmed(placed.where("_out").join(others, "bucket").where(once), sets, percent)
+    return _confirmed(placed.where("_out").join(others, "bucket").where(once & _able(percent) & _possible(percent)), sets, percent)
 
 
 def groups(documents: DataFrame, *, text: str = "text", key: str = "doc_id", words: int = WORDS,
@@ -188,12 +226,7 @@ def groups(documents: DataFrame, *, text: str = "text", key: str = "doc_id", wor
     sets = staged(sets, "sets")
     links, members = _search_stars(members, sets, percent)
     if not members.isEmpty():
-        members = (members.dropDuplicates(["node"]).join(sets, "node")
-                   .select("node", "n", "central", "comp", _fine_signer(percent)("shingles").alias("_s")))
-        members = staged(members.select("node", "n", "central", "comp", "_s.*"), "fine-signatures")
-        mixed = _mixed(members.select("node", "comp", F.explode("bands").alias("bucket"))).select("bucket", "node")
-        more, members = _search_stars(staged(mixed.join(members.drop("bands"), "node"), "fine-buckets"), sets, percent)
-        links = links.union(more).union(_search_outsiders(members, sets, percent))
+        links = links.union(_search_open(members, sets, percent))
     links = links.select("a", "b")
 
     rows = signed.drop("bands", "sketch")

@@ -16,8 +16,6 @@ import pyarrow as pa
 from rdfloom.llm.words import mix, run_hashes, words_of
 
 BINS = 128
-#: Permutations of ``BINS`` bins each that the bands for a second look are drawn from.
-FINE_PERMUTATIONS = 8
 _BIN_SHIFT = np.uint64(64 - 7)
 #: For each bin, all bins in the order in which it looks for a value.
 _ORDER = np.argsort(np.random.default_rng(7).random((BINS, BINS)), axis=1)
@@ -77,22 +75,6 @@ def band_keys(values: np.ndarray, rows_per_band: int) -> np.ndarray:
     return keys
 
 
-def fine_signatures(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """MinHash values of several permutations side by side."""
-    row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    values = []
-    for salt in range(1, FINE_PERMUTATIONS + 1):
-        other = mix(hashes ^ np.uint64(salt))
-        values.append(signatures(other[np.lexsort((other, row))], bounds))
-    return np.concatenate(values, axis=1)
-
-
-def fine_band_keys(values: np.ndarray, bands: int, rows_per_band: int) -> np.ndarray:
-    """Keys of many long bands, each of bins drawn from all of a signature's."""
-    bins = np.random.default_rng(11).permuted(np.tile(np.arange(values.shape[1]), (bands, 1)), axis=1)
-    return band_keys(values[:, bins[:, :rows_per_band].ravel()], rows_per_band)
-
-
 def set_digests(hashes: np.ndarray, bounds: np.ndarray) -> list[bytes | None]:
     """16 bytes that tell sets apart; ``None`` for empty sets."""
     sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes ^ np.uint64(salt)), dtype=np.uint64)])
