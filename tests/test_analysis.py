@@ -4,9 +4,10 @@ from pyspark.sql import functions as F
 from rdfloom.functions.iri import RDF_TYPE
 from rdfloom.operators import analysis
 from rdfloom.operators.analysis import VOCABULARY as V, XSD
-from rdfloom.operators.mapping import Mappings
+from rdfloom.operators.graph import distinct_triples, write_ntriples
+from rdfloom.operators.mapping import _RULE_COLUMNS, TRIPLE_TYPE, Mappings
 from rdfloom.operators.transform import clean_unit, clean_value
-from rdfloom.plans.common import statements_of
+from rdfloom.plans.common import statements_by_subject, statements_of
 
 TRIPLES = "s string, p string, o string, o_kind string, datatype string, lang string"
 
@@ -117,3 +118,25 @@ def test_mapping_applies_transforms_to_the_original_fields(spark):
     assert {(r.s[-1], r.p.removeprefix(V), r.o) for r in found.collect()} == {
         ("1", "value", "1200.0"), ("1", "unit", "ng/ml"), ("1", "copy", "1.2e+03"), ("2", "value", "12.5"),
         ("2", "copy", "12,500"), ("3", "unit", "h"), ("3", "copy", "n/a"), ("4", "copy", "1e999")}
+
+
+def test_statements_of_one_subject_meet_before_rows_are_mapped(spark):
+    rule = dict.fromkeys(_RULE_COLUMNS) | {"model_name": "PK", "model_file": "pk", "source_type": "OBJECT", "base_iri": "http://x/",
+                                           "subject_template": "pk/{ID}", "predicate_iri": "http://x/value", "object_kind": "literal"}
+    rules = [rule | {"rule_id": i, "object_field": f} for i, f in enumerate(("VALUE", "UNIT"))]
+    maps = Mappings.from_table(spark.createDataFrame(rules, "rule_id int, " + ", ".join(f"{c} string" for c in _RULE_COLUMNS[1:])))
+    rows = [(1, "a", "b"), (1, "a", "b"), (1, "c", None), (None, "a", "b"), (2, "a", "a"), (3, None, None)]
+    frames = {"PK": spark.createDataFrame(rows, "id bigint, value string, unit string")}
+    plain = statements_of(frames, maps)
+    found = distinct_triples(statements_by_subject(spark, frames, maps, other=plain.where("s like '%1'")))
+    assert sorted((r.s[-1], r.o) for r in found.collect()) == [("1", "a"), ("1", "b"), ("1", "c"), ("2", "a")]
+    alone = distinct_triples(statements_by_subject(spark, frames, maps))
+    assert alone._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
+def test_ntriples_files_are_small_and_read_back(spark, tmp_path):
+    rows = [(f"http://x/{i}", "http://x/a-long-property-name", "value", "literal", None, None) for i in range(2000)]
+    write_ntriples(spark.createDataFrame(rows, TRIPLE_TYPE).coalesce(1), str(tmp_path / "graph"))
+    lines = [r.value for r in spark.read.text(str(tmp_path / "graph")).collect()]
+    assert len(lines) == 2000 and '<http://x/7> <http://x/a-long-property-name> "value" .' in lines
+    assert sum(f.stat().st_size for f in (tmp_path / "graph").glob("part-*")) * 4 < sum(map(len, lines))
