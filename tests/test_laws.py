@@ -38,6 +38,10 @@ def test_tables_jsonld_reads_back_as_flat_statements(spark, small, flat):
     assert _triples(_read_back(rdf.tables_to_jsonld(spark, small))) == flat
 
 
+def test_tables_jsonld_files_are_compressed(spark, small):
+    assert all(f.endswith(".json.gz") for f in rdf.tables_to_jsonld(spark, small).inputFiles())
+
+
 def test_drug_jsonld_round_trip(spark, small):
     back = Counter(tuple(r)[1:] for r in rdf.jsonld_to_triples(spark, small).collect())
     drug = _triples(common.flat_statements(spark, small, tables={"drug": "DRUG"}))
