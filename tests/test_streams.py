@@ -121,3 +121,20 @@ def test_rate_cap_and_copy_resume(spark, tmp_path):
     jobs.run(jobs.start_topic_copy(spark, topic, out, copy_ckpt, columns=["value"]))
     copied = [int(bytes(r.value).decode()) for r in spark.read.parquet(out).collect()]
     assert sorted(copied) == list(range(26_000))
+
+
+def test_new_nested_stream_divides_its_state_by_cores(spark, maps, tmp_path):
+    topic, out, ckpt = _dir(tmp_path, "t"), _dir(tmp_path, "o"), _dir(tmp_path, "c")
+    _publish_envelopes(spark, topic, [_nested({"id": "a", "b": []})])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    jobs.run(jobs.start_nested_mapping(spark, topic, maps, out, ckpt))
+    stores = spark.read.format("state-metadata").load(ckpt).first()["numPartitions"]
+    assert stores == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_both_mapping_streams_run_side_by_side(spark, maps, tmp_path):
+    topic, out = _dir(tmp_path, "t"), _dir(tmp_path, "o")
+    _publish_envelopes(spark, topic, [_nested({"id": "a", "b": []}), _flat({"ID": "1"}), ("?", None, None, None, None)])
+    subjects = [json.loads(r.value)["@id"] for r in jobs.map_both(spark, topic, maps, {}, out).collect()]
+    assert len(subjects) == 2 and "http://b/doc/a" in subjects
