@@ -2,12 +2,14 @@
 
 A document's strength is a weighted sum of features of its whole text.  The weights are
 learnt from pairs of a good and a bad document: the chance that the good one wins is the
-logistic function of the difference of their strengths.  The cut between good and bad is
+logistic function of the difference of their strengths.  Documents meet in blocks that one
+task can hold, and the weights of all blocks are averaged.  The cut between good and bad is
 the quantile of the training strengths at the share of bad documents.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,15 +17,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rdfloom.llm.words import mix, text_slices, words_of
+from rdfloom.context import staged
+from rdfloom.llm.staging import small_side
+from rdfloom.llm.words import text_slices, words_of
 
-#: Labelled documents that a model is fitted on at most.
-TRAINING_ROWS = 20_000
+#: Labelled documents that meet in one task, about.
+BLOCK_ROWS = 5_000
 #: Scores from here on count as good; the cut lies here.
 GOOD_SCORE = 0.3
 #: Pseudo bytes of average text added to each document, so that short ones stay near the average.
 PRIOR_BYTES = 50
 PAIRS, STEPS, RATE, RIDGE = 20_000, 400, 0.02, 1e-4
+#: Parts of a unit that strengths are counted by for the cut.
+CUT_PARTS = 4096
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -77,44 +83,76 @@ def inputs(features: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return np.hstack([spectrum, repeated, stuttered, np.sqrt(stuttered)])
 
 
-def fit(features: np.ndarray, good: np.ndarray, seed: int = 0) -> QualityModel:
-    """Fit strengths to labelled features; with one label only, every score is 0.5."""
-    total = features[:, :256].sum(axis=0, dtype=np.float64) + 1e-3
-    shares = total / total.sum()
-    x = inputs(features, shares)
+def pair_weights(features: np.ndarray, good: np.ndarray, shares: np.ndarray, seed: int = 0) -> np.ndarray | None:
+    """Weights learnt from pairs in which every document takes part; ``None`` with one label only."""
     winners, losers = np.flatnonzero(good), np.flatnonzero(~good)
     if not len(winners) or not len(losers):
-        return QualityModel(shares, np.zeros(x.shape[1]), float(np.log(GOOD_SCORE / (1 - GOOD_SCORE))), 1.0)
+        return None
+    x = inputs(features, shares)
     scale = x.std(axis=0) + 1e-3
-    z, pick = x / scale, np.random.default_rng(seed)
-    ahead = z[pick.choice(winners, PAIRS)] - z[pick.choice(losers, PAIRS)]
+    z, pick = (x / scale).astype(np.float32), np.random.default_rng(seed)
+    pairs = max(PAIRS, len(good))
+    ahead = z[pick.permutation(np.resize(winners, pairs))] - z[pick.permutation(np.resize(losers, pairs))]
     weights, speed = np.zeros(x.shape[1]), np.zeros(x.shape[1])
     for _ in range(STEPS):
-        upset = 1 / (1 + np.exp(np.clip(ahead @ weights, -700, 700)))
-        speed = 0.9 * speed + ahead.T @ upset / PAIRS - RIDGE * weights
+        upset = 1 / (1 + np.exp(np.clip(ahead @ weights.astype(np.float32), -80, 80)))
+        speed = 0.9 * speed + ahead.T @ upset / pairs - RIDGE * weights
         weights = weights + RATE * speed
-    strengths = z @ weights
-    return QualityModel(shares, weights / scale, float(np.quantile(strengths, len(losers) / len(good))),
-                        float(strengths.std()) or 1.0)
+    return weights / scale
 
 
 def train(documents: DataFrame, labels: DataFrame, *, text: str = "text", key: str = "doc_id",
-          label: str = "quality", max_rows: int = TRAINING_ROWS) -> QualityModel:
-    """Fit a model on at most ``max_rows`` labelled documents, drawn by a hash of their key.
+          label: str = "quality", block_rows: int = BLOCK_ROWS) -> QualityModel:
+    """Fit a model on all labelled documents; with one label only, every score is 0.5.
 
     ``labels`` holds ``key`` and ``label`` (1 good, 0 bad; other values and null keys are not used).
-    Only the sample's features, at most ``max_rows`` short rows, reach the driver.
+    Documents are dealt into blocks of about ``block_rows`` by a hash of their key.  Only sums, each
+    block's weights and counts of strengths reach the driver.
     """
-    sample = (labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull())
-              .groupBy(F.col(key).alias("_key")).agg(F.max(F.col(label)).alias("_good"))
-              .orderBy(F.xxhash64("_key"), "_key").limit(max_rows))
+    known = (labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull())
+             .groupBy(F.col(key).alias("_key")).agg(F.max(F.col(label)).alias("_good")))
     measured = F.arrow_udf(_feature_bytes, "binary")
-    rows = (documents.join(F.broadcast(sample), F.col(key) == F.col("_key"))
-            .select("_key", F.coalesce(F.col(text), F.lit("")).alias("_text"), "_good")
-            .select("_key", measured("_text").alias("_features"), "_good")
-            .toArrow().sort_by([("_key", "ascending"), ("_features", "ascending")]))
-    features = np.frombuffer(b"".join(rows["_features"].to_pylist()), np.float32).reshape(-1, 260)
-    return fit(features, rows["_good"].to_numpy() == 1)
+    rows = staged(documents.join(small_side(known), F.col(key) == F.col("_key"))
+                  .select("_key", F.coalesce(F.col(text), F.lit("")).alias("_text"), "_good")
+                  .select("_key", measured("_text").alias("_features"), "_good"), "quality-features")
+
+    sums = rows.select("_features").mapInArrow(_byte_totals, "total binary").toArrow()["total"].to_pylist()
+    total = sum(map(np.frombuffer, sums), np.zeros(256)) + 1e-3
+    shares = total / total.sum()
+    n, bad = rows.agg(F.count(F.lit(1)), F.count_if(F.col("_good") == 0)).first()
+
+    def block_weights(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("_key", "ascending"), ("_features", "ascending")])
+        weights = pair_weights(_features(block["_features"]), block["_good"].to_numpy() == 1, shares)
+        found = [] if weights is None else [(len(block), weights.tobytes())]
+        return pa.table({"n": pa.array([f[0] for f in found], pa.int64()), "weights": pa.array([f[1] for f in found], pa.binary())})
+
+    block = F.pmod(F.xxhash64("_key"), F.lit(max(1, -(-n // block_rows))))
+    blocks = sorted(rows.groupBy(block.alias("_block")).applyInArrow(block_weights, "n long, weights binary").collect())
+    if not blocks:
+        none = inputs(np.zeros((1, 260), np.float32), shares).shape[1]
+        return QualityModel(shares, np.zeros(none), float(np.log(GOOD_SCORE / (1 - GOOD_SCORE))), 1.0)
+    weights = np.average([np.frombuffer(b["weights"]) for b in blocks], axis=0, weights=[b["n"] for b in blocks])
+
+    def parts(features: pa.Array) -> pa.Array:
+        return pa.array(np.round(inputs(_features(features), shares) @ weights * CUT_PARTS).astype(np.int64))
+
+    counts = rows.select(F.arrow_udf(parts, "long")("_features").alias("part")).groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+    cut, mean, square = counts.agg(F.percentile("part", F.lit(bad / n), F.col("n")), F.sum(F.col("n") * F.col("part")) / n,
+                                   F.sum(F.col("n") * F.col("part") * F.col("part")) / n).first()
+    return QualityModel(shares, weights, cut / CUT_PARTS, float(np.sqrt(max(square - mean * mean, 0))) / CUT_PARTS or 1.0)
+
+
+def _features(rows: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.to_pylist()), np.float32).reshape(-1, 260)
+
+
+def _byte_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each byte occurs in a partition's texts."""
+    total = np.zeros(256)
+    for batch in batches:
+        total += _features(batch.column(0))[:, :256].sum(axis=0, dtype=np.float64)
+    yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["total"])
 
 
 def _feature_bytes(texts: pa.Array) -> pa.Array:

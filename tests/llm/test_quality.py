@@ -31,6 +31,21 @@ def test_unseen_documents_are_ranked(spark):
     assert np.allclose(again.weights, model.weights)
 
 
+def test_small_blocks_rank_unseen_documents_too(spark):
+    rng = random.Random(2)
+    labels = [(i, int(rng.random() < 0.8)) for i in range(600)]
+    df = spark.createDataFrame([(i, made_up(rng, good), "en", "s", 0) for i, good in labels], SCHEMA)
+    model = quality.train(df, spark.createDataFrame([x for x in labels if x[0] % 3], "doc_id long, quality int"), block_rows=100)
+    scores = {r[0]: r[1] for r in df.select("doc_id", quality.quality_score(model, df.text)).collect()}
+    assert np.mean([(scores[i] >= quality.GOOD_SCORE) == good for i, good in labels if i % 3 == 0]) > 0.95
+
+
+def test_every_labelled_document_counts(spark):
+    df = spark.range(21_000).selectExpr("id as doc_id", "if(id % 7 = 0, 'z', 'ab') as text", "int(id % 5 > 0) as quality")
+    shares = quality.train(df.drop("quality"), df.drop("text")).shares
+    assert np.allclose(shares[[97, 98, 122]], np.array([18_000, 18_000, 3_000]) / 39_000, rtol=1e-4)
+
+
 def test_odd_texts_get_scores(spark):
     df = spark.createDataFrame(odd_documents(), SCHEMA)
     labels = spark.createDataFrame([(i, i % 2) for i in range(40)] + [(None, 1), (3, None), (4, 7)],
