@@ -1,10 +1,10 @@
 """The current state of every record in a topic, kept as a table that a stream brings up to date.
 
-A table is a folder.  ``data`` holds rows by bucket, a hash of the record's key.  A micro-batch
-writes the buckets that it touches anew, beside the old ones, and then a row per bucket to
-``versions`` that says where its rows are.  Readers use the latest version, so they never see half
-a batch.  The newest message of a record wins, so a batch that is repeated after a failure, or
-arrives late, gives the same table.
+A table is a folder of layers.  A micro-batch writes its records as a layer of their own under ``data``;
+whenever enough layers of one level have gathered, they are merged into one of the next.  So a record is
+written anew a few times, however large the table grows.  ``versions`` says which layers count.  Readers
+use the latest version, so they never see half a batch.  The newest message of a record wins, so a batch
+that is repeated after a failure, or arrives late, gives the same table.
 """
 
 from __future__ import annotations
@@ -24,11 +24,13 @@ from rdfloom.streaming.jobs import run, stage_topic
 
 KEY = ["model_name", "record_id"]
 _ROWS = ("model_name string, record_id string, ts timestamp, topic_partition int, topic_offset bigint, source_type string, "
-         "model_file string, document string, row map<string,string>, bucket int")
-_VERSIONS = "bucket int, folder string, version bigint"
+         "model_file string, document string, row map<string,string>")
+_VERSIONS = "level int, folder string, buckets int, version bigint"
 
-#: Buckets of a new table.
+#: Parts, by a hash of the record's key, in which layers of a new table are merged.
 BUCKETS = 64
+#: Layers of one level that are merged into one of the next.
+LAYERS = 8
 
 
 def record_id(maps: Mappings) -> Column:
@@ -50,48 +52,49 @@ class CurrentRecords:
     """The table of current records in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
-        self.spark, self.folder, self.buckets = spark, folder, buckets
+        self.spark, self.folder = spark, folder
         spark.createDataFrame([], _VERSIONS).write.mode("append").partitionBy("version").parquet(f"{folder}/versions")
         versions = spark.read.schema(_VERSIONS).parquet(f"{folder}/versions")
         self.version = versions.agg(F.max("version")).first()[0] or 0
-        self.places = {r["bucket"]: r["folder"] for r in versions.where(F.col("version") == self.version).collect()}
-        self.buckets = len(self.places) or buckets
+        latest = versions.where(F.col("version") == self.version).collect()
+        self.layers = [(r["level"], r["folder"]) for r in latest]
+        self.buckets = latest[0]["buckets"] if latest else buckets
 
-    def _read(self, buckets: list[int]) -> DataFrame:
-        paths = [f"{self.folder}/data/{self.places[b]}/bucket={b}" for b in buckets if self.places.get(b)]
-        if not paths:
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], _ROWS)
-        rows = self.spark.read.schema(_ROWS.removesuffix(", bucket int")).parquet(*paths)
-        return rows.withColumn("bucket", self._bucket())
+        return self.spark.read.schema(_ROWS).parquet(*[f"{self.folder}/data/{f}" for f in folders])
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*KEY), F.lit(self.buckets)).cast("int")
+    def _write(self, rows: DataFrame) -> str:
+        place = uuid.uuid4().hex
+        rows.write.parquet(f"{self.folder}/data/{place}")
+        return place
+
+    @staticmethod
+    def _newest(rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*[c for c in rows.columns if c not in KEY]), F.struct("ts", "topic_partition", "topic_offset"))
+        return rows.groupBy(*KEY).agg(newest.alias("r")).select(*KEY, "r.*")
 
     def merge(self, records: DataFrame) -> None:
         """Bring the table up to date with ``records``, whose columns are those of the table."""
-        records = records.withColumn("bucket", self._bucket())
-        touched = [r[0] for r in records.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        both = self._read(touched).unionByName(records.select(*self._columns(), "bucket")).repartition("bucket")
-        newest = F.max_by(F.struct(*[c for c in self._columns() if c not in KEY]), F.struct("ts", "topic_partition", "topic_offset"))
-        merged = both.groupBy("bucket", *KEY).agg(newest.alias("r")).select("bucket", *KEY, "r.*")
-        place = uuid.uuid4().hex
-        merged.write.partitionBy("bucket").parquet(f"{self.folder}/data/{place}")
-        places = {b: self.places.get(b, "") for b in range(self.buckets)} | dict.fromkeys(touched, place)
-        rows = [(b, p, self.version + 1) for b, p in places.items()]
+        layers = [*self.layers, (0, self._write(records.select(*self._columns())))]
+        level = 0
+        while len(full := [f for at, f in layers if at == level]) >= LAYERS:
+            merged = self._write(self._newest(self._read(full).repartition(self.buckets, *KEY)))
+            level += 1
+            layers = [x for x in layers if x[0] != level - 1] + [(level, merged)]
+        rows = [(at, f, self.buckets, self.version + 1) for at, f in layers]
         (self.spark.createDataFrame(rows, _VERSIONS).coalesce(1).write.mode("append").partitionBy("version")
          .parquet(f"{self.folder}/versions"))
-        self.version, self.places = self.version + 1, places
+        self.version, self.layers = self.version + 1, layers
 
     @staticmethod
     def _columns() -> list[str]:
-        return [field.split()[0] for field in _ROWS.split(", ")][:-1]
+        return [field.split()[0] for field in _ROWS.split(", ")]
 
     def read(self) -> DataFrame:
         """One row per record: its key and the newest message's time and envelope."""
-        rows = self._read(list(self.places))
-        return rows.drop("bucket", "topic_partition", "topic_offset")
+        return self._newest(self._read([f for _, f in self.layers])).drop("topic_partition", "topic_offset")
 
 
 def start_current_records(messages: DataFrame, maps: Mappings, folder: str, checkpoint: str, trigger: str | None = None,
@@ -121,6 +124,6 @@ def start_unidentified(messages: DataFrame, maps: Mappings, output: str, checkpo
 def topic_current_records(spark: SparkSession, base: str) -> DataFrame:
     """The newest message of every record, after the whole topic was streamed into a table."""
     maps, topic, folder = mappings(spark, base), stage_topic(spark, base), run_dir(spark, "current-records")
-    run(start_current_records(topics.stream_topic(spark, topic), maps, folder, f"{folder}-checkpoint"))
-    run(start_unidentified(topics.stream_topic(spark, topic), maps, f"{folder}-quarantine", f"{folder}-quarantine-checkpoint"))
+    run(start_current_records(topics.stream_topic(spark, topic), maps, folder, f"{folder}-checkpoint"),
+        start_unidentified(topics.stream_topic(spark, topic), maps, f"{folder}-quarantine", f"{folder}-quarantine-checkpoint"))
     return CurrentRecords(spark, folder).read()

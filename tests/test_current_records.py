@@ -39,3 +39,13 @@ def test_batches_order_and_restarts_do_not_matter(spark, sf001, tmp_path):
         found = {(r.model_name, r.record_id): (r.ts, r.row or {}, r.document) for r in again.read().collect()}
         assert found == {key: (m[0], *m[3:]) for key, m in newest.items()}
         assert again.read().count() == len(newest) and again.buckets == 4
+
+
+def test_a_growing_table_is_not_written_anew_by_every_batch(spark, tmp_path):
+    table = CurrentRecords(spark, str(tmp_path / "table"), buckets=2)
+    for i in range(17):
+        table.merge(spark.range(5 * i, 5 * i + 5, 1, 1).selectExpr(
+            "'DRUG' as model_name", "string(id) as record_id", "timestamp_seconds(id) as ts", "0 as topic_partition",
+            "id as topic_offset", "'OBJECT' as source_type", "'m' as model_file", "string(null) as document", "map('ID', string(id)) as row"))
+    written = spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path / "table/data")).count()
+    assert table.read().count() == 85 and written <= 2 * 85
