@@ -140,3 +140,11 @@ def test_ntriples_files_are_small_and_read_back(spark, tmp_path):
     lines = [r.value for r in spark.read.text(str(tmp_path / "graph")).collect()]
     assert len(lines) == 2000 and '<http://x/7> <http://x/a-long-property-name> "value" .' in lines
     assert sum(f.stat().st_size for f in (tmp_path / "graph").glob("part-*")) * 4 < sum(map(len, lines))
+
+
+def test_property_counts_move_no_subject_twice(spark):
+    one_place = spark.createDataFrame([("a", RDF_TYPE, "C", "iri", None, None)], TRIPLES).repartition(3, "s")
+    counts = analysis.class_property_counts(one_place)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in counts.collect()] == [("C", RDF_TYPE, 1, 1, 1)]
+    assert plan.count("hashpartitioning(s#") == 1
