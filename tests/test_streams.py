@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rdfloom.operators import envelope as env
 from rdfloom.operators.jsonld import jsonld_triples
 from rdfloom.operators.mapping import Mappings
+from rdfloom.plans.common import mappings
 from rdfloom.sources import topics
 from rdfloom.streaming import jobs
 
@@ -138,3 +139,9 @@ def test_both_mapping_streams_run_side_by_side(spark, maps, tmp_path):
     _publish_envelopes(spark, topic, [_nested({"id": "a", "b": []}), _flat({"ID": "1"}), ("?", None, None, None, None)])
     subjects = [json.loads(r.value)["@id"] for r in jobs.map_both(spark, topic, maps, {}, out).collect()]
     assert len(subjects) == 2 and "http://b/doc/a" in subjects
+
+
+def test_records_of_one_small_file_are_dealt_to_all_cores(spark, sf001, tmp_path):
+    entities = jobs.evidence_entity_stream(spark, str(tmp_path), mappings(spark, sf001))
+    plan = entities._jdf.queryExecution().analyzed().toString()
+    assert "RepartitionByExpression [seq" in plan
