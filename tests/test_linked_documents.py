@@ -1,6 +1,7 @@
 import json
 
 from rdfloom.functions.iri import RDF_TYPE
+from rdfloom.operators import linked_documents as linked
 from rdfloom.operators.analysis import statement_support
 from rdfloom.operators.linked_documents import linked_documents
 
@@ -52,6 +53,20 @@ def test_documents_hold_all_that_links_lead_to(spark):
     assert linked_documents(graph, "none").count() == 0
 
 
+def test_links_are_followed_only_from_subjects_within_reach(spark, monkeypatch):
+    stored, write = {}, linked.staged
+
+    def remembered(df, name):
+        stored[name] = write(df, name)
+        return stored[name]
+
+    monkeypatch.setattr(linked, "staged", remembered)
+    rows = [("e", RDF_TYPE, "E", "iri", None, None), ("e", "drug", "d", "iri", None, None), ("d", "name", "x", "literal", None, None)]
+    rows += [(f"m{i}", "drug", "d", "iri", None, None) for i in range(50)]
+    assert [r.statements for r in linked_documents(spark.createDataFrame(rows, TRIPLES), "E").collect()] == [3]
+    assert stored["links"].count() == 1
+
+
 def test_support_names_each_source_once(spark):
     a, b = ("s", "p", "o", "literal", None, None), ("s", "p", "O", "literal", None, None)
     sources = {"z": [a, a, b], "m": [a], "k": [("t", "p", "o", "iri", None, None)]}
