@@ -97,6 +97,20 @@ def test_measurements_take_context_from_their_evidence(spark):
         ("m1", None, "d1", ["B", "b"], None, None, None, None, "1", None)]
 
 
+def test_measurements_need_no_stored_graph(spark, monkeypatch):
+    stored, write = {}, analysis.staged
+
+    def planned(df, name):
+        stored[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, name)
+
+    monkeypatch.setattr(analysis, "staged", planned)
+    rows = [_iri("m", RDF_TYPE, V + "PKMeasurement"), _text("m", "value", "1"), _text("m", "value", "1")]
+    found = analysis.measurement_table(spark.createDataFrame(rows, TRIPLES).repartition(3, "s"))
+    assert [r.value for r in found.collect()] == ["1"]
+    assert stored["subject-properties"].count("hashpartitioning(") == 1
+
+
 def test_properties_are_counted_per_class(spark):
     rows = [_iri("a", RDF_TYPE, "A"), _iri("a", RDF_TYPE, "B"), _iri("b", RDF_TYPE, "A"), _text("a", "n", "1"),
             _text("b", "n", "1"), _text("b", "n", "1", XSD + "double"), _text("c", "n", "1")]
