@@ -73,3 +73,13 @@ def test_support_names_each_source_once(spark):
     found = statement_support({k: spark.createDataFrame(v, TRIPLES) for k, v in sources.items()}).collect()
     assert {tuple(r)[:3]: (r.origins, r.records) for r in found} == {
         ("s", "p", "o"): (["m", "z"], 3), ("s", "p", "O"): (["z"], 1), ("t", "p", "o"): (["k"], 1)}
+
+
+def test_support_moves_no_statement_twice(spark):
+    a = ("s", "p", "o", "literal", None, None)
+    sources = {"x": spark.createDataFrame([a, a], TRIPLES).repartition(3, "s"),
+               "y": spark.createDataFrame([(*a, 5)], TRIPLES + ", records bigint").repartition(3, "s")}
+    support = statement_support(sources)
+    plan = support._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 2
+    assert [(r.origins, r.records) for r in support.collect()] == [(["x", "y"], 7)]
