@@ -4,6 +4,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from rdfloom.functions.iri import RDF_TYPE
+from rdfloom.operators import graph_rules
 from rdfloom.operators.graph_compare import changed_subjects
 from rdfloom.operators.graph_rules import LinkRule, broken_rules
 from rdfloom.operators.similar_text import near_texts
@@ -68,6 +69,19 @@ def test_only_real_changes_count(spark):
     assert changed_subjects(frames[0], frames[0].orderBy(F.rand(1))).count() == 0
 
 
+def test_links_that_keep_all_rules_are_not_stored(spark, monkeypatch):
+    stored, write = {}, graph_rules.staged
+
+    def remembered(df, name):
+        stored[name] = write(df, name)
+        return stored[name]
+
+    monkeypatch.setattr(graph_rules, "staged", remembered)
+    rows = [("a", RDF_TYPE, "A", "iri", None, None), ("a", "text", "x", "literal", None, None)]
+    assert broken_rules(spark.createDataFrame(rows, TRIPLES), [LinkRule("A", "text", 1, 1, None)]).collect() == []
+    assert stored["judged-links"].count() == 0
+
+
 def test_each_rule_is_broken_by_those_who_break_it(spark):
     rules = [LinkRule("A", "one", 1, 1, "B"), LinkRule("A", "any", 0, None, "B"), LinkRule("A", "text", 2, 2, None)]
     rows = [(s, RDF_TYPE, c) for s, c in (("good", "A"), ("bad", "A"), ("none", "A"), ("b1", "B"), ("b2", "B"), ("c", "C"))]
