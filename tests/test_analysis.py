@@ -7,6 +7,7 @@ from rdfloom.operators.analysis import VOCABULARY as V, XSD
 from rdfloom.operators.graph import distinct_triples, write_ntriples
 from rdfloom.operators.mapping import _RULE_COLUMNS, TRIPLE_TYPE, Mappings
 from rdfloom.operators.transform import clean_unit, clean_value
+from rdfloom.plans.analysis import write_checked
 from rdfloom.plans.common import statements_by_subject, statements_of
 
 TRIPLES = "s string, p string, o string, o_kind string, datatype string, lang string"
@@ -42,6 +43,17 @@ def test_literals_are_judged_by_their_datatype(spark):
     assert judged.where("valid is distinct from expected").collect() == []
 
 
+def test_statements_are_checked_in_one_pass(spark, tmp_path):
+    good = [_text("a", "n", "1", XSD + "integer"), _iri("a", V + "n", "b")]
+    bad = [_text("a", "n", ' "1"\n\\ é\u2028', XSD + "integer"), ("b", V + "n", "", "literal", XSD + "decimal", None)]
+    invalid = write_checked(spark.createDataFrame(good + bad, TRIPLES), str(tmp_path / "some"))
+    assert {tuple(r) for r in invalid.collect()} == set(bad)
+    assert {p.name for p in (tmp_path / "some").iterdir() if p.is_dir()} == {"part=ntriples", "part=quarantine"}
+    assert spark.read.text(str(tmp_path / "some" / "part=ntriples")).count() == 2
+    for name, rows in (("valid", good), ("empty", [])):
+        assert write_checked(spark.createDataFrame(rows, TRIPLES), str(tmp_path / name)).collect() == []
+
+
 def test_same_records_follow_chains_over_either_value(spark):
     rows = [(1, "a", None), (2, "a", "x"), (3, "b", "x"), (4, "b", None), (5, None, None), (6, "c", "a"), (7, None, None)]
     df = spark.createDataFrame(rows, "id bigint, name string, hash string")
