@@ -157,7 +157,9 @@ def test_statements_of_one_subject_meet_before_rows_are_mapped(spark):
     found = distinct_triples(statements_by_subject(spark, frames, maps, other=plain.where("s like '%1'")))
     assert sorted((r.s[-1], r.o) for r in found.collect()) == [("1", "a"), ("1", "b"), ("1", "c"), ("2", "a")]
     alone = distinct_triples(statements_by_subject(spark, frames, maps))
-    assert alone._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    plan = alone._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+    assert "array_distinct" not in plan  # the set is made once, not for each row before
 
 
 def test_ntriples_files_are_small_and_read_back(spark, tmp_path):
