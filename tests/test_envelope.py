@@ -1,4 +1,5 @@
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,3 +72,29 @@ def test_of_a_repeated_member_the_last_counts(spark):
     body = b'{"model_name": "X", "model_name": "PKDATA", "row": {"ID": "1", "ID": "2"}}'
     out = env.decode(spark.createDataFrame([(bytearray(body),)], "value binary"), strict=False).first()
     assert out.decoded and out.model_name == "PKDATA" and out.row == {"ID": "2"}
+
+
+def test_bodies_close_to_the_written_form_are_judged_as_all_others(spark):
+    # Made-up message bodies for the test, with different row members, some of them broken.
+    body = '{"model_name":"X","model_file":null,"source_type":"O","document":null,"row":{%s}}'
+    members = {
+        '"a":"1","b":null': {"a": "1", "b": None}, '"a": "1", "b": "\\"\\\\"': {"a": "1", "b": '"\\'}, '': {},
+        '"a":"1","a":"2"': {"a": "2"}, '"a":"\\u00e9"': {"a": "é"},
+        '"a":"1""b":"2"': None, '"a":"1",': None, ',"a":"1"': None, '"a":1': None, '"a":"1\n"': None, '"a":{}': None,
+    }
+    df = spark.createDataFrame([(i, bytearray((body % m).encode())) for i, m in enumerate(members)],
+                               "topic_offset bigint, value binary")
+    out = {r.topic_offset: r for r in env.decode(df, strict=False).collect()}
+    assert [out[i].row for i in range(len(members))] == list(members.values())
+    assert [out[i].decoded for i in range(len(members))] == [row is not None for row in members.values()]
+
+
+def test_rows_are_encoded_by_code_small_enough_to_be_compiled(spark, capsys):
+    df = spark.range(9).selectExpr(*[f"cast(id as double) as d{i}" for i in range(4)])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        env.envelope_flat(df, "X", "x.ttl").explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM only interprets longer methods
